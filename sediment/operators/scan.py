@@ -34,7 +34,9 @@ U = Window.unboundedPreceding
 #   carry_before  last non-NULL value strictly before this row
 #   cumsum        running sum up to and including this row
 #   cummax_before maximum over the rows strictly before this row
-KINDS = ("prev", "next", "carry", "carry_before", "cumsum", "cummax_before")
+#   next_known    first non-NULL value strictly after this row
+KINDS = ("prev", "next", "carry", "carry_before", "cumsum", "cummax_before", "next_known")
+F_ = Window.unboundedFollowing
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,8 @@ def _local(kind: str, v: Column, w) -> Column:
         return F.last(v, True).over(w.rowsBetween(U, -1))
     if kind == "cumsum":
         return F.sum(v).over(w.rowsBetween(U, 0))
+    if kind == "next_known":
+        return F.first(v, True).over(w.rowsBetween(1, F_))
     return F.max(v).over(w.rowsBetween(U, -1))
 
 
@@ -118,6 +122,8 @@ def ordered_scan(
             summary_aggs.append(F.max_by(s.value, F.when(s.value.isNotNull(), order_key)).alias(f"__scan_s{i}"))
         elif s.kind == "cumsum":
             summary_aggs.append(F.sum(s.value).alias(f"__scan_s{i}"))
+        elif s.kind == "next_known":
+            summary_aggs.append(F.min_by(s.value, F.when(s.value.isNotNull(), order_key)).alias(f"__scan_s{i}"))
         else:
             summary_aggs.append(F.max(s.value).alias(f"__scan_s{i}"))
     need_first = any(s.kind == "prev" for s in scans)
@@ -143,6 +149,8 @@ def ordered_scan(
             c = F.last(v, True).over(ws.rowsBetween(U, -1))
         elif s.kind == "cumsum":
             c = F.sum(v).over(ws.rowsBetween(U, -1))
+        elif s.kind == "next_known":
+            c = F.first(v, True).over(ws.rowsBetween(1, F_))
         else:
             c = F.max(v).over(ws.rowsBetween(U, -1))
         carried.append(c.alias(f"__scan_c{i}"))
@@ -156,7 +164,7 @@ def ordered_scan(
             v = F.when(F.col("__scan_first"), across).otherwise(local)
         elif s.kind == "next":
             v = F.when(F.col("__scan_last"), across).otherwise(local)
-        elif s.kind in ("carry", "carry_before"):
+        elif s.kind in ("carry", "carry_before", "next_known"):
             v = F.coalesce(local, across)
         elif s.kind == "cumsum":
             v = F.coalesce(across, F.lit(0)) + F.coalesce(local, F.lit(0))
