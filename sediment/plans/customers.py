@@ -10,6 +10,8 @@ resumes after its last applied batch and a replay changes nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,37 +132,52 @@ def apply_batch(dim: DataFrame, batch: DataFrame, at: F.Column) -> tuple[DataFra
     return closed.select(*COLUMNS).unionByName(added), changes, conflicts
 
 
-def load_customers(spark: SparkSession, base: str, out: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Apply every feed batch in ``batch_no`` order; returns (dimension, change sets).
+def apply_batches(
+    spark: SparkSession, start: DataFrame, batches: DataFrame, out: str, upto: int | None = None
+) -> DataFrame:
+    """Apply the feed rows ``batches`` in ``batch_no`` order on top of the
+    dimension ``start``, resuming after the last batch recorded in ``out``.
 
-    Resumable: ``out`` holds one snapshot, change set and quarantine folder
-    per applied batch and a progress table; batches already recorded there
-    are skipped, so a restart continues after the last one and a replay
-    changes nothing.
+    ``out`` holds one snapshot, change set and quarantine folder per applied
+    batch and a progress table; batches already recorded are skipped, so a
+    restart continues after the last one and a replay changes nothing.
+    ``upto`` stops after that batch.  Returns the latest dimension.
     """
-    out = out or work_dir(spark, "scd2_load_customers")
-    f = feed(spark, base)
-    batches = sorted((r.batch_no, r.ts) for r in f.groupBy("batch_no").agg(F.max("batch_ts").alias("ts")).collect())
+    listed = sorted(
+        (r.batch_no, r.ts) for r in batches.groupBy("batch_no").agg(F.max("batch_ts").alias("ts")).collect()
+    )
     done = progress.applied(spark, out)
-    dim = spark.read.schema(SCHEMAS["customer_versions"]).parquet(done[-1][1]) if done else versions(spark, base)
+    dim = spark.read.schema(SCHEMAS["customer_versions"]).parquet(f"{done[-1][1]}/dimension") if done else start
     last = done[-1][0] if done else None
-    for batch_no, ts in batches:
-        if last is not None and batch_no <= last:
+    for batch_no, ts in listed:
+        if (last is not None and batch_no <= last) or (upto is not None and batch_no > upto):
             continue
-        batch = f.filter(F.col("batch_no") == batch_no)
+        batch = batches.filter(F.col("batch_no") == batch_no)
         new_dim, changes, conflicts = apply_batch(dim.select(*COLUMNS), batch, F.lit(ts).cast("timestamp_ntz"))
-        tag = f"batch_no={batch_no}"
-        write_snapshot(conflicts.withColumn("batch_no", F.lit(batch_no)), f"{out}/quarantine/{tag}")
-        write_snapshot(changes.withColumn("batch_no", F.lit(batch_no)), f"{out}/changes/{tag}")
-        snap = f"{out}/dimension/{tag}"
-        dim = write_snapshot(new_dim, snap)
-        progress.record(spark, out, batch_no, snap)
+        # Each attempt writes to its own folder; only the recorded one counts,
+        # so a load stopped half-way never leaves a half-written snapshot in use.
+        attempt = f"{out}/batches/batch_no={batch_no}/{uuid.uuid4().hex}"
+        write_snapshot(conflicts.withColumn("batch_no", F.lit(batch_no)), f"{attempt}/quarantine")
+        write_snapshot(changes.withColumn("batch_no", F.lit(batch_no)), f"{attempt}/changes")
+        dim = write_snapshot(new_dim, f"{attempt}/dimension")
+        progress.record(spark, out, batch_no, attempt)
+    return dim.select(*COLUMNS)
+
+
+def change_sets(spark: SparkSession, out: str) -> DataFrame:
+    """The change sets of every batch applied in ``out``."""
+    schema = "customer_id BIGINT, name STRING, phone_number STRING, change STRING, batch_no INT"
     done = progress.applied(spark, out)
-    final = spark.read.schema(SCHEMAS["customer_versions"]).parquet(done[-1][1]) if done else versions(spark, base)
-    change_sets = spark.read.schema(
-        "customer_id BIGINT, name STRING, phone_number STRING, change STRING, batch_no INT"
-    ).parquet(*[f"{out}/changes/batch_no={b}" for b, _ in done]) if done else None
-    return final.select(*COLUMNS), change_sets
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{attempt}/changes" for _, attempt in done])
+
+
+def load_customers(spark: SparkSession, base: str, out: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Apply every feed batch in ``batch_no`` order; returns (dimension, change sets)."""
+    out = out or work_dir(spark, "scd2_load_customers")
+    dim = apply_batches(spark, versions(spark, base), feed(spark, base), out)
+    return dim, change_sets(spark, out)
 
 
 def scd2_load_customers(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

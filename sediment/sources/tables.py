@@ -44,9 +44,14 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, base: str, name: str, max_files: int = 1) -> DataFrame:
-    """Read one project table as a file stream with its declared schema."""
+    """Read one project table as a file stream with its declared schema.
+
+    The file source watches folders; the table path is given as a one-name
+    pattern so that a table stored as a single file streams as well.
+    """
+    path = table_path(base, name)
     return (
         spark.readStream.schema(SCHEMAS[name])
         .option("maxFilesPerTrigger", max_files)
-        .parquet(table_path(base, name))
+        .parquet(path[:-1] + "[" + path[-1] + "]")
     )

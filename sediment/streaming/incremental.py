@@ -1,0 +1,92 @@
+"""Building blocks of the incremental (Structured Streaming) jobs.
+
+Each streaming job reads a table as a file stream and handles every
+micro-batch in ``foreachBatch``: it stages the batch's rows, recomputes only
+what those rows touch with the same batch operators the batch jobs use, and
+upserts the result into a versioned output table.
+
+Restart safety comes from two places.  Spark's checkpoint records which
+micro-batches were committed; a batch that ran but was not committed is
+replayed with the same id.  Every write here goes to a fresh folder per
+attempt and is recorded in a progress table keyed by the batch id, so a
+replay writes a new attempt, reads only versions recorded before its id and
+never sees its own half-written output.  Nothing is ever deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sediment.sources import progress
+from sediment.sources.sinks import write_snapshot
+
+
+def run_available(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
+    """Process everything the stream has now, micro-batch by micro-batch,
+    and return when it is done (``availableNow``)."""
+    query = (
+        stream.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+class Versioned:
+    """A table rewritten once per micro-batch: each version is a snapshot."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
+        self.spark, self.folder, self.schema = spark, folder, schema
+
+    def _versions(self) -> list[tuple[int, str]]:
+        return progress.applied(self.spark, self.folder)
+
+    def latest(self, before: int | None = None) -> DataFrame | None:
+        """The newest version written by a batch before ``before``."""
+        found = [v for v in self._versions() if before is None or v[0] < before]
+        if not found:
+            return None
+        return self.spark.read.schema(self.schema).parquet(found[-1][1])
+
+    def latest_or_empty(self, before: int | None = None) -> DataFrame:
+        got = self.latest(before)
+        return got if got is not None else self.spark.createDataFrame([], self.schema)
+
+    def write(self, df: DataFrame, batch_id: int) -> DataFrame:
+        path = f"{self.folder}/v={batch_id}/{uuid.uuid4().hex}"
+        written = write_snapshot(df, path)
+        progress.record(self.spark, self.folder, batch_id, path)
+        return written
+
+
+class Staged:
+    """Rows appended once per micro-batch; a replayed batch replaces its part."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
+        self.spark, self.folder, self.schema = spark, folder, schema
+
+    def write(self, df: DataFrame, batch_id: int) -> DataFrame:
+        path = f"{self.folder}/batch={batch_id}/{uuid.uuid4().hex}"
+        written = write_snapshot(df, path)
+        progress.record(self.spark, self.folder, batch_id, path)
+        return written
+
+    def read(self, upto: int | None = None) -> DataFrame:
+        """All staged rows, one recorded attempt per batch id."""
+        latest: dict[int, str] = {}
+        for batch_id, path in progress.applied(self.spark, self.folder):
+            if upto is None or batch_id <= upto:
+                latest[batch_id] = path
+        if not latest:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*latest.values())
+
+
+def upsert(current: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
+    """``current`` with the rows of the keys in ``changed`` replaced by them."""
+    kept = current.join(changed.select(*keys).distinct(), keys, "left_anti")
+    return kept.unionByName(changed.select(*current.columns))
