@@ -62,9 +62,9 @@ def component_labels(edges: DataFrame, src: str, dst: str, max_rounds: int = MAX
     ).checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint()
-        changed = nxt.join(e, ["u", "v"], "left_anti").limit(1).count() + e.join(nxt, ["u", "v"], "left_anti").limit(
-            1
-        ).count()
+        # The edge sets differ when some edge is in only one of them.
+        tagged = nxt.select("u", "v", F.lit(1).alias("side")).unionByName(e.select("u", "v", F.lit(2).alias("side")))
+        changed = tagged.groupBy("u", "v").agg(F.sum("side").alias("s")).filter("s <> 3").limit(1).count()
         e = nxt
         if changed == 0:
             break

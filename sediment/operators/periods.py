@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sediment.operators.runs import mark_runs, summarize_runs
+from sediment.operators.runs import summarize_runs
 from sediment.operators.scan import Scan, ordered_scan
 
 
@@ -28,11 +28,14 @@ def active_periods(
     """One row per unbroken run of ``pos`` values per key.
 
     ``positions`` holds one row per active key and position (aggregate the
-    facts to that grain first).  The result has the keys, ``first`` and
+    facts to that grain first); positions must be unique per key.  The result has the keys, ``first`` and
     ``last`` position, ``n`` rows and the extra ``aggs`` over the run's rows.
     """
-    marked = mark_runs(positions, keys, [pos], step_of=F.col(pos), bucket=bucket)
-    return summarize_runs(marked, keys, pos, extra=aggs)
+    # Positions are unique per key, so within a run ``pos`` minus the running
+    # row count is constant and changes at every missing step: one scan.
+    counted = ordered_scan(positions, keys, [pos], [Scan("cumsum", F.lit(1), "__rank")], bucket=bucket)
+    marked = counted.withColumn("__run", F.col(pos) - F.col("__rank"))
+    return summarize_runs(marked, keys, pos, run_col="__run", extra=aggs)
 
 
 def missing_stretches(positions: DataFrame, keys: Sequence[str], pos: str, bucket: Column | None = None) -> DataFrame:

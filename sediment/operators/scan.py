@@ -136,7 +136,9 @@ def ordered_scan(
     scanned = base.select("*", *local_cols, *extra)
 
     # One row per key and bucket, then carried across the buckets of a key.
-    summary = base.groupBy(kcol, bcol).agg(*summary_aggs)
+    # Aggregating the scanned rows (already clustered by key and bucket)
+    # reuses their shuffle instead of reading the input a second time.
+    summary = scanned.groupBy(kcol, bcol).agg(*summary_aggs)
     ws = Window.partitionBy(kcol).orderBy(bcol)
     carried = []
     for i, s in enumerate(scans):
