@@ -23,3 +23,14 @@ CASES = [
 def test_dimensions_match_sql(spark, request, folder, job, sql):
     base = request.getfixturevalue(folder)
     assert_same(job(spark, base), duck_rows(sql, base))
+
+
+def test_account_load_replay_changes_nothing(spark, sf, tmp_path):
+    first = accounts.scd2_load_accounts_hashed(spark, sf, out=str(tmp_path / "one"))
+    again_base = tmp_path / "again"
+    first.write.parquet(str(again_base / "account_versions.parquet"))
+    accounts.feed(spark, sf).write.parquet(str(again_base / "account_feed.parquet"))
+    second = accounts.scd2_load_accounts_hashed(spark, str(again_base), out=str(tmp_path / "two"))
+    assert_same(second, [tuple(r) for r in first.collect()])
+    changes = {r.change for r in accounts.scd2_change_set_accounts(spark, str(again_base)).collect()}
+    assert changes <= {"unchanged", "rejected"}
