@@ -105,6 +105,31 @@ def missing_balance_days(spark: SparkSession, base: str, days: int = DAY_BUCKET)
     )
 
 
+def balance_month_end(spark: SparkSession, base: str, days: int = DAY_BUCKET) -> DataFrame:
+    """Each account's balance at every month end from the month of its first
+    row to the month of its last: the largest known balance of the latest
+    day on or before the month end (NULL before the first known balance).
+
+    The month ends are probe rows merged into the account's day stream, and
+    each probe carries the latest known day balance -- an as-of lookup by a
+    bucketed scan instead of a range join.
+    """
+    rows = balances(spark, base)
+    per_day = rows.groupBy("acct_id", "d").agg(F.max("b").alias("day_b"))
+    span = rows.groupBy("acct_id").agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
+    months = span.select(
+        "acct_id",
+        F.explode(F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"), F.expr("INTERVAL 1 MONTH"))).alias("m"),
+    ).select("acct_id", F.last_day("m").alias("d"))
+    stream = per_day.select("acct_id", "d", "day_b", F.lit(0).alias("kind")).unionByName(
+        months.select("acct_id", "d", F.lit(None).cast("bigint").alias("day_b"), F.lit(1).alias("kind"))
+    ).withColumn("pos", day_number("d"))
+    carried = ordered_scan(
+        stream, ["acct_id"], ["pos", "kind"], [Scan("carry", F.col("day_b"), "b")], bucket=F.floor(F.col("pos") / days)
+    )
+    return carried.filter(F.col("kind") == 1).select("acct_id", F.col("d").alias("month_end"), "b")
+
+
 def clean_balances(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantined): one row per account and day whose re-deliveries
     agree, and every distinct row of the days whose rows disagree."""
@@ -157,6 +182,15 @@ n AS (SELECT acct_id, d, lead(d) OVER (PARTITION BY acct_id ORDER BY d) AS nd FR
 SELECT acct_id, d + 1 AS gap_start, nd - 1 AS gap_end, CAST(nd - d - 1 AS INTEGER) AS n_days FROM n WHERE nd > d + 1
 """
 
+BALANCE_MONTH_END_SQL = """
+WITH s AS (SELECT acct_id, min(d) AS lo, max(d) AS hi FROM daily_balances GROUP BY 1),
+m AS (SELECT acct_id, last_day(CAST(g.m AS DATE)) AS month_end FROM s,
+      generate_series(date_trunc('month', lo), date_trunc('month', hi), INTERVAL 1 MONTH) AS g(m)),
+k AS (SELECT acct_id, d, max(b) AS mb FROM daily_balances WHERE b IS NOT NULL GROUP BY 1, 2)
+SELECT m.acct_id, m.month_end, (SELECT arg_max(k.mb, k.d) FROM k WHERE k.acct_id = m.acct_id AND k.d <= m.month_end) AS b
+FROM m
+"""
+
 DAILY_BALANCES_INGEST_SQL = """
 WITH r AS (SELECT DISTINCT * FROM daily_balances)
 SELECT acct_id, d, any_value(b) AS b FROM r GROUP BY 1, 2 HAVING count(*) = 1

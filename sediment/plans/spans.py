@@ -8,8 +8,11 @@ end.  The join and check operators are in :mod:`sediment.operators.history`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sediment.operators.history import coverage_gaps, join_histories, overlap_problems
+from sediment.operators.runs import mark_runs
+from sediment.operators.scan import span_bucket
 from sediment.session import work_dir
 from sediment.sources.sinks import write_snapshot
 from sediment.sources.tables import read_table
@@ -42,6 +45,16 @@ def history_join_with_gaps(spark: SparkSession, base: str, days: int = 30) -> Da
     )
 
 
+def history_join_compact(spark: SparkSession, base: str, days: int = 30) -> DataFrame:
+    """The timeline of ``history_join_with_gaps`` with adjacent rows that carry
+    the same (x, y) -- NULL equal to NULL -- merged into one row."""
+    joined = history_join_with_gaps(spark, base, days)
+    marked = mark_runs(joined, ["id"], ["sd"], ["x", "y"], bucket=span_bucket("sd", days), null_breaks=False)
+    return marked.groupBy("id", "run_start").agg(
+        F.min("sd").alias("sd"), F.max("ed").alias("ed"), F.first("x").alias("x"), F.first("y").alias("y")
+    ).drop("run_start")
+
+
 def spans_overlap_check(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Ids and sides whose versions overlap or run backwards, written as the
     quarantine list that the joins' callers exclude."""
@@ -77,6 +90,13 @@ HISTORY_JOIN_WITH_GAPS_SQL = _JOIN_SQL.format(
     last=OPEN_END,
 )
 
+HISTORY_JOIN_COMPACT_SQL = "WITH j AS (" + HISTORY_JOIN_WITH_GAPS_SQL + """),
+f AS (SELECT *, CASE WHEN row_number() OVER w = 1 OR lag((x, y)) OVER w IS DISTINCT FROM (x, y) THEN 1 ELSE 0 END AS brk
+      FROM j WINDOW w AS (PARTITION BY id ORDER BY sd)),
+g AS (SELECT *, sum(brk) OVER (PARTITION BY id ORDER BY sd) AS grp FROM f)
+SELECT id, min(sd) AS sd, max(ed) AS ed, any_value(x) AS x, any_value(y) AS y FROM g GROUP BY id, grp
+"""
+
 SPANS_OVERLAP_CHECK_SQL = """
 WITH r AS (SELECT DISTINCT * FROM spans)
 SELECT DISTINCT id, side, 'inverted' AS problem FROM r WHERE ed < sd

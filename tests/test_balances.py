@@ -10,6 +10,7 @@ CASES = [
     (balances.longest_active_period, balances.LONGEST_ACTIVE_PERIOD_SQL),
     (balances.missing_balance_days, balances.MISSING_BALANCE_DAYS_SQL),
     (balances.daily_balances_ingest, balances.DAILY_BALANCES_INGEST_SQL),
+    (balances.balance_month_end, balances.BALANCE_MONTH_END_SQL),
 ]
 
 

@@ -6,6 +6,7 @@ from tests.oracle import assert_same, duck_rows
 CASES = [
     (spans.history_join_on_starts, spans.HISTORY_JOIN_ON_STARTS_SQL),
     (spans.history_join_with_gaps, spans.HISTORY_JOIN_WITH_GAPS_SQL),
+    (spans.history_join_compact, spans.HISTORY_JOIN_COMPACT_SQL),
     (spans.spans_overlap_check, spans.SPANS_OVERLAP_CHECK_SQL),
     (spans.history_gap_report, spans.HISTORY_GAP_REPORT_SQL),
     (attributes.attribute_history_merge, attributes.ATTRIBUTE_HISTORY_MERGE_SQL),
