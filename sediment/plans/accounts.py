@@ -16,7 +16,7 @@ from sediment.functions.hashing import business_hash, value_checksum
 from sediment.operators.latest import latest_per_key
 from sediment.operators.scan import Scan, ordered_scan, span_bucket
 from sediment.operators.scd2 import CHANGED, NEW, REJECTED, Dimension, classify, close_versions
-from sediment.session import work_dir
+from sediment.session import checkpoint_root, work_dir
 from sediment.sources.sinks import write_snapshot
 from sediment.sources.tables import read_table
 
@@ -96,13 +96,14 @@ def hashed_feed(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _classified(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    checkpoint_root(spark)
     rows = hashed_feed(spark, base)
     per_bk = rows.groupBy("bk").agg(F.count(F.lit(1)).alias("n"))
     clean = rows.join(per_bk.filter("n = 1").select("bk"), "bk", "left_semi")
     rejected = rows.join(per_bk.filter("n > 1").select("bk"), "bk", "left_semi")
     compare = F.col("checksum").eqNullSafe(F.col("__cur.checksum"))
     dim = versions(spark, base).filter(_open())
-    return classify(clean, dim, SPEC, compare=compare), rejected
+    return classify(clean, dim, SPEC, compare=compare).checkpoint(), rejected
 
 
 def scd2_change_set_accounts(spark: SparkSession, base: str) -> DataFrame:

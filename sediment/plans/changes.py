@@ -22,8 +22,9 @@ from sediment.sources.tables import read_table
 
 COLUMNS = ["change_seq", "id", "c1", "c2", "c3", "dml_type", "load_dt"]
 ORDER = ["load_dt", "change_seq"]
-# Days of load_dt scanned together by one task within an entity.
-DAY_BUCKET = 30
+# Days of load_dt scanned together by one task within an entity: narrow, so
+# that a busy period of a hot entity still splits into many tasks.
+DAY_BUCKET = 2
 OPEN_END = "9999-12-31 23:59:59"
 
 

@@ -20,7 +20,7 @@ from sediment.operators.latest import latest_per_key, latest_with_ties
 from sediment.operators.runs import mark_runs
 from sediment.operators.scan import span_bucket
 from sediment.operators.scd2 import CHANGED, NEW, Dimension, classify, close_versions, one_row_per_key
-from sediment.session import work_dir
+from sediment.session import checkpoint_root, work_dir
 from sediment.sources import progress
 from sediment.sources.sinks import write_snapshot
 from sediment.sources.tables import SCHEMAS, read_table
@@ -116,7 +116,9 @@ def apply_batch(dim: DataFrame, batch: DataFrame, at: F.Column) -> tuple[DataFra
     row per key that gains a version, with ``change`` new or changed.
     """
     clean, conflicts = one_row_per_key(batch, "customer_id", SPEC.tracked)
-    classified = classify(clean, dim, SPEC)
+    # Materialised once: the counts, the change set and the new snapshot all
+    # read it, and the checkpoint also cuts the lineage between batches.
+    classified = classify(clean, dim, SPEC).checkpoint()
     adds = classified.filter(F.col("change").isin(NEW, CHANGED))
     # Scalar bounds for the new surrogate keys: one aggregate row each.
     top = dim.agg(F.max("surrogate_key")).first()[0] or 0
@@ -143,6 +145,7 @@ def apply_batches(
     restart continues after the last one and a replay changes nothing.
     ``upto`` stops after that batch.  Returns the latest dimension.
     """
+    checkpoint_root(spark)
     listed = sorted(
         (r.batch_no, r.ts) for r in batches.groupBy("batch_no").agg(F.max("batch_ts").alias("ts")).collect()
     )

@@ -54,10 +54,15 @@ def hourly(raw: DataFrame) -> DataFrame:
     Exact re-deliveries count once, rows without a count are left out and
     rows that fall inside an hour count toward it.
     """
+    # One shuffle on (user, site, hour) serves both the de-duplication and
+    # the sum: a hash partitioning on those keys also clusters every copy of
+    # a row, so neither step moves the rows again.
     return (
-        raw.dropDuplicates()
-        .filter(F.col("num_of_events").isNotNull())
-        .groupBy("user_id", "site", _hour().alias("ts_hour"))
+        raw.filter(F.col("num_of_events").isNotNull())
+        .withColumn("__hour", _hour())
+        .repartition("user_id", "site", "__hour")
+        .dropDuplicates()
+        .groupBy("user_id", "site", F.col("__hour").alias("ts_hour"))
         .agg(F.sum("num_of_events").cast("bigint").alias("num_of_events"))
     )
 
