@@ -95,3 +95,64 @@ def summarize_runs(
         *extra,
     ]
     return marked.filter(F.col(run_col).isNotNull()).groupBy(*keys, run_col).agg(*aggs).drop(run_col)
+
+
+def collapse_runs(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    tracked: Sequence[str],
+    blank_as_null: bool = False,
+    bucket: Column | None = None,
+) -> DataFrame:
+    """Drop rows whose ``tracked`` values repeat the previous row's within a
+    key (only adjacent repeats go: A, A, B, A keeps A, B, A).  NULL equals
+    NULL; with ``blank_as_null`` an empty string equals NULL too.  Exact
+    repeated rows count once; kept rows keep all their columns as stored."""
+    parts = [F.nullif(F.col(c), F.lit("")) if blank_as_null else F.col(c) for c in tracked]
+    compare = F.struct(*[p.alias(c) for p, c in zip(parts, tracked)])
+    return first_of_runs(df.dropDuplicates(), keys, order, compare, bucket=bucket)
+
+
+def forward_fill(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], bucket: Column | None = None
+) -> DataFrame:
+    """Replace NULLs in ``columns`` with the last non-NULL value earlier in
+    the key's order, in place.  Leading NULLs stay NULL; values never cross
+    keys.  ``order`` should be total within a key."""
+    scans = [Scan("carry", F.col(c), f"__fill_{i}") for i, c in enumerate(columns)]
+    filled = ordered_scan(df, keys, order, scans, bucket=bucket)
+    out = {c: F.col(f"__fill_{i}").alias(c) for i, c in enumerate(columns)}
+    return filled.select(*[out.get(c, F.col(c)) for c in df.columns])
+
+
+def find_runs(
+    df: DataFrame,
+    value: str,
+    order: str,
+    keys: Sequence[str] = (),
+    min_length: int = 1,
+    max_length: int | None = None,
+    step: int | None = None,
+    bucket: Column | None = None,
+) -> DataFrame:
+    """Maximal runs of one non-NULL ``value`` in ``order`` (per key): keys,
+    value, ``first`` and ``last`` order value and length ``n``, filtered to
+    ``min_length <= n <= max_length``.  With ``step`` a gap in ``order``
+    larger than ``step`` also breaks a run (consecutive ids or days)."""
+    step_of = (F.col(order) / F.lit(step)).cast("long") if step else None
+    marked = mark_runs(df, keys, [order], [value], step_of=step_of, bucket=bucket)
+    runs = summarize_runs(marked, keys, order, [value])
+    keep = F.col("n") >= min_length
+    if max_length is not None:
+        keep = keep & (F.col("n") <= max_length)
+    return runs.filter(keep)
+
+
+def repeated_values(
+    df: DataFrame, value: str, order: str, n: int, keys: Sequence[str] = (), step: int | None = None,
+    bucket: Column | None = None,
+) -> DataFrame:
+    """Distinct (keys, value) found on at least ``n`` adjacent rows; with
+    ``step`` on ``n`` consecutive order values."""
+    return find_runs(df, value, order, keys, min_length=n, step=step, bucket=bucket).select(*keys, value).distinct()

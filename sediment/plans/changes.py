@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sediment.operators.dedup import distinct_rows, split_conflicts
 from sediment.operators.latest import latest_per_key
-from sediment.operators.runs import first_of_runs
+from sediment.operators.runs import collapse_runs, forward_fill
 from sediment.operators.scan import Scan, ordered_scan, span_bucket
 from sediment.session import work_dir
 from sediment.sources.sinks import write_snapshot
@@ -46,7 +46,7 @@ def tracked(blank_as_null: bool = False) -> Column:
 def collapse(df: DataFrame, blank_as_null: bool = False, days: int = DAY_BUCKET) -> DataFrame:
     """Keep each entity's first row and every row whose tracked values differ
     from the previous row's; adjacent repeats go (NULL equals NULL)."""
-    return first_of_runs(distinct_rows(df), ["id"], ORDER, tracked(blank_as_null), bucket=_bucket(days))
+    return collapse_runs(df, ["id"], ORDER, ["c1", "c2"], blank_as_null=blank_as_null, bucket=_bucket(days))
 
 
 def collapse_change_runs(spark: SparkSession, base: str, days: int = DAY_BUCKET) -> DataFrame:
@@ -62,16 +62,7 @@ def collapse_change_runs_blank(spark: SparkSession, base: str, days: int = DAY_B
 def change_log_forward_fill(spark: SparkSession, base: str, days: int = DAY_BUCKET) -> DataFrame:
     """c1 and c2 filled in place from the last earlier non-NULL value of the id."""
     rows = distinct_rows(changes(spark, base))
-    filled = ordered_scan(
-        rows,
-        ["id"],
-        ORDER,
-        [Scan("carry", F.col("c1"), "__f1"), Scan("carry", F.col("c2"), "__f2")],
-        bucket=_bucket(days),
-    )
-    return filled.select(
-        "change_seq", "id", F.col("__f1").alias("c1"), F.col("__f2").alias("c2"), "c3", "dml_type", "load_dt"
-    )
+    return forward_fill(rows, ["id"], ORDER, ["c1", "c2"], bucket=_bucket(days)).select(*COLUMNS)
 
 
 def change_log_latest_state(spark: SparkSession, base: str) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sediment.functions.json_pairs import json_pairs
-from sediment.functions.text import camelize, iso_timestamp, split_tokens
+from sediment.functions.text import iso_timestamp
 from sediment.operators.graph import component_labels, dense_numbers
+from sediment.operators.reshape import camelize_columns, json_unpivot, split_to_rows
 from sediment.session import work_dir
 from sediment.sources.sinks import write_snapshot
 from sediment.sources.tables import read_table
@@ -40,7 +41,7 @@ def _pair_rows(p: DataFrame, outer: bool) -> DataFrame:
 
 def unpivot_outer(df: DataFrame) -> DataFrame:
     """One row per key occurrence; no-subject records keep one NULL row."""
-    return _pair_rows(parsed(df), outer=True)
+    return json_unpivot(df, "subscriptions", ["sub_id", "student_code"], outer=True)
 
 
 def subscriptions_unpivot_outer(spark: SparkSession, base: str) -> DataFrame:
@@ -102,9 +103,7 @@ def student_latest_expiry(spark: SparkSession, base: str) -> DataFrame:
 def topic_rows(df: DataFrame) -> DataFrame:
     """One row per non-empty topic token with its 1-based position; records
     without a token keep one row with NULL position and topic."""
-    return df.select("sub_id", F.posexplode_outer(split_tokens(F.col("topics"))).alias("pos0", "topic")).select(
-        "sub_id", (F.col("pos0") + 1).cast("int").alias("pos"), "topic"
-    )
+    return split_to_rows(df, "topics", ["sub_id"]).withColumnRenamed("token", "topic")
 
 
 def topics_split_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -122,14 +121,14 @@ def topic_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def course_code_upper_camel(spark: SparkSession, base: str) -> DataFrame:
     """Every course_code rewritten to UpperCamelCase."""
-    df = subscriptions(spark, base)
-    return df.select("sub_id", "course_code", camelize(F.col("course_code"), "upper").alias("camel"))
+    df = subscriptions(spark, base).select("sub_id", "course_code", F.col("course_code").alias("camel"))
+    return camelize_columns(df, ["camel"], "upper")
 
 
 def course_code_lower_camel(spark: SparkSession, base: str) -> DataFrame:
     """Every course_code rewritten to lowerCamelCase."""
-    df = subscriptions(spark, base)
-    return df.select("sub_id", "course_code", camelize(F.col("course_code"), "lower").alias("camel"))
+    df = subscriptions(spark, base).select("sub_id", "course_code", F.col("course_code").alias("camel"))
+    return camelize_columns(df, ["camel"], "lower")
 
 
 def referral_labels(df: DataFrame) -> DataFrame:
