@@ -48,6 +48,14 @@ def _quote(separator: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in separator)
 
 
+def hour_start(c: Column) -> Column:
+    """The start of the hour of a zone-less timestamp, computed from its
+    fields, so it does not depend on the session time zone (``date_trunc``
+    passes through a zoned timestamp and shifts times in daylight-saving
+    gaps)."""
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
 def iso_timestamp(c: Column) -> Column:
     """A zone-less timestamp from ISO ``YYYY-MM-DDTHH:MM:SS[.ffffff]`` text
     naming a real calendar instant; NULL for anything else."""

@@ -22,13 +22,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sediment.operators.scan import Scan, ordered_scan
+from sediment.operators.scan import Scan, ordered_scan, span_bucket
 
 ONE_SECOND = "INTERVAL 1 SECOND"
 
 
 def _ts_bucket(c: str, days: int) -> Column:
-    return F.floor(F.unix_micros(F.col(c).cast("timestamp")) / F.lit(days * 86_400_000_000))
+    # Whole days of the zone-less value: never passes through a time zone.
+    return span_bucket(c, days)
 
 
 def _version_order() -> list[Column]:

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sediment.functions.text import hour_start
 from sediment.operators.joins import join_small
 from sediment.operators.periods import active_periods
 from sediment.operators.scan import Scan, hour_number, ordered_scan
@@ -45,7 +46,7 @@ def site_rules(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _hour(c: str = "ts_hour") -> Column:
-    return F.date_trunc("hour", F.col(c)).cast("timestamp_ntz")
+    return hour_start(F.col(c))
 
 
 def hourly(raw: DataFrame) -> DataFrame:

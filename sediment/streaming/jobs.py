@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sediment.functions.text import hour_start
 from sediment.operators.graph import component_labels
 from sediment.operators.latest import latest_per_key
 from sediment.operators.runs import first_of_runs
@@ -25,7 +26,7 @@ LATE_AFTER_HOURS = 24
 
 def is_late(ts_hour: str = "ts_hour", loaded_at: str = "loaded_at") -> Column:
     """A row is late when it arrives more than a day after its hour began."""
-    hour = F.date_trunc("hour", F.col(ts_hour)).cast("timestamp_ntz")
+    hour = hour_start(F.col(ts_hour))
     return F.col(loaded_at) > hour + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
 
 
@@ -79,7 +80,7 @@ def streaming_hourly_site_totals(spark: SparkSession, base: str, out: str | None
     rows, updated for the hours each micro-batch touches."""
     out = out or work_dir(spark, "streaming_hourly_site_totals")
     totals = Versioned(spark, f"{out}/totals", "site STRING, ts_hour TIMESTAMP_NTZ, total_events BIGINT, n_users BIGINT")
-    hour = F.date_trunc("hour", F.col("ts_hour")).cast("timestamp_ntz")
+    hour = hour_start(F.col("ts_hour"))
 
     def handle_rows(batch: DataFrame, staged: DataFrame, batch_id: int) -> None:
         touched = batch.select("site", hour.alias("ts_hour")).distinct()

@@ -3,7 +3,7 @@ no row-at-a-time Python, broadcasts only of the checked rule table."""
 
 import pytest
 
-from sediment.plans import accounts, attributes, customers, goods, sites, subscriptions
+from sediment.plans import accounts, attributes, customers, goods, sites, spans, subscriptions
 
 
 def plan(df):
@@ -36,3 +36,21 @@ def test_no_python_in_the_hot_path(spark, sf, job):
 
 def test_rule_table_is_broadcast(spark, sf):
     assert "BroadcastExchange" in plan(sites.rule_flags_all_labels(spark, sf))
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf, tmp_path):
+    # Made-up rows inside the 2025-03-30 02:00-03:00 daylight-saving gap in Berlin.
+    df = spark.createDataFrame(
+        [(1, "s.example", 5, "2025-03-30 01:30:00"), (1, "s.example", 5, "2025-03-30 02:30:00"),
+         (1, "s.example", 5, "2025-03-30 03:10:00")],
+        "user_id long, site string, num_of_events int, ts string",
+    ).selectExpr("user_id", "site", "num_of_events", "CAST(ts AS TIMESTAMP_NTZ) AS ts_hour", "CAST(ts AS TIMESTAMP_NTZ) AS loaded_at")
+    utc = sorted(tuple(r) for r in sites.streaks(sites.hourly(df)).collect())
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        berlin_rows = sorted(tuple(r) for r in sites.streaks(sites.hourly(df)).collect())
+        spans_berlin = sorted(map(tuple, spans.history_join_with_gaps(spark, sf, days=1).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert berlin_rows == utc and utc[0][4] == 3
+    assert spans_berlin == sorted(map(tuple, spans.history_join_with_gaps(spark, sf, days=1).collect()), key=repr)
