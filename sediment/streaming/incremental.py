@@ -18,7 +18,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from sediment.sources import progress
 from sediment.sources.sinks import write_snapshot
@@ -64,26 +64,42 @@ class Versioned:
 
 
 class Staged:
-    """Rows appended once per micro-batch; a replayed batch replaces its part."""
+    """Rows appended once per micro-batch; a replayed batch replaces its part.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
-        self.spark, self.folder, self.schema = spark, folder, schema
+    With ``partition`` (a column name, a column expression and its SQL type)
+    each part is written partitioned by that value, so a reader that filters
+    on it skips whole folders.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, partition: tuple[str, Column, str] | None = None):
+        self.spark, self.folder, self.schema, self.partition = spark, folder, schema, partition
 
     def write(self, df: DataFrame, batch_id: int) -> DataFrame:
         path = f"{self.folder}/batch={batch_id}/{uuid.uuid4().hex}"
-        written = write_snapshot(df, path)
+        if self.partition:
+            name, expr, _ = self.partition
+            written = write_snapshot(df.withColumn(name, expr), path, partition_by=[name]).drop(name)
+        else:
+            written = write_snapshot(df, path)
         progress.record(self.spark, self.folder, batch_id, path)
         return written
 
-    def read(self, upto: int | None = None) -> DataFrame:
-        """All staged rows, one recorded attempt per batch id."""
+    def read(self, upto: int | None = None, where: Column | None = None) -> DataFrame:
+        """All staged rows, one recorded attempt per batch id; ``where`` may
+        filter on the partition column, which prunes folders."""
         latest: dict[int, str] = {}
         for batch_id, path in progress.applied(self.spark, self.folder):
             if upto is None or batch_id <= upto:
                 latest[batch_id] = path
         if not latest:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*latest.values())
+        if not self.partition:
+            return self.spark.read.schema(self.schema).parquet(*latest.values())
+        name, _, part_type = self.partition
+        rows = self.spark.read.schema(f"{self.schema}, {name} {part_type}").parquet(*latest.values())
+        if where is not None:
+            rows = rows.filter(where)
+        return rows.drop(name)
 
 
 def upsert(current: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:

@@ -62,15 +62,17 @@ def streaming_change_log_collapse(spark: SparkSession, base: str, out: str | Non
 
 def _activity(spark: SparkSession, base: str, out: str, handle_rows) -> None:
     """Stream site_hours, send late rows to a side output and stage the rest,
-    then call ``handle_rows(on_time_batch, staged_rows, batch_id)``."""
+    then call ``handle_rows(on_time_batch, staged, batch_id)``, where
+    ``staged(where)`` reads the staged on-time rows, optionally filtered on
+    their ``day`` partition."""
     late = Staged(spark, f"{out}/late", SCHEMAS["site_hours"])
-    rows = Staged(spark, f"{out}/on_time", SCHEMAS["site_hours"])
+    rows = Staged(spark, f"{out}/on_time", SCHEMAS["site_hours"], partition=("day", F.to_date("ts_hour"), "DATE"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         flagged = batch.withColumn("__late", is_late())
         late.write(flagged.filter("__late").drop("__late"), batch_id)
         on_time = rows.write(flagged.filter(~F.col("__late")).drop("__late"), batch_id)
-        handle_rows(on_time, rows.read(upto=batch_id), batch_id)
+        handle_rows(on_time, lambda where=None: rows.read(upto=batch_id, where=where), batch_id)
 
     run_available(read_stream(spark, base, "site_hours"), f"{out}/_checkpoint", handle)
 
@@ -82,9 +84,13 @@ def streaming_hourly_site_totals(spark: SparkSession, base: str, out: str | None
     totals = Versioned(spark, f"{out}/totals", "site STRING, ts_hour TIMESTAMP_NTZ, total_events BIGINT, n_users BIGINT")
     hour = hour_start(F.col("ts_hour"))
 
-    def handle_rows(batch: DataFrame, staged: DataFrame, batch_id: int) -> None:
+    def handle_rows(batch: DataFrame, staged, batch_id: int) -> None:
         touched = batch.select("site", hour.alias("ts_hour")).distinct()
-        rows = staged.dropDuplicates().withColumn("ts_hour", hour).join(touched, ["site", "ts_hour"], "left_semi")
+        # Only the days this micro-batch touches are read back.
+        first_day = batch.agg(F.min(F.to_date("ts_hour"))).first()[0]
+        if first_day is None:
+            return
+        rows = staged(F.col("day") >= F.lit(first_day)).dropDuplicates().withColumn("ts_hour", hour).join(touched, ["site", "ts_hour"], "left_semi")
         fresh = rows.groupBy("site", "ts_hour").agg(
             F.coalesce(F.sum("num_of_events"), F.lit(0)).cast("bigint").alias("total_events"),
             F.countDistinct("user_id").alias("n_users"),
@@ -102,9 +108,10 @@ def streaming_fraud_flags(spark: SparkSession, base: str, out: str | None = None
     flags = Versioned(spark, f"{out}/flags", "user_id BIGINT, site STRING, apply_rule STRING")
     rules = sites.site_rules(spark, base).filter(F.col("apply_rule") == sites.FRAUD)
 
-    def handle_rows(batch: DataFrame, staged: DataFrame, batch_id: int) -> None:
+    def handle_rows(batch: DataFrame, staged, batch_id: int) -> None:
         touched = batch.select("user_id", "site").distinct()
-        rows = staged.join(touched, ["user_id", "site"], "left_semi")
+        # A streak can reach back to any earlier hour, so all days are read.
+        rows = staged().join(touched, ["user_id", "site"], "left_semi")
         fresh = sites.flag_streaks(sites.streaks(sites.hourly(rows)), rules)
         current = flags.latest_or_empty(before=batch_id)
         kept = current.join(touched, ["user_id", "site"], "left_anti")
