@@ -40,17 +40,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     home.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = _context(spark)
+    if not root and sc is not None:
+        root = sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="sediment-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, root)
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
+    if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote (Connect)
+    session, where the ``spark.checkpoint.dir`` setting alone applies."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")
