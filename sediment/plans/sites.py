@@ -112,24 +112,59 @@ def rule_flags_all_labels(spark: SparkSession, base: str) -> DataFrame:
     return flag_streaks(streaks(hourly(site_hours(spark, base))), site_rules(spark, base))
 
 
+# Up to this many distinct frame lengths the rolling sums are plain range
+# windows; beyond it the sweep below is used.
+MAX_WINDOW_FRAMES = 32
+
+
 def window_flags(hours: DataFrame, rules: DataFrame, bucket_hours: int = HOUR_BUCKET) -> DataFrame:
     """Distinct (user, site, label) reaching ``num_of_events`` within some
     ``hours_frame`` consecutive clock hours (absent hours count zero).
 
-    The best window ends at an active hour, so for every active hour ``h``
-    the window sum is the running total at ``h`` minus the running total at
-    the last active hour at or before ``h - hours_frame``.  That earlier
-    total is found by a sweep: probe rows at ``h - hours_frame`` are merged
-    with the running totals and carry the latest one -- no range join, and
-    a rule's frame length never multiplies the rows.
+    The best window ends at an active hour, so it is enough to sum, for every
+    active hour ``h``, the hours in ``(h - hours_frame, h]``.  Rule tables
+    hold few distinct frame lengths, so those sums are range windows over
+    ``(user, site, hour bucket)``: each row is also copied into the next
+    bucket when it lies within the longest frame of the boundary, so a
+    bucket sees every hour its windows reach -- one shuffle, no range join.
+    With many distinct frames the sums come from running totals instead
+    (``_window_flags_by_sweep``).
     """
+    rule_rows = rules.select("site", "apply_rule", F.col("num_of_events").alias("need"), "hours_frame").distinct()
+    frames = rule_rows.select("hours_frame").distinct().limit(MAX_WINDOW_FRAMES + 1).collect()
+    frames = sorted(r.hours_frame for r in frames if r.hours_frame is not None)
+    if len(frames) > MAX_WINDOW_FRAMES:
+        return _window_flags_by_sweep(hours, rule_rows, bucket_hours)
+    if not frames:
+        return hours.select("user_id", "site", F.lit(None).cast("string").alias("apply_rule")).limit(0)
+    width = max(bucket_hours, max(frames))
+    pos = hours.withColumn("pos", hour_number("ts_hour")).withColumn("__own", F.floor(F.col("pos") / width))
+    halo = F.col("pos") >= (F.col("__own") + 1) * width - (max(frames) - 1)
+    copies = F.when(halo, F.array(F.col("__own"), F.col("__own") + 1)).otherwise(F.array(F.col("__own")))
+    spread = pos.select("*", F.explode(copies).alias("__bucket"))
+    w = Window.partitionBy("user_id", "site", "__bucket").orderBy("pos")
+    sums = {f: F.sum("num_of_events").over(w.rangeBetween(-(f - 1), 0)) for f in frames}
+    ends = spread.select("user_id", "site", "__own", "__bucket", *[sums[f].alias(f"__s{f}") for f in frames])
+    own = ends.filter(F.col("__own") == F.col("__bucket"))
+    ruled = join_small(own, rule_rows, "site")
+    window_sum = None
+    for f in frames:
+        pick = F.when(F.col("hours_frame") == f, F.col(f"__s{f}"))
+        window_sum = pick if window_sum is None else F.coalesce(window_sum, pick)
+    return ruled.filter(window_sum >= F.col("need")).select("user_id", "site", "apply_rule").distinct()
+
+
+def _window_flags_by_sweep(hours: DataFrame, rule_rows: DataFrame, bucket_hours: int) -> DataFrame:
+    """The same flags for any number of frame lengths: for every active hour
+    ``h`` the window sum is the running total at ``h`` minus the running
+    total at the last active hour at or before ``h - hours_frame``, found by
+    merging probe rows into the running totals and carrying the latest."""
     pos = hours.withColumn("pos", hour_number("ts_hour"))
     totals = ordered_scan(
         pos, ["user_id", "site"], ["pos"], [Scan("cumsum", F.col("num_of_events"), "run")],
         bucket=F.floor(F.col("pos") / bucket_hours),
     )
     # A rule is identified by its own values; equal rules are one rule.
-    rule_rows = rules.select("site", "apply_rule", F.col("num_of_events").alias("need"), "hours_frame").distinct()
     ruled = join_small(totals, rule_rows, "site").withColumn(
         "rule_id", F.struct("apply_rule", "need", "hours_frame"))
     data = ruled.select(

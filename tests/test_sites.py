@@ -53,3 +53,10 @@ def test_quantiles_within_rank_error(spark, request, folder):
             target = q * n
             assert hi >= lo, f"{site}: {est} is not one of the totals"
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_rolling_window_sweep_agrees(spark, sf):
+    hours = sites.hourly(sites.site_hours(spark, sf))
+    rules = sites.site_rules(spark, sf).filter("apply_rule = 'fraud' AND hours_frame >= 1")
+    rule_rows = rules.selectExpr("site", "apply_rule", "num_of_events AS need", "hours_frame").distinct()
+    assert_same(sites._window_flags_by_sweep(hours, rule_rows, 5), duck_rows(sites.ROLLING_WINDOW_FLAGS_SQL, sf))
