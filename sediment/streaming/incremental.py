@@ -19,6 +19,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sediment.sources import progress
 from sediment.sources.sinks import write_snapshot
@@ -67,22 +68,31 @@ class Staged:
     """Rows appended once per micro-batch; a replayed batch replaces its part.
 
     With ``partition`` (a column name, a column expression and its SQL type)
-    each part is written partitioned by that value, so a reader that filters
-    on it skips whole folders.
+    all parts go into one table partitioned by that value and by the write
+    attempt, so a reader that filters on the value skips whole folders and
+    only recorded attempts are ever read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, partition: tuple[str, Column, str] | None = None):
         self.spark, self.folder, self.schema, self.partition = spark, folder, schema, partition
 
     def write(self, df: DataFrame, batch_id: int) -> DataFrame:
-        path = f"{self.folder}/batch={batch_id}/{uuid.uuid4().hex}"
-        if self.partition:
-            name, expr, _ = self.partition
-            written = write_snapshot(df.withColumn(name, expr), path, partition_by=[name]).drop(name)
-        else:
+        attempt = uuid.uuid4().hex
+        if not self.partition:
+            path = f"{self.folder}/batch={batch_id}/{attempt}"
             written = write_snapshot(df, path)
-        progress.record(self.spark, self.folder, batch_id, path)
-        return written
+            progress.record(self.spark, self.folder, batch_id, path)
+            return written
+        name, expr, _ = self.partition
+        rows = df.withColumn(name, expr).withColumn("__attempt", F.lit(attempt))
+        rows.write.mode("append").partitionBy(name, "__attempt").parquet(f"{self.folder}/data")
+        progress.record(self.spark, self.folder, batch_id, attempt)
+        return self._table().filter(F.col("__attempt") == attempt).drop(name, "__attempt")
+
+    def _table(self) -> DataFrame:
+        name, _, part_type = self.partition
+        schema = f"{self.schema}, {name} {part_type}, __attempt STRING"
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/data")
 
     def read(self, upto: int | None = None, where: Column | None = None) -> DataFrame:
         """All staged rows, one recorded attempt per batch id; ``where`` may
@@ -95,11 +105,11 @@ class Staged:
             return self.spark.createDataFrame([], self.schema)
         if not self.partition:
             return self.spark.read.schema(self.schema).parquet(*latest.values())
-        name, _, part_type = self.partition
-        rows = self.spark.read.schema(f"{self.schema}, {name} {part_type}").parquet(*latest.values())
+        name, _, _ = self.partition
+        rows = self._table().filter(F.col("__attempt").isin(list(latest.values())))
         if where is not None:
             rows = rows.filter(where)
-        return rows.drop(name)
+        return rows.drop(name, "__attempt")
 
 
 def upsert(current: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:

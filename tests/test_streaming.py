@@ -63,3 +63,23 @@ def test_restart_with_more_files(spark, sf, tmp_path):
     log.filter(F.col("change_seq") > cut).coalesce(1).write.mode("append").parquet(str(table))
     again = jobs.streaming_change_log_collapse(spark, str(src), out=out)
     assert_same(again, rows(changes.collapse_change_runs(spark, sf)))
+
+
+def test_fraud_flags_across_many_batches(spark, sf, tmp_path):
+    """Rows arrive in four loads by arrival time, with a restart after each."""
+    src = tmp_path / "src"
+    raw = sites.site_hours(spark, sf)
+    cuts = ["2025-01-20 00:00:00", "2025-02-15 07:30:00", "2025-03-10 12:00:00"]
+    bounds = [None, *cuts, None]
+    sites.site_rules(spark, sf).write.parquet(str(src / "site_rules.parquet"))
+    out = str(tmp_path / "f")
+    for lo, hi in zip(bounds, bounds[1:]):
+        part = raw
+        if lo is not None:
+            part = part.filter(F.col("loaded_at") > F.lit(lo).cast("timestamp_ntz"))
+        if hi is not None:
+            part = part.filter(F.col("loaded_at") <= F.lit(hi).cast("timestamp_ntz"))
+        part.coalesce(1).write.mode("append").parquet(str(src / "site_hours.parquet"))
+        got = jobs.streaming_fraud_flags(spark, str(src), out=out)
+    on_time = not_late(spark, sf, tmp_path)
+    assert_same(got, rows(sites.fraud_flags(spark, on_time)))
