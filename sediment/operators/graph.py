@@ -31,7 +31,10 @@ def _undirected(pairs: DataFrame) -> DataFrame:
 def _large_star(e: DataFrame) -> DataFrame:
     m = e.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
     nxt = e.filter(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return _undirected(nxt)
+    # Both directions, repeats kept: the small-star step that follows only
+    # takes minima and removes repeats itself, which saves a shuffle.
+    both = nxt.unionByName(nxt.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    return both.filter(F.col("u") != F.col("v"))
 
 
 def _small_star(e: DataFrame) -> DataFrame:

@@ -65,7 +65,3 @@ def min_on_latest(df: DataFrame, keys: Sequence[str], order: str, value: str) ->
         *keys, F.col("__b.o").alias(order), F.bitwise_not(F.col("__b.nv")).alias(f"min_{value}")
     )
 
-
-def filter_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str], where: Column) -> DataFrame:
-    """``latest_per_key`` over the rows that satisfy ``where``."""
-    return latest_per_key(df.filter(where), keys, order)
