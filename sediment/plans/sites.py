@@ -232,7 +232,11 @@ def site_hours_ingest(spark: SparkSession, base: str, out: str | None = None) ->
     out = out or work_dir(spark, "site_hours_ingest")
     write_snapshot(raw.filter(F.col("num_of_events").isNull()).withColumn("reason", F.lit("null num_of_events")),
                    f"{out}/quarantine")
+    # Range-partitioned on (day, user) before the partitioned write: each task
+    # holds a contiguous slice of days, so a day's folder gets a few large
+    # files sorted by user instead of one small file from every task.
     clean = hourly(raw).withColumn("day", F.to_date("ts_hour"))
+    clean = clean.repartitionByRange("day", "user_id").sortWithinPartitions("day", "user_id", "site", "ts_hour")
     written = write_snapshot(clean, f"{out}/hourly", partition_by=["day"])
     return written.select("user_id", "site", "ts_hour", "num_of_events")
 
