@@ -9,8 +9,9 @@ the next one and writes it to a new folder.  The plan per batch:
    ordered by the version order), never a sort of the whole dimension;
 3. left-join the batch to those current versions on the key and classify;
 4. close the superseded versions by a join on their unique surrogate or
-   end key -- the set to close is one row per changed key, so adaptive
-   execution broadcasts it when it is small and shuffles otherwise;
+   end key, of the open versions only -- the closed history is carried
+   through without a shuffle, and the set to close is one row per changed
+   key, so adaptive execution broadcasts it when it is small;
 5. union the added versions.
 
 New surrogate keys are ``previous maximum + 1 + (key - smallest changed
@@ -82,8 +83,17 @@ def classify(batch: DataFrame, dim: DataFrame, spec: Dimension, compare: Column
 
 def close_versions(dim: DataFrame, closing: DataFrame, match: Sequence[str], spec: Dimension, end: Column) -> DataFrame:
     """``dim`` with ``valid_to`` set to ``end`` on the rows matching
-    ``closing`` (one row per version to close) on the ``match`` columns."""
+    ``closing`` (one row per version to close) on the ``match`` columns.
+
+    Only open versions can be closed, so the closed history passes through
+    untouched -- it is read and written again but never shuffled -- and only
+    the open versions are joined to ``closing``.
+    """
+    open_end = F.lit(spec.open_end).cast(dim.schema[spec.valid_to].dataType)
+    is_open = F.coalesce(F.col(spec.valid_to) == open_end, F.lit(False))
+    history = dim.filter(~is_open)
     marks = closing.select(*match).withColumn("__closing", F.lit(True))
-    j = dim.join(marks, list(match), "left")
+    j = dim.filter(is_open).join(marks, list(match), "left")
     vt = F.when(F.col("__closing"), end).otherwise(F.col(spec.valid_to)).alias(spec.valid_to)
-    return j.select(*[vt if c == spec.valid_to else F.col(c) for c in dim.columns])
+    current = j.select(*[vt if c == spec.valid_to else F.col(c) for c in dim.columns])
+    return history.unionByName(current)
