@@ -54,3 +54,12 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf, tmp_path):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert berlin_rows == utc and utc[0][4] == 3
     assert spans_berlin == sorted(map(tuple, spans.history_join_with_gaps(spark, sf, days=1).collect()), key=repr)
+
+
+def test_checkpoint_folder_comes_from_the_session(spark):
+    from sediment.session import CHECKPOINT_CONF, checkpoint_root, work_dir
+
+    root = checkpoint_root(spark)
+    assert root == spark.conf.get(CHECKPOINT_CONF)
+    first, second = work_dir(spark, "job"), work_dir(spark, "job")
+    assert first != second and first.startswith(root.rstrip("/"))
