@@ -84,7 +84,10 @@ class Staged:
             progress.record(self.spark, self.folder, batch_id, path)
             return written
         name, expr, _ = self.partition
-        rows = df.withColumn(name, expr).withColumn("__attempt", F.lit(attempt))
+        # One file per partition value and attempt: a micro-batch touches few
+        # values (the days it arrives in or reaches), so this bounds the file
+        # count per batch instead of multiplying it by the task count.
+        rows = df.withColumn(name, expr).withColumn("__attempt", F.lit(attempt)).repartition(name)
         rows.write.mode("append").partitionBy(name, "__attempt").parquet(f"{self.folder}/data")
         progress.record(self.spark, self.folder, batch_id, attempt)
         return self._table().filter(F.col("__attempt") == attempt).drop(name, "__attempt")

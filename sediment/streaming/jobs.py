@@ -39,6 +39,13 @@ def streaming_change_log_collapse(spark: SparkSession, base: str, out: str | Non
     emitted = Staged(spark, f"{out}/rows", SCHEMAS["row_changes"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            collapse(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def collapse(batch: DataFrame, batch_id: int) -> None:
         prev = state.latest_or_empty(before=batch_id)
         fresh = (
             batch.dropDuplicates()
@@ -70,10 +77,14 @@ def _activity(spark: SparkSession, base: str, out: str, handle_rows) -> None:
     rows = Staged(spark, f"{out}/on_time", SCHEMAS["site_hours"], partition=("day", F.to_date("ts_hour"), "DATE"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        flagged = batch.withColumn("__late", is_late())
-        late.write(flagged.filter("__late").drop("__late"), batch_id)
-        on_time = rows.write(flagged.filter(~F.col("__late")).drop("__late"), batch_id)
-        handle_rows(on_time, lambda where=None: rows.read(upto=batch_id, where=where), batch_id)
+        batch = batch.persist()
+        try:
+            flagged = batch.withColumn("__late", is_late())
+            late.write(flagged.filter("__late").drop("__late"), batch_id)
+            on_time = rows.write(flagged.filter(~F.col("__late")).drop("__late"), batch_id)
+            handle_rows(on_time, lambda where=None: rows.read(upto=batch_id, where=where), batch_id)
+        finally:
+            batch.unpersist()
 
     run_available(read_stream(spark, base, "site_hours"), f"{out}/_checkpoint", handle)
 
@@ -132,6 +143,15 @@ def streaming_fraud_flags(spark: SparkSession, base: str, out: str | None = None
     keys = ["user_id", "site"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # The micro-batch feeds several outputs; keep it instead of reading
+        # the source again for each (lost blocks are recomputed from it).
+        batch = batch.persist()
+        try:
+            merge(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
         marked = batch.withColumn("__late", is_late())
         late.write(marked.filter("__late").drop("__late"), batch_id)
         fresh = marked.filter(~F.col("__late") & F.col("num_of_events").isNotNull()).drop("__late").dropDuplicates()
@@ -140,9 +160,15 @@ def streaming_fraud_flags(spark: SparkSession, base: str, out: str | None = None
             return
         seen = raw.read(upto=batch_id - 1, where=F.col("lday") >= F.lit(low.date()))
         fresh = fresh.join(seen.filter(F.col("loaded_at") >= F.lit(low)), fresh.columns, "left_anti")
-        raw.write(fresh, batch_id)
+        fresh = raw.write(fresh, batch_id)
+
+        hours = sites.hourly(fresh).select(*keys, hour_number("ts_hour").alias("pos"), "num_of_events").persist()
+        try:
+            extend(hours, batch_id)
+        finally:
+            hours.unpersist()
 
-        hours = sites.hourly(fresh).select(*keys, hour_number("ts_hour").alias("pos"), "num_of_events")
+    def extend(hours: DataFrame, batch_id: int) -> None:
         first = hours.agg(F.min("pos")).first()[0]
         if first is None:
             return
