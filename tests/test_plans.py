@@ -63,3 +63,14 @@ def test_checkpoint_folder_comes_from_the_session(spark):
     assert root == spark.conf.get(CHECKPOINT_CONF)
     first, second = work_dir(spark, "job"), work_dir(spark, "job")
     assert first != second and first.startswith(root.rstrip("/"))
+
+
+def test_checked_join_falls_back_to_a_shuffle(spark, sf):
+    from sediment.operators.joins import join_small
+
+    streaks = sites.user_site_streaks(spark, sf)
+    rules = sites.site_rules(spark, sf)
+    small = join_small(streaks, rules, "site")
+    big = join_small(streaks, rules, "site", max_rows=0)
+    assert "BroadcastExchange" in plan(small)
+    assert sorted(map(tuple, small.collect()), key=repr) == sorted(map(tuple, big.collect()), key=repr)
