@@ -6,17 +6,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sediment.functions.json_pairs import json_pairs
 from sediment.functions.text import camelize, iso_timestamp, split_tokens
 
 
-def json_unpivot(df: DataFrame, column: str, keep: Sequence[str], outer: bool = True) -> DataFrame:
+def _typed(value: Column, value_type: str) -> Column:
+    # ISO text to a zone-less timestamp is checked against the exact format;
+    # any other type is a plain cast that gives NULL when it fails.
+    if value_type == "timestamp_ntz":
+        return iso_timestamp(value)
+    return value.try_cast(value_type)
+
+
+def json_unpivot(
+    df: DataFrame,
+    column: str,
+    keep: Sequence[str],
+    outer: bool = True,
+    value_type: str = "timestamp_ntz",
+    key_name: str = "subject",
+    value_name: str = "date_till",
+) -> DataFrame:
     """One row per top-level key occurrence of the JSON object in ``column``:
-    ``keep`` columns, ``subject`` (the key) and ``date_till`` (the value read
-    as an ISO timestamp, NULL when it is not one).
+    ``keep`` columns, the key (``key_name``) and the value read as
+    ``value_type`` (``value_name``; NULL when it is not a valid value: a JSON
+    string holding an ISO date-time for the default type).
 
     ``outer`` keeps a record without keys (NULL, ``{}``, malformed, not an
     object) as one row of NULLs.  Otherwise only well-formed objects without
@@ -29,12 +46,14 @@ def json_unpivot(df: DataFrame, column: str, keep: Sequence[str], outer: bool =
         clean = (
             (F.col("__p.status") == "ok")
             & (F.size(F.array_distinct(keys)) == F.size(keys))
-            & F.forall("__p.pairs", lambda kv: iso_timestamp(kv["value"]).isNotNull())
+            & F.forall("__p.pairs", lambda kv: _typed(kv["value"], value_type).isNotNull())
         )
         p = p.filter(clean)
     explode = F.explode_outer if outer else F.explode
     rows = p.select(*keep, explode("__p.pairs").alias("__kv"))
-    return rows.select(*keep, F.col("__kv.key").alias("subject"), iso_timestamp(F.col("__kv.value")).alias("date_till"))
+    return rows.select(
+        *keep, F.col("__kv.key").alias(key_name), _typed(F.col("__kv.value"), value_type).alias(value_name)
+    )
 
 
 def split_to_rows(df: DataFrame, column: str, keep: Sequence[str], separator: str = ",") -> DataFrame:

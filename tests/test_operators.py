@@ -53,3 +53,12 @@ def test_reshape_on_small_rows(spark):
     assert tokens == sorted([("a", 1, "p"), ("a", 2, "q"), ("b", None, None), ("c", 1, None)], key=repr)
     camel = {r.id: (r.code, r.code_camel) for r in camelize_columns(df, ["code"], "lower", "_camel").collect()}
     assert camel == {"a": ("data-lab_x", "data-LabX"), "b": ("_ab_cd", "abCd"), "c": (None, None)}
+
+
+def test_json_unpivot_other_value_types(spark):
+    # Made-up objects of numeric text values.
+    df = spark.createDataFrame([("a", '{"x": "12", "y": "z"}'), ("b", "{}")], "id string, j string")
+    got = sorted((tuple(r) for r in json_unpivot(df, "j", ["id"], value_type="bigint", key_name="k",
+                                                  value_name="v").collect()), key=repr)
+    assert got == sorted([("a", "x", 12), ("a", "y", None), ("b", None, None)], key=repr)
+    assert json_unpivot(df, "j", ["id"], outer=False, value_type="bigint").count() == 0
