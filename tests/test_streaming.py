@@ -83,3 +83,46 @@ def test_fraud_flags_across_many_batches(spark, sf, tmp_path):
         got = jobs.streaming_fraud_flags(spark, str(src), out=out)
     on_time = not_late(spark, sf, tmp_path)
     assert_same(got, rows(sites.fraud_flags(spark, on_time)))
+
+
+def load_in_parts(parts, table, folder):
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(str(folder / f"{table}.parquet"))
+        yield
+
+
+def test_referral_labels_across_batches(spark, sf, tmp_path):
+    src = tmp_path / "src"
+    subs = subscriptions.subscriptions(spark, sf)
+    # Three loads split by a hash of the record, so later loads join components built earlier.
+    parts = [subs.filter(F.abs(F.xxhash64("sub_id")) % 3 == i) for i in range(3)]
+    out = str(tmp_path / "r")
+    for _ in load_in_parts(parts, "subscriptions", src):
+        got = jobs.streaming_referral_components(spark, str(src), out=out)
+    assert_same(got, rows(subscriptions.referral_component_labels(spark, sf)))
+
+
+def test_dimension_stream_applies_each_batch_once(spark, sf, tmp_path):
+    src = tmp_path / "src"
+    customers.versions(spark, sf).write.parquet(str(src / "customer_versions.parquet"))
+    feed = customers.feed(spark, sf)
+    parts = [feed.filter(F.col("batch_no") == b) for b in (1, 2, 3)]
+    out = str(tmp_path / "d")
+    for _ in load_in_parts(parts, "customer_feed", src):
+        got = jobs.streaming_scd2_customers(spark, str(src), out=out)
+    want = customers.scd2_load_customers(spark, sf, out=str(tmp_path / "b"))
+    assert_same(got, rows(want))
+
+
+def test_hourly_totals_across_batches(spark, sf, tmp_path):
+    src = tmp_path / "src"
+    raw = sites.site_hours(spark, sf)
+    cut = F.lit("2025-02-10 00:00:00").cast("timestamp_ntz")
+    parts = [raw.filter(F.col("loaded_at") <= cut), raw.filter(F.col("loaded_at") > cut)]
+    out = str(tmp_path / "t")
+    for _ in load_in_parts(parts, "site_hours", src):
+        got = jobs.streaming_hourly_site_totals(spark, str(src), out=out)
+    on_time = sites.site_hours(spark, not_late(spark, sf, tmp_path)).dropDuplicates()
+    want = on_time.groupBy("site", F.date_trunc("hour", "ts_hour").cast("timestamp_ntz").alias("ts_hour")).agg(
+        F.coalesce(F.sum("num_of_events"), F.lit(0)).cast("bigint"), F.countDistinct("user_id"))
+    assert_same(got, rows(want))
