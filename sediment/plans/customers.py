@@ -146,8 +146,10 @@ def apply_batches(
     ``upto`` stops after that batch.  Returns the latest dimension.
     """
     checkpoint_root(spark)
+    # Batch times travel as text, so no time zone is applied on the way.
     listed = sorted(
-        (r.batch_no, r.ts) for r in batches.groupBy("batch_no").agg(F.max("batch_ts").alias("ts")).collect()
+        (r.batch_no, r.ts)
+        for r in batches.groupBy("batch_no").agg(F.max("batch_ts").cast("string").alias("ts")).collect()
     )
     done = progress.applied(spark, out)
     dim = spark.read.schema(SCHEMAS["customer_versions"]).parquet(f"{done[-1][1]}/dimension") if done else start

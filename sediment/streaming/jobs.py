@@ -99,10 +99,10 @@ def streaming_hourly_site_totals(spark: SparkSession, base: str, out: str | None
     def handle_rows(batch: DataFrame, staged, batch_id: int) -> None:
         touched = batch.select("site", hour.alias("ts_hour")).distinct()
         # Only the days this micro-batch touches are read back.
-        first_day = batch.agg(F.min(F.to_date("ts_hour"))).first()[0]
+        first_day = batch.agg(F.min(F.to_date("ts_hour")).cast("string")).first()[0]
         if first_day is None:
             return
-        rows = staged(F.col("day") >= F.lit(first_day)).dropDuplicates().withColumn("ts_hour", hour).join(touched, ["site", "ts_hour"], "left_semi")
+        rows = staged(F.col("day") >= F.lit(first_day).cast("date")).dropDuplicates().withColumn("ts_hour", hour).join(touched, ["site", "ts_hour"], "left_semi")
         fresh = rows.groupBy("site", "ts_hour").agg(
             F.coalesce(F.sum("num_of_events"), F.lit(0)).cast("bigint").alias("total_events"),
             F.countDistinct("user_id").alias("n_users"),
@@ -155,11 +155,12 @@ def streaming_fraud_flags(spark: SparkSession, base: str, out: str | None = None
         marked = batch.withColumn("__late", is_late())
         late.write(marked.filter("__late").drop("__late"), batch_id)
         fresh = marked.filter(~F.col("__late") & F.col("num_of_events").isNotNull()).drop("__late").dropDuplicates()
-        low = fresh.agg(F.min("loaded_at")).first()[0]
+        # The earliest arrival travels as text, so no time zone is applied.
+        low = fresh.agg(F.min("loaded_at").cast("string")).first()[0]
         if low is None:
             return
-        seen = raw.read(upto=batch_id - 1, where=F.col("lday") >= F.lit(low.date()))
-        fresh = fresh.join(seen.filter(F.col("loaded_at") >= F.lit(low)), fresh.columns, "left_anti")
+        seen = raw.read(upto=batch_id - 1, where=F.col("lday") >= F.lit(low).cast("timestamp_ntz").cast("date"))
+        fresh = fresh.join(seen.filter(F.col("loaded_at") >= F.lit(low).cast("timestamp_ntz")), fresh.columns, "left_anti")
         fresh = raw.write(fresh, batch_id)
 
         hours = sites.hourly(fresh).select(*keys, hour_number("ts_hour").alias("pos"), "num_of_events").persist()

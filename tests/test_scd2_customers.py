@@ -63,3 +63,15 @@ def test_restart_and_replay_change_nothing(spark, sf, tmp_path):
     assert first == again
     fresh = sorted((tuple(r) for r in customers.scd2_load_customers(spark, sf, out=str(tmp_path / "other")).collect()), key=repr)
     assert first == fresh
+
+
+def test_load_does_not_depend_on_the_session_time_zone(spark, sf, tmp_path):
+    utc = sorted((tuple(r) for r in customers.scd2_load_customers(spark, sf, out=str(tmp_path / "u")).collect()),
+                 key=repr)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = sorted((tuple(r) for r in customers.scd2_load_customers(spark, sf, out=str(tmp_path / "n")).collect()),
+                       key=repr)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
