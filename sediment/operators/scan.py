@@ -169,7 +169,8 @@ def ordered_scan(
         elif s.kind in ("carry", "carry_before", "next_known"):
             v = F.coalesce(local, across)
         elif s.kind == "cumsum":
-            v = F.coalesce(across, F.lit(0)) + F.coalesce(local, F.lit(0))
+            # A running sum over only NULLs is NULL, as in a plain window.
+            v = F.when(across.isNotNull() | local.isNotNull(), F.coalesce(across, F.lit(0)) + F.coalesce(local, F.lit(0)))
         else:
             v = F.greatest(local, across)
         outs.append(v.alias(s.alias))
