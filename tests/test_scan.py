@@ -41,3 +41,30 @@ def test_scan_without_keys_uses_buckets(spark):
         want.append((t, total, previous))
         previous = v
     assert got == want
+
+
+@pytest.mark.parametrize("seed", [11, 12])
+def test_collapse_and_fill_equal_a_python_replay(spark, seed):
+    from sediment.operators.runs import collapse_runs, forward_fill
+
+    rng = random.Random(seed)
+    values = [None, "", "A", "a", "A "]
+    rows = [(rng.randint(0, 3), t, rng.choice(values)) for t in range(300)]
+    df = spark.createDataFrame(rows, "k int, t int, v string")
+    for blank in (False, True):
+        norm = (lambda x: None if x == "" else x) if blank else (lambda x: x)
+        want, last = [], {}
+        for k, t, v in sorted(rows, key=lambda r: (r[0], r[1])):
+            if k not in last or last[k] != norm(v):
+                want.append((k, t))
+            last[k] = norm(v)
+        got = sorted((r.k, r.t) for r in collapse_runs(df, ["k"], ["t"], ["v"], blank_as_null=blank,
+                                                        bucket=F.floor(F.col("t") / 13)).collect())
+        assert got == sorted(want)
+    filled_want, seen = [], {}
+    for k, t, v in sorted(rows, key=lambda r: (r[0], r[1])):
+        if v is not None:
+            seen[k] = v
+        filled_want.append((k, t, v if v is not None else seen.get(k)))
+    filled = forward_fill(df, ["k"], ["t"], ["v"], bucket=F.floor(F.col("t") / 13)).collect()
+    assert sorted(map(tuple, filled)) == sorted(filled_want)
