@@ -51,3 +51,28 @@ def test_nested_overlaps_resolve_to_latest_start(spark, tmp_path):
     assert got[0] == (10, 7)
     assert got[20 * 86400 + 1] == (20, None)
     assert got[50 * 86400 + 1] == (10, None)
+
+
+@pytest.mark.parametrize("seed", [21, 22])
+def test_random_overlapping_histories_match_sql(spark, tmp_path, seed):
+    import random
+
+    rng = random.Random(seed)
+    rows = []
+    for i in range(150):
+        ident = rng.randint(1, 6)
+        side = rng.choice(["left", "right"])
+        start = rng.randint(0, 400)
+        length = rng.choice([0, 1, 5, 30, 120])
+        end = "open" if rng.random() < 0.1 else start + length
+        rows.append((ident, side, start, end, rng.choice([None, 1, 2, 3])))
+    base = "TIMESTAMP_NTZ'2024-01-01 00:00:00'"
+    df = spark.createDataFrame([(a, b, c, None if d == "open" else d, e) for a, b, c, d, e in rows],
+                               "id long, side string, a int, b int, val long").selectExpr(
+        "id", "side", f"{base} + make_interval(0,0,0,0,0,a) AS sd",
+        f"coalesce({base} + make_interval(0,0,0,0,0,b), TIMESTAMP_NTZ'5999-12-31 00:00:00') AS ed", "val")
+    folder = tmp_path / "spans"
+    df.write.parquet(str(folder / "spans.parquet"))
+    for job, sql in [(spans.history_join_with_gaps, spans.HISTORY_JOIN_WITH_GAPS_SQL),
+                     (spans.history_join_on_starts, spans.HISTORY_JOIN_ON_STARTS_SQL)]:
+        assert_same(job(spark, str(folder), days=1), duck_rows(sql, str(folder)))
