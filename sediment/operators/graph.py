@@ -6,7 +6,9 @@ reach a forest of stars centred on each component's smallest node in
 O(log^2 n) rounds.  Each step is one aggregate (the smallest neighbour, with
 map-side combining, so a hub with millions of edges is reduced per task)
 and one join back to the edges; no node's neighbour list is ever collected.
-Every round's edges are checkpointed to the shared checkpoint folder, which
+The minima are checkpointed before that join, so both of its sides are plain
+shuffles and adaptive execution can split the edges of a hub, which would
+otherwise be one task's work.  Every round's edges are checkpointed too, which
 cuts the lineage so a lost executor recomputes one round, not all of them.
 
 Nodes are compared with the column type's own order (for strings, by code
@@ -29,7 +31,7 @@ def _undirected(pairs: DataFrame) -> DataFrame:
 
 
 def _large_star(e: DataFrame) -> DataFrame:
-    m = e.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    m = e.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")).checkpoint()
     nxt = e.filter(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     # Both directions, repeats kept: the small-star step that follows only
     # takes minima and removes repeats itself, which saves a shuffle.
@@ -39,7 +41,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 
 def _small_star(e: DataFrame) -> DataFrame:
     lower = e.filter(F.col("v") < F.col("u"))
-    m = lower.groupBy("u").agg(F.min("v").alias("m"))
+    m = lower.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
     moved = lower.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     centre = m.select("u", F.col("m").alias("v"))
     return _undirected(moved.unionByName(centre))
