@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sediment.llm.corpus import byte_texts, by_bytes, field, read_corpus, staged
-from sediment.llm.tokens import encoder, tokenizer_text
+from sediment.llm.tokens import TokenizerFile, encoder
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 0
@@ -146,11 +146,11 @@ def pack_documents(
     Null text is a document of the end token alone; repeated rows and null ids
     are documents of their own; other columns are ignored.
     """
-    content = docs.sparkSession.sparkContext.broadcast(tokenizer_text(tokenizer))
+    file = docs.sparkSession.sparkContext.broadcast(TokenizerFile.load(tokenizer))
     end = np.array([end_token], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(content.value).encode_bytes
+        encode = encoder(file.value).encode_bytes
         for part in (p for b in batches for p in by_bytes(b, "text")):
             rows, pieces = [], []
             for row, text in enumerate(byte_texts(part, "text")):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sediment.llm.corpus import byte_texts, field, map_texts, read_corpus
-from sediment.llm.tokens import encoder, tokenizer_text
+from sediment.llm.tokens import TokenizerFile, encoder
 
 TOKEN_LIMIT = 1024
 
@@ -23,10 +23,10 @@ def count_tokens(
     text with no tokens; repeated rows are counted each; other columns are
     ignored.  ``over_limit`` is true for more than ``limit`` tokens.
     """
-    content = docs.sparkSession.sparkContext.broadcast(tokenizer_text(tokenizer))
+    file = docs.sparkSession.sparkContext.broadcast(TokenizerFile.load(tokenizer))
 
     def count(part: pa.RecordBatch) -> list[pa.Array]:
-        encode = encoder(content.value).encode
+        encode = encoder(file.value).encode
         texts = byte_texts(part, "text")
         n = [len(encode(t.decode("utf-8", "replace"))) for t in texts]
         return [part.column("doc"), pa.array([len(t) for t in texts], pa.int64()), pa.array(n, pa.int64()), pa.array([x > limit for x in n], pa.bool_())]

@@ -13,7 +13,8 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -40,54 +41,77 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+@dataclass(frozen=True)
+class TokenizerFile:
+    """A tokenizer file, read and examined once for all workers."""
+
+    content: str
+    added: tuple[str, ...]
+    ranks: dict[bytes, int] | None
+
+    @classmethod
+    def load(cls, path: str | None = None) -> "TokenizerFile":
+        content = tokenizer_text(path)
+        spec = json.loads(content)
+        added = tuple(t["content"] for t in spec.get("added_tokens", []))
+        return cls(content, added, merge_ranks(spec, content, added))
+
+
+def merge_ranks(spec: dict, content: str, added: tuple[str, ...]) -> dict[bytes, int] | None:
+    """Ids by token bytes if ranks alone give the file's encoding, else None."""
+    from tokenizers import Tokenizer
+
+    before = spec.get("pre_tokenizer") or {}
+    byte_level = (
+        spec["model"].get("type") == "BPE"
+        and before.get("type") == "ByteLevel"
+        and before.get("use_regex", True)
+        and not before.get("add_prefix_space")
+        and not spec.get("normalizer")
+    )
+    if not byte_level:
+        return None
+    vocab = {t: i for t, i in spec["model"]["vocab"].items() if t not in added}
+    pairs = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
+    made = [vocab["".join(pair)] for pair in pairs]
+    model = Tokenizer.from_str(content).model
+    if any(a >= b for a, b in zip(made, made[1:])) or any([x.id for x in model.tokenize(t)] != [i] for t, i in vocab.items()):
+        return None
+    letters = byte_letters()
+    return {bytes(letters[c] for c in t): i for t, i in vocab.items()}
+
+
 class TextEncoder:
     """Encodes whole texts without begin, end or padding tokens."""
 
-    def __init__(self, content: str):
+    def __init__(self, file: TokenizerFile):
+        self.file, self.fast = file, None
+        if file.ranks:
+            import tiktoken
+
+            self.fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=file.ranks, special_tokens={})
+
+    @cached_property
+    def tokenizer(self):
+        """The library's own tokenizer, made only for texts that need it."""
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.spec = json.loads(content)
-        self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.added = [t["content"] for t in self.spec.get("added_tokens", [])]
-        self.fast = self._ranked() if self._byte_level() else None
-
-    def _byte_level(self) -> bool:
-        before = self.spec.get("pre_tokenizer") or {}
-        return (
-            self.spec["model"].get("type") == "BPE"
-            and before.get("type") == "ByteLevel"
-            and before.get("use_regex", True)
-            and not before.get("add_prefix_space")
-            and not self.spec.get("normalizer")
-        )
-
-    def _ranked(self):
-        """The same encoding by ranks, or None if the file doesn't allow it."""
-        import tiktoken
-
-        vocab = {t: i for t, i in self.spec["model"]["vocab"].items() if t not in self.added}
-        pairs = (m if isinstance(m, list) else m.split(" ") for m in self.spec["model"]["merges"])
-        made = [vocab["".join(pair)] for pair in pairs]
-        model = self.tokenizer.model
-        if any(a >= b for a, b in zip(made, made[1:])) or any([x.id for x in model.tokenize(t)] != [i] for t, i in vocab.items()):
-            return None
-        letters = byte_letters()
-        ranks = {bytes(letters[c] for c in t): i for t, i in vocab.items()}
-        return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        tokenizer = Tokenizer.from_str(self.file.content)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     def parts(self, text: str) -> Iterator[str]:
-        """A long text cut at safe boundaries, any other as it is."""
+        """A long text cut at safe boundaries."""
         at = 0
-        while self.fast and len(text) - at > LONG_TEXT and (cut := SAFE_BOUNDARY.search(text, at + LONG_TEXT)):
+        while len(text) - at > LONG_TEXT and (cut := SAFE_BOUNDARY.search(text, at + LONG_TEXT)):
             yield text[at : cut.start()]
             at = cut.start()
-        yield text[at:] if at else text
+        yield text[at:]
 
     def encode(self, text: str) -> list[int]:
-        if self.fast is None or any(t in text for t in self.added):
+        if self.fast is None or any(t in text for t in self.file.added):
             return self.tokenizer.encode(text, add_special_tokens=False).ids
         if len(text) <= LONG_TEXT:
             return self.fast.encode_ordinary(text)
@@ -98,7 +122,13 @@ class TextEncoder:
         return np.array(self.encode(text), "<u4").tobytes()
 
 
-@lru_cache(maxsize=2)
-def encoder(content: str) -> TextEncoder:
-    """One encoder per worker and tokenizer file."""
-    return TextEncoder(content)
+ENCODERS: dict[int, TextEncoder] = {}
+
+
+def encoder(file: TokenizerFile) -> TextEncoder:
+    """One encoder per worker: that of the last file used."""
+    key = hash(file.content)
+    if key not in ENCODERS:
+        ENCODERS.clear()
+        ENCODERS[key] = TextEncoder(file)
+    return ENCODERS[key]
