@@ -1,63 +1,24 @@
 """Top-level key/value pairs of JSON objects, every occurrence kept.
 
-Spark's ``from_json`` into a map keeps only the last of repeated keys and
-accepts text after the closing brace, so it cannot tell a clean object from
-a damaged one.  ``json_pairs`` parses with Python's strict JSON reader in
-Arrow batches (one vectorised call per batch, no per-row round trip to the
-JVM) and returns, per value, a struct:
-
-* ``status``: ``null`` for NULL input, ``malformed`` for anything that is not
-  exactly one well-formed JSON object, ``ok`` otherwise;
-* ``pairs``: for ``ok`` objects, one ``(key, value, is_string)`` per key
-  occurrence in document order; ``value`` is the text of a string value and
-  NULL for any other JSON value.
-
-Everything after the parse -- timestamp checks, unpivoting, counting --
-stays in Spark expressions.
+The text is put in brackets before a null and read as an array of maps: a clean
+object gives exactly one map and the null, while a second value, a damaged
+object or text after the closing brace, a bracket included, gives something else.  The map keeps repeated keys as they
+stand.  Everything is Spark's own parser and expressions.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import Column
-from pyspark.sql.functions import pandas_udf
-
-PAIRS_TYPE = (
-    "struct<status: string, pairs: array<struct<key: string, value: string, is_string: boolean>>>"
-)
-
-
-def _reject_constant(name: str):
-    raise ValueError(f"non-standard JSON constant {name}")
-
-
-def _parse(text):
-    if text is None:
-        return "null", None
-    try:
-        pairs = json.loads(text, object_pairs_hook=lambda items: items, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
-        return "malformed", None
-    if not isinstance(pairs, list) or not text.lstrip().startswith("{"):
-        return "malformed", None
-    return "ok", [
-        {"key": k, "value": v if isinstance(v, str) else None, "is_string": isinstance(v, str)} for k, v in pairs
-    ]
-
-
-def _parse_batch(texts: pd.Series) -> pd.DataFrame:
-    parsed = [_parse(t) for t in texts]
-    return pd.DataFrame({"status": [p[0] for p in parsed], "pairs": [p[1] for p in parsed]})
-
+from pyspark.sql import functions as F
 
-_UDF = []
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 
 def json_pairs(c: Column) -> Column:
-    """The parse status and key/value pairs of a JSON object column."""
-    if not _UDF:
-        # Built on first use: declaring the return type needs a live session.
-        _UDF.append(pandas_udf(_parse_batch, PAIRS_TYPE))
-    return _UDF[0](c)
+    """``status`` -- ``null``, ``malformed`` or ``ok`` -- and for clean objects
+    ``pairs``, a ``(key, value)`` per key occurrence in document order, with
+    the text of any value; a JSON null is NULL."""
+    found = F.from_json(F.concat(F.lit("["), c, F.lit(",null]")), "array<map<string,string>>", STRICT)
+    one = F.coalesce((F.size(found) == 2) & F.try_element_at(found, F.lit(2)).isNull() & F.try_element_at(found, F.lit(1)).isNotNull(), F.lit(False))
+    status = F.when(c.isNull(), F.lit("null")).when(one, F.lit("ok")).otherwise(F.lit("malformed"))
+    return F.struct(status.alias("status"), F.when(one, F.map_entries(F.try_element_at(found, F.lit(1)))).alias("pairs"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 WORD_OR_OTHER = r"[\p{L}\p{N}]+|[^\p{L}\p{N}]+"
 WORD_START = r"^[\p{L}\p{N}]"
 # An ISO-8601 date and time with an optional fraction of up to six digits.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
 def _rest_lower(w: Column) -> Column:

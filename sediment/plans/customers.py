@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sediment.operators.history import overlap_problems
+from sediment.operators.graph import dense_numbers
 from sediment.operators.latest import latest_per_key, latest_with_ties
 from sediment.operators.runs import mark_runs
 from sediment.operators.scan import span_bucket
@@ -120,13 +121,12 @@ def apply_batch(dim: DataFrame, batch: DataFrame, at: F.Column) -> tuple[DataFra
     # read it, and the checkpoint also cuts the lineage between batches.
     classified = classify(clean, dim, SPEC).checkpoint()
     adds = classified.filter(F.col("change").isin(NEW, CHANGED))
-    # Scalar bounds for the new surrogate keys: one aggregate row each.
+    # New surrogate keys follow the highest one without a gap, by customer.
     top = dim.agg(F.max("surrogate_key")).first()[0] or 0
-    low = adds.agg(F.min("customer_id")).first()[0] or 0
-    added = adds.select(
+    added = dense_numbers(adds, "customer_id", "__number").select(
         "customer_id", "name", "phone_number", at.alias("valid_from"),
         F.lit(OPEN_END).cast("timestamp_ntz").alias("valid_to"),
-        (F.lit(top + 1) + F.col("customer_id") - F.lit(low)).cast("bigint").alias("surrogate_key"),
+        (F.lit(top) + F.col("__number")).cast("bigint").alias("surrogate_key"),
     )
     closing = classified.filter("__close").select(F.col("__cur.surrogate_key").alias("surrogate_key"))
     closed = close_versions(dim, closing, ["surrogate_key"], SPEC, at - F.expr("INTERVAL 1 SECOND"))

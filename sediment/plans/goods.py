@@ -173,15 +173,3 @@ r AS (SELECT price, min(sale_id) AS first_sale_id, max(sale_id) AS last_sale_id,
 """
 
 PRICE_RUNS_EXACT_THREE_SQL = _TABLE_RUNS_SQL + "SELECT price, first_sale_id, last_sale_id FROM r WHERE n = 3"
-
-REPEATED_PRICES_BY_ROW_SQL = """
-SELECT DISTINCT price FROM (
-  SELECT price, lead(price, 1) OVER (ORDER BY sale_id) AS p1, lead(price, 2) OVER (ORDER BY sale_id) AS p2
-  FROM goods_sales) WHERE price = p1 AND price = p2
-"""
-
-REPEATED_PRICES_BY_SALE_ID_SQL = """
-SELECT DISTINCT a.price FROM goods_sales a
-JOIN goods_sales b ON b.sale_id = a.sale_id + 1 AND b.price = a.price
-JOIN goods_sales c ON c.sale_id = a.sale_id + 2 AND c.price = a.price
-"""

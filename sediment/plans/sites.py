@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sediment.functions.text import hour_start
 from sediment.operators.joins import join_small
 from sediment.operators.periods import active_periods
-from sediment.operators.scan import Scan, hour_number, ordered_scan
+from sediment.operators.scan import hour_number
 from sediment.session import work_dir
 from sediment.sources.sinks import write_snapshot
 from sediment.sources.tables import read_table
@@ -55,13 +55,11 @@ def hourly(raw: DataFrame) -> DataFrame:
     Exact re-deliveries count once, rows without a count are left out and
     rows that fall inside an hour count toward it.
     """
-    # One shuffle on (user, site, hour) serves both the de-duplication and
-    # the sum: a hash partitioning on those keys also clusters every copy of
-    # a row, so neither step moves the rows again.
+    # Copies and partial sums are combined in each task before rows move, so
+    # a row that was delivered any number of times reaches no task in bulk.
     return (
         raw.filter(F.col("num_of_events").isNotNull())
         .withColumn("__hour", _hour())
-        .repartition("user_id", "site", "__hour")
         .dropDuplicates()
         .groupBy("user_id", "site", F.col("__hour").alias("ts_hour"))
         .agg(F.sum("num_of_events").cast("bigint").alias("num_of_events"))
@@ -112,11 +110,6 @@ def rule_flags_all_labels(spark: SparkSession, base: str) -> DataFrame:
     return flag_streaks(streaks(hourly(site_hours(spark, base))), site_rules(spark, base))
 
 
-# Up to this many distinct frame lengths the rolling sums are plain range
-# windows; beyond it the sweep below is used.
-MAX_WINDOW_FRAMES = 32
-
-
 def window_flags(hours: DataFrame, rules: DataFrame, bucket_hours: int = HOUR_BUCKET) -> DataFrame:
     """Distinct (user, site, label) reaching ``num_of_events`` within some
     ``hours_frame`` consecutive clock hours (absent hours count zero).
@@ -127,14 +120,11 @@ def window_flags(hours: DataFrame, rules: DataFrame, bucket_hours: int = HOUR_BU
     ``(user, site, hour bucket)``: each row is also copied into the next
     bucket when it lies within the longest frame of the boundary, so a
     bucket sees every hour its windows reach -- one shuffle, no range join.
-    With many distinct frames the sums come from running totals instead
-    (``_window_flags_by_sweep``).
+    A rule without a frame flags nobody.
     """
-    rule_rows = rules.select("site", "apply_rule", F.col("num_of_events").alias("need"), "hours_frame").distinct()
-    frames = rule_rows.select("hours_frame").distinct().limit(MAX_WINDOW_FRAMES + 1).collect()
-    frames = sorted(r.hours_frame for r in frames if r.hours_frame is not None)
-    if len(frames) > MAX_WINDOW_FRAMES:
-        return _window_flags_by_sweep(hours, rule_rows, bucket_hours)
+    rule_rows = rules.filter(F.col("hours_frame").isNotNull()).select(
+        "site", "apply_rule", F.col("num_of_events").alias("need"), "hours_frame").distinct()
+    frames = sorted(r.hours_frame for r in rule_rows.select("hours_frame").distinct().collect())
     if not frames:
         return hours.select("user_id", "site", F.lit(None).cast("string").alias("apply_rule")).limit(0)
     width = max(bucket_hours, max(frames))
@@ -147,46 +137,10 @@ def window_flags(hours: DataFrame, rules: DataFrame, bucket_hours: int = HOUR_BU
     ends = spread.select("user_id", "site", "__own", "__bucket", *[sums[f].alias(f"__s{f}") for f in frames])
     own = ends.filter(F.col("__own") == F.col("__bucket"))
     ruled = join_small(own, rule_rows, "site")
-    window_sum = None
-    for f in frames:
-        pick = F.when(F.col("hours_frame") == f, F.col(f"__s{f}"))
-        window_sum = pick if window_sum is None else F.coalesce(window_sum, pick)
+    window_sum = F.coalesce(*[F.when(F.col("hours_frame") == f, F.col(f"__s{f}")) for f in frames])
     return ruled.filter(window_sum >= F.col("need")).select("user_id", "site", "apply_rule").distinct()
 
 
-def _window_flags_by_sweep(hours: DataFrame, rule_rows: DataFrame, bucket_hours: int) -> DataFrame:
-    """The same flags for any number of frame lengths: for every active hour
-    ``h`` the window sum is the running total at ``h`` minus the running
-    total at the last active hour at or before ``h - hours_frame``, found by
-    merging probe rows into the running totals and carrying the latest."""
-    pos = hours.withColumn("pos", hour_number("ts_hour"))
-    totals = ordered_scan(
-        pos, ["user_id", "site"], ["pos"], [Scan("cumsum", F.col("num_of_events"), "run")],
-        bucket=F.floor(F.col("pos") / bucket_hours),
-    )
-    # A rule is identified by its own values; equal rules are one rule.
-    ruled = join_small(totals, rule_rows, "site").withColumn(
-        "rule_id", F.struct("apply_rule", "need", "hours_frame"))
-    data = ruled.select(
-        "user_id", "site", "rule_id", "apply_rule", "need", F.col("pos").alias("t"), F.lit(0).alias("kind"),
-        F.col("run").alias("run"), F.lit(None).cast("bigint").alias("upto"),
-    )
-    probes = ruled.select(
-        "user_id", "site", "rule_id", "apply_rule", "need", (F.col("pos") - F.col("hours_frame")).alias("t"),
-        F.lit(1).alias("kind"), F.lit(None).cast("bigint").alias("run"), F.col("run").alias("upto"),
-    )
-    swept = ordered_scan(
-        data.unionByName(probes), ["user_id", "site", "rule_id"], ["t", "kind"],
-        [Scan("carry", F.col("run"), "before")], bucket=F.floor(F.col("t") / bucket_hours),
-    )
-    window_sum = F.col("upto") - F.coalesce(F.col("before"), F.lit(0))
-    return (
-        swept.filter((F.col("kind") == 1) & (window_sum >= F.col("need")))
-        .select("user_id", "site", "apply_rule")
-        .distinct()
-    )
-
-
 def rolling_window_flags(spark: SparkSession, base: str, bucket_hours: int = HOUR_BUCKET) -> DataFrame:
     """Users reaching a fraud rule's event count within any span of
     ``hours_frame`` consecutive clock hours on the rule's site."""

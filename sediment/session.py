@@ -6,7 +6,6 @@ Operators never depend on these defaults: every job accepts the caller's
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -44,6 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root and sc is not None:
         root = sc.getCheckpointDir()
     if not root:
+        if not spark.conf.get("spark.master", "local").startswith("local") or spark.conf.get("spark.master", "local").startswith("local-cluster"):
+            raise ValueError(f"on a cluster, {CHECKPOINT_CONF} must name a folder that all machines share")
         root = tempfile.mkdtemp(prefix="sediment-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if sc is not None and not sc.getCheckpointDir():
@@ -64,12 +65,3 @@ def work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/sediment-out/{job}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local folders can be listed in tests."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -20,7 +20,9 @@ def applied(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
     """``(batch_no, snapshot)`` of every applied batch, in batch order."""
     try:
         rows = spark.read.schema(SCHEMA).parquet(f"{folder}/progress").collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return sorted((int(r.batch_no), r.snapshot) for r in rows)
 

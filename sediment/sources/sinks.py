@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -19,13 +19,4 @@ def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else (
-        df.sparkSession.read.parquet(path).select(*df.columns)
-    )
-
-
-def read_snapshot(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

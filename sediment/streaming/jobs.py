@@ -9,12 +9,13 @@ job's; stopping and restarting at any point gives the same result.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sediment.functions.text import hour_start
 from sediment.operators.graph import component_labels
-from sediment.operators.latest import latest_per_key
 from sediment.operators.runs import first_of_runs
 from sediment.operators.scan import Scan, hour_number, ordered_scan
 from sediment.plans import changes, customers, sites
@@ -32,40 +33,29 @@ def is_late(ts_hour: str = "ts_hour", loaded_at: str = "loaded_at") -> Column:
 
 
 def streaming_change_log_collapse(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Rows of the change log that change c1 or c2 for their id, emitted as
-    the log streams in; the state is each id's last row."""
+    """Rows of the change log that change c1 or c2 for their id, kept right
+    however the log's files arrive.
+
+    Every row is staged.  A micro-batch collapses the whole log of the ids it
+    touches anew and appends the result, which replaces what earlier batches
+    gave for those ids; so a row that arrives after later ones of its id, or
+    twice, leads to the same rows as the ordered log.
+    """
     out = out or work_dir(spark, "streaming_change_log_collapse")
-    state = Versioned(spark, f"{out}/state", "id BIGINT, last_seq BIGINT, load_dt TIMESTAMP_NTZ, c1 STRING, c2 STRING")
-    emitted = Staged(spark, f"{out}/rows", SCHEMAS["row_changes"])
+    log = Staged(spark, f"{out}/log", SCHEMAS["row_changes"])
+    emitted = Staged(spark, f"{out}/rows", f"{SCHEMAS['row_changes']}, batch BIGINT")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            collapse(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def collapse(batch: DataFrame, batch_id: int) -> None:
-        prev = state.latest_or_empty(before=batch_id)
-        fresh = (
-            batch.dropDuplicates()
-            .join(prev.select("id", "last_seq"), "id", "left")
-            .filter(F.col("last_seq").isNull() | (F.col("change_seq") > F.col("last_seq")))
-            .drop("last_seq")
-            .withColumn("__prior", F.lit(False))
-        )
-        prior = prev.select(
-            F.col("last_seq").alias("change_seq"), "id", "c1", "c2", F.lit(None).cast("string").alias("c3"),
-            F.lit(None).cast("string").alias("dml_type"), "load_dt", F.lit(True).alias("__prior"),
-        )
-        both = fresh.unionByName(prior)
-        kept = first_of_runs(both, ["id"], changes.ORDER, changes.tracked(), bucket=changes._bucket(changes.DAY_BUCKET))
-        emitted.write(kept.filter(~F.col("__prior")).select(*changes.COLUMNS), batch_id)
-        last = latest_per_key(both.select("id", "change_seq", "load_dt", "c1", "c2"), ["id"], changes.ORDER)
-        state.write(last.select("id", F.col("change_seq").alias("last_seq"), "load_dt", "c1", "c2"), batch_id)
+        touched = log.write(batch, batch_id).select("id").distinct()
+        rows = log.read(upto=batch_id).join(touched, "id", "left_semi").dropDuplicates()
+        kept = first_of_runs(rows, ["id"], changes.ORDER, changes.tracked(), bucket=changes._bucket(changes.DAY_BUCKET))
+        emitted.write(kept.select(*changes.COLUMNS, F.lit(batch_id).cast("bigint").alias("batch")), batch_id)
 
     run_available(read_stream(spark, base, "row_changes"), f"{out}/_checkpoint", handle)
-    return emitted.read()
+    rows = emitted.read()
+    # An id's first row is always kept, so its newest batch is among its rows.
+    newest = rows.groupBy("id").agg(F.max("batch").alias("batch"))
+    return rows.join(newest, ["id", "batch"], "left_semi").select(*changes.COLUMNS)
 
 
 def _activity(spark: SparkSession, base: str, out: str, handle_rows) -> None:
@@ -244,20 +234,27 @@ def streaming_referral_components(spark: SparkSession, base: str, out: str | Non
 def streaming_scd2_customers(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """The customer dimension with the feed applied as it streams in.
 
-    A feed batch is applied once a later batch has started to arrive (so it
-    is complete), and the last one once the stream has been read; the
-    batch-by-batch load records its progress, so no batch is applied twice.
+    A feed batch is complete, and applied for good, once a later one has begun
+    to arrive.  The newest batch may still grow: its result is computed anew
+    for every call from the recorded dimension and never recorded, so stopping
+    inside a batch and going on later loses none of its rows.
     """
     out = out or work_dir(spark, "streaming_scd2_customers")
     staged = Staged(spark, f"{out}/feed", SCHEMAS["customer_feed"])
     start = customers.versions(spark, base)
 
+    def apply_complete(rows: DataFrame) -> tuple[DataFrame, int | None]:
+        top = rows.agg(F.max("batch_no")).first()[0]
+        upto = top - 1 if top is not None else None
+        return (customers.apply_batches(spark, start, rows, f"{out}/dimension", upto=upto) if upto is not None else start), top
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         staged.write(batch, batch_id)
-        rows = staged.read(upto=batch_id)
-        top = rows.agg(F.max("batch_no")).first()[0]
-        if top is not None:
-            customers.apply_batches(spark, start, rows, f"{out}/dimension", upto=top - 1)
+        apply_complete(staged.read(upto=batch_id))
 
     run_available(read_stream(spark, base, "customer_feed"), f"{out}/_checkpoint", handle)
-    return customers.apply_batches(spark, start, staged.read(), f"{out}/dimension")
+    rows = staged.read()
+    dimension, top = apply_complete(rows)
+    if top is None:
+        return dimension
+    return customers.apply_batches(spark, dimension, rows.filter(F.col("batch_no") == top), f"{out}/newest/{uuid.uuid4().hex}")

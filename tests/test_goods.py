@@ -12,8 +12,6 @@ CASES = [
     (goods.item_price_history, goods.ITEM_PRICE_HISTORY_SQL),
     (goods.item_price_runs, goods.ITEM_PRICE_RUNS_SQL),
     (goods.price_runs_exact_three, goods.PRICE_RUNS_EXACT_THREE_SQL),
-    (goods.repeated_prices_by_row, goods.REPEATED_PRICES_BY_ROW_SQL),
-    (goods.repeated_prices_by_sale_id, goods.REPEATED_PRICES_BY_SALE_ID_SQL),
 ]
 
 
@@ -24,11 +22,28 @@ def test_goods_matches_sql(spark, request, folder, job, sql):
     assert_same(job(spark, base), duck_rows(sql, base))
 
 
+def repeated_prices(base, consecutive_ids):
+    """Prices of three or more neighbours, by walking the sales in order."""
+    found, price, last, length = set(), None, None, 0
+    for sale_id, now in duck_rows("SELECT sale_id, price FROM goods_sales ORDER BY sale_id", base):
+        goes_on = now is not None and now == price and (not consecutive_ids or sale_id == last + 1)
+        price, last, length = now, sale_id, length + 1 if goes_on else 1
+        if length >= 3 and now is not None:
+            found.add((now,))
+    return sorted(found)
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_repeated_prices_match_replay(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    assert_same(goods.repeated_prices_by_row(spark, base), repeated_prices(base, False))
+    assert_same(goods.repeated_prices_by_sale_id(spark, base), repeated_prices(base, True))
+
+
 @pytest.mark.parametrize("width", [7, 64, 1000])
 def test_table_runs_do_not_depend_on_bucket_width(spark, sf, width):
     assert_same(goods.price_runs_exact_three(spark, sf, width=width), duck_rows(goods.PRICE_RUNS_EXACT_THREE_SQL, sf))
-    assert_same(goods.repeated_prices_by_sale_id(spark, sf, width=width),
-                duck_rows(goods.REPEATED_PRICES_BY_SALE_ID_SQL, sf))
+    assert_same(goods.repeated_prices_by_sale_id(spark, sf, width=width), repeated_prices(sf, True))
     assert_same(goods.item_price_runs(spark, sf, width=width), duck_rows(goods.ITEM_PRICE_RUNS_SQL, sf))
 
 

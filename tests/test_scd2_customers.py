@@ -75,3 +75,14 @@ def test_load_does_not_depend_on_the_session_time_zone(spark, sf, tmp_path):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert other == utc
+
+
+def test_surrogate_keys_are_dense_for_ids_at_both_ends(spark):
+    """Made-up customers whose ids are the least and greatest there are."""
+    from pyspark.sql import functions as F
+
+    dim = spark.createDataFrame([], "customer_id long, name string, phone_number string, valid_from timestamp_ntz, valid_to timestamp_ntz, surrogate_key long")
+    ids = [-(2**63), 0, 2**63 - 1]
+    batch = spark.createDataFrame([(i, "n", "p") for i in ids], "customer_id long, name string, phone_number string")
+    new, _, _ = customers.apply_batch(dim, batch, F.lit("2026-01-05 02:00:00").cast("timestamp_ntz"))
+    assert sorted((r.customer_id, r.surrogate_key) for r in new.collect()) == list(zip(ids, [1, 2, 3]))

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from sediment.plans import sites
@@ -55,8 +57,23 @@ def test_quantiles_within_rank_error(spark, request, folder):
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
 
 
-def test_rolling_window_sweep_agrees(spark, sf):
-    hours = sites.hourly(sites.site_hours(spark, sf))
-    rules = sites.site_rules(spark, sf).filter("apply_rule = 'fraud' AND hours_frame >= 1")
-    rule_rows = rules.selectExpr("site", "apply_rule", "num_of_events AS need", "hours_frame").distinct()
-    assert_same(sites._window_flags_by_sweep(hours, rule_rows, 5), duck_rows(sites.ROLLING_WINDOW_FLAGS_SQL, sf))
+@pytest.mark.parametrize("n_frames", [1, 32, 33, 100])
+def test_any_number_of_frames(spark, n_frames):
+    """Made-up hours of one user against rules of many frame lengths and one without."""
+    active = {h: h % 5 + 1 for h in range(0, 150) if h % 7}
+    hours = spark.createDataFrame(
+        [(1, "s.example", dt.datetime(2025, 1, 1) + dt.timedelta(hours=h), n) for h, n in active.items()],
+        "user_id long, site string, ts_hour timestamp_ntz, num_of_events long")
+    needs = {f: (3 * f if f % 2 else 2 * f) for f in range(1, n_frames + 1)}
+    rules = spark.createDataFrame(
+        [("s.example", f"r{f}", need, f) for f, need in needs.items()] + [("s.example", "none", 1, None)],
+        "site string, apply_rule string, num_of_events int, hours_frame int")
+    want = [(1, "s.example", f"r{f}") for f, need in needs.items()
+            if max(sum(active.get(h - i, 0) for i in range(f)) for h in active) >= need]
+    assert_same(sites.window_flags(hours, rules, bucket_hours=9), want)
+
+
+def test_hourly_combines_copies_before_the_shuffle(spark, sf):
+    plan = sites.hourly(sites.site_hours(spark, sf))._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.rindex("Exchange hashpartitioning"):]
+    assert "HashAggregate" in below

@@ -126,3 +126,27 @@ def test_hourly_totals_across_batches(spark, sf, tmp_path):
     want = on_time.groupBy("site", F.date_trunc("hour", "ts_hour").cast("timestamp_ntz").alias("ts_hour")).agg(
         F.coalesce(F.sum("num_of_events"), F.lit(0)).cast("bigint"), F.countDistinct("user_id"))
     assert_same(got, rows(want))
+
+
+def test_change_log_files_in_any_order(spark, sf, tmp_path):
+    """The later half of the log arrives first, then the earlier, then a part again."""
+    table, out = tmp_path / "src" / "row_changes.parquet", str(tmp_path / "s")
+    log = changes.changes(spark, sf)
+    cut = log.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY change_seq)")).first()[0]
+    for part in (log.filter(F.col("change_seq") > cut), log.filter(F.col("change_seq") <= cut), log.filter(F.col("change_seq") % 3 == 0)):
+        part.coalesce(1).write.mode("append").parquet(str(table))
+        got = jobs.streaming_change_log_collapse(spark, str(tmp_path / "src"), out=out)
+    assert_same(got, rows(changes.collapse_change_runs(spark, sf)))
+
+
+def test_dimension_stream_stopped_inside_a_batch(spark, sf, tmp_path):
+    """The feed stops with half of its second batch delivered and goes on later."""
+    src, out = tmp_path / "src", str(tmp_path / "d")
+    customers.versions(spark, sf).write.parquet(str(src / "customer_versions.parquet"))
+    feed = customers.feed(spark, sf)
+    early = (F.col("batch_no") == 1) | ((F.col("batch_no") == 2) & (F.col("customer_id") % 2 == 0))
+    for part in (feed.filter(early), feed.filter(~early)):
+        part.coalesce(1).write.mode("append").parquet(str(src / "customer_feed.parquet"))
+        got = jobs.streaming_scd2_customers(spark, str(src), out=out)
+    keyless = lambda df: df.drop("surrogate_key")
+    assert_same(keyless(got), rows(keyless(customers.scd2_load_customers(spark, sf, out=str(tmp_path / "b")))))

@@ -140,3 +140,17 @@ def test_referral_components_match_union_find(spark, request, folder):
     for c in label.values():
         sizes[c] = sizes.get(c, 0) + 1
     assert_same(subs.referral_component_sizes(spark, base), [(order[c], c, n) for c, n in sizes.items()])
+
+
+def test_json_edges(spark):
+    """Made-up values: a lone surrogate, trailing text and a trailing newline."""
+    from sediment.functions.json_pairs import json_pairs
+    from sediment.functions.text import iso_timestamp
+
+    cases = {'{"a":"\\ud800"}': "ok", '{"a":1} x': "malformed", '{"a":1},{"b":2}': "malformed", '{"a":1': "malformed",
+             "[1]": "malformed", "null": "malformed", "": "malformed", "{}": "ok", "{'a':1}": "malformed", '{"a":1}]': "malformed"}
+    df = spark.createDataFrame([(c,) for c in cases], "j string")
+    got = {r.j: r.status for r in df.select("j", json_pairs(df.j).status.alias("status")).collect()}
+    assert got == cases
+    times = spark.createDataFrame([("2025-01-01T00:00:00\n",), ("2025-01-01T00:00:00",)], "t string")
+    assert [r[0] is None for r in times.select(iso_timestamp(times.t)).collect()] == [True, False]
