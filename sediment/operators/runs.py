@@ -27,6 +27,7 @@ def mark_runs(
     step_of: Column | None = None,
     bucket: Column | None = None,
     null_breaks: bool = True,
+    step: int = 1,
     run_col: str = "run_start",
 ) -> DataFrame:
     """Add ``run_col``: the order struct of the first row of each row's run.
@@ -34,7 +35,7 @@ def mark_runs(
     A row starts a new run when it is the first of its key, when any of
     ``values`` differs from the previous row's (NULL equal to NULL unless
     ``null_breaks``), or, with ``step_of`` (an integer position such as an
-    hour number), when it is not exactly one step after the previous row.
+    hour number), when it is not 1 to ``step`` after the previous row.
     With ``null_breaks`` a row whose values contain a NULL belongs to no run
     and gets a NULL ``run_col``.
     """
@@ -48,7 +49,8 @@ def mark_runs(
         else:
             starts = starts | ~F.col(v).eqNullSafe(F.col(f"__prev.{v}"))
     if step_of is not None:
-        starts = starts | (step_of != F.col("__prev.__step") + 1)
+        before = F.col("__prev.__step")
+        starts = starts | (step_of <= before) | (step_of > before + step)
     member = F.lit(True)
     if null_breaks:
         for v in values:
@@ -140,8 +142,8 @@ def find_runs(
     value, ``first`` and ``last`` order value and length ``n``, filtered to
     ``min_length <= n <= max_length``.  With ``step`` a gap in ``order``
     larger than ``step`` also breaks a run (consecutive ids or days)."""
-    step_of = (F.col(order) / F.lit(step)).cast("long") if step else None
-    marked = mark_runs(df, keys, [order], [value], step_of=step_of, bucket=bucket)
+    step_of = F.col(order).cast("long") if step else None
+    marked = mark_runs(df, keys, [order], [value], step_of=step_of, bucket=bucket, step=step or 1)
     runs = summarize_runs(marked, keys, order, [value])
     keep = F.col("n") >= min_length
     if max_length is not None:

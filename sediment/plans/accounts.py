@@ -95,44 +95,65 @@ def hashed_feed(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _classified(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    checkpoint_root(spark)
-    rows = hashed_feed(spark, base)
+def _classified(rows: DataFrame, dimension: DataFrame) -> tuple[DataFrame, DataFrame]:
+    checkpoint_root(rows.sparkSession)
     per_bk = rows.groupBy("bk").agg(F.count(F.lit(1)).alias("n"))
     clean = rows.join(per_bk.filter("n = 1").select("bk"), "bk", "left_semi")
     rejected = rows.join(per_bk.filter("n > 1").select("bk"), "bk", "left_semi")
     compare = F.col("checksum").eqNullSafe(F.col("__cur.checksum"))
-    dim = versions(spark, base).filter(_open())
-    return classify(clean, dim, SPEC, compare=compare).checkpoint(), rejected
+    return classify(clean, dimension.filter(_open()), SPEC, compare=compare).checkpoint(), rejected
 
 
 def scd2_change_set_accounts(spark: SparkSession, base: str) -> DataFrame:
     """Every distinct feed key as new, changed, unchanged or rejected."""
-    classified, rejected = _classified(spark, base)
+    classified, rejected = _classified(hashed_feed(spark, base), versions(spark, base))
     return classified.select("bk", "hk", "change").unionByName(
         rejected.select("bk", "hk").distinct().withColumn("change", F.lit(REJECTED))
     )
 
 
-def scd2_load_accounts_hashed(
-    spark: SparkSession, base: str, as_of: str = LOAD_DATE, out: str | None = None
-) -> DataFrame:
-    """The account dimension after merging the feed as of ``as_of``.
+def merge_feed(rows: DataFrame, dimension: DataFrame, as_of: str, out: str) -> tuple[DataFrame, bool]:
+    """``dimension`` with the hashed feed ``rows`` merged as of ``as_of``,
+    written under ``out``, and whether that changed any version.
 
-    Replaying is a no-op: against the written result every key is either
-    unchanged or rejected again.  Feed keys sent with differing rows are
-    written to the quarantine beside the new snapshot.
+    Feed keys sent with differing rows are written to the quarantine beside
+    the new snapshot.
     """
-    classified, rejected = _classified(spark, base)
+    classified, rejected = _classified(rows, dimension)
     day = F.lit(as_of).cast("date")
     added = classified.filter(F.col("change").isin(NEW, CHANGED)).select(
         "hk", "val", "num", day.alias("start_date"), F.lit(OPEN_END).cast("date").alias("end_date"), "checksum"
     )
     closing = classified.filter("__close").select("hk", F.col("__cur.end_date").alias("end_date"))
-    closed = close_versions(versions(spark, base), closing, ["hk", "end_date"], SPEC, day)
-    out = out or work_dir(spark, "scd2_load_accounts_hashed")
+    closed = close_versions(dimension, closing, ["hk", "end_date"], SPEC, day)
     write_snapshot(rejected.withColumn("reason", F.lit("conflicting feed rows")), f"{out}/quarantine")
-    return write_snapshot(closed.select(*COLUMNS).unionByName(added), f"{out}/dimension")
+    changed = not classified.filter(F.col("change").isin(NEW, CHANGED) | F.col("__close")).isEmpty()
+    return write_snapshot(closed.select(*COLUMNS).unionByName(added), f"{out}/dimension"), changed
+
+
+def scd2_load_accounts_hashed(
+    spark: SparkSession, base: str, as_of: str = LOAD_DATE, out: str | None = None
+) -> DataFrame:
+    """The account dimension after merging the feed as of ``as_of``."""
+    out = out or work_dir(spark, "scd2_load_accounts_hashed")
+    return merge_feed(hashed_feed(spark, base), versions(spark, base), as_of, out)[0]
+
+
+def account_dimension_replay(
+    spark: SparkSession, base: str, as_of: str = LOAD_DATE, out: str | None = None
+) -> DataFrame:
+    """The account dimension after merging the same feed twice.
+
+    The second load runs on the dimension that the first has written; it fails
+    if it closes, adds or alters a version.
+    """
+    out = out or work_dir(spark, "account_dimension_replay")
+    rows = hashed_feed(spark, base)
+    first, _ = merge_feed(rows, versions(spark, base), as_of, f"{out}/first")
+    second, changed = merge_feed(rows, first, as_of, f"{out}/second")
+    if changed:
+        raise RuntimeError("loading the same account feed again changed the dimension")
+    return second
 
 
 # DuckDB statements stating the same results, used as independent checks.

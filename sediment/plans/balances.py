@@ -145,6 +145,38 @@ def daily_balances_ingest(spark: SparkSession, base: str, out: str | None = None
     return write_snapshot(clean, f"{out}/clean")
 
 
+def average_daily_balance(spark: SparkSession, base: str, days: int = DAY_BUCKET) -> DataFrame:
+    """Each account's mean balance per calendar month, every day weighing the
+    same: a day without a known balance has that of the last day with one.
+
+    A known balance holds until the next, or to the account's last recorded
+    day.  Such a stretch is cut at month ends only, so its days are counted
+    and never become rows.
+    """
+    rows = balances(spark, base)
+    known = rows.filter(F.col("b").isNotNull()).groupBy("acct_id", "d").agg(F.max("b").alias("b"))
+    # The day after the last recorded one closes an account's last stretch.
+    closing = rows.groupBy("acct_id").agg(F.date_add(F.max("d"), 1).alias("d")).withColumn("b", F.lit(None).cast("bigint"))
+    held = ordered_scan(
+        known.unionByName(closing).withColumn("pos", day_number("d")),
+        ["acct_id"],
+        ["pos"],
+        [Scan("next", F.col("pos"), "until")],
+        bucket=F.floor(F.col("pos") / days),
+    ).filter(F.col("b").isNotNull())
+    last = _day("until") - F.expr("INTERVAL 1 DAY")
+    months = F.sequence(F.trunc("d", "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH"))
+    n = F.datediff(F.least(last, F.last_day("month")), F.greatest("d", "month")) + 1
+    total = F.sum(F.col("b").cast("decimal(20,0)") * F.col("n").cast("decimal(10,0)"))
+    return (
+        held.withColumn("month", F.explode(months))
+        .withColumn("n", n)
+        .groupBy("acct_id", "month")
+        .agg(F.sum("n").cast("int").alias("n_days"), total.cast("double").alias("total"))
+        .select("acct_id", "month", "n_days", (F.col("total") / F.col("n_days")).alias("avg_balance"))
+    )
+
+
 # DuckDB statements stating the same results, used as independent checks.
 BALANCE_FORWARD_FILL_SQL = """
 WITH r AS (SELECT DISTINCT * FROM daily_balances),
@@ -195,3 +227,13 @@ DAILY_BALANCES_INGEST_SQL = """
 WITH r AS (SELECT DISTINCT * FROM daily_balances)
 SELECT acct_id, d, any_value(b) AS b FROM r GROUP BY 1, 2 HAVING count(*) = 1
 """
+
+AVERAGE_DAILY_BALANCE_SQL = """
+WITH k AS (SELECT acct_id, d, max(b) AS b FROM daily_balances GROUP BY 1, 2),
+s AS (SELECT acct_id, min(d) FILTER (WHERE b IS NOT NULL) AS lo, max(d) AS hi FROM k GROUP BY 1),
+days AS (SELECT acct_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM s WHERE lo IS NOT NULL),
+f AS (SELECT acct_id, d, last_value(k.b IGNORE NULLS) OVER (PARTITION BY acct_id ORDER BY d) AS b
+      FROM days LEFT JOIN k USING (acct_id, d))
+SELECT acct_id, CAST(date_trunc('month', d) AS DATE) AS month, CAST(count(*) AS INTEGER) AS n_days, avg(b) AS avg_balance
+FROM f GROUP BY 1, 2
+"""

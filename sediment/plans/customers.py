@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sediment.operators.history import overlap_problems
+from sediment.operators.history import lookup_at_cuts, overlap_problems
 from sediment.operators.graph import dense_numbers
 from sediment.operators.latest import latest_per_key, latest_with_ties
 from sediment.operators.runs import mark_runs
@@ -196,6 +196,26 @@ def scd2_change_set_customers(spark: SparkSession, base: str, out: str | None =
     return changes.select("batch_no", "customer_id", "name", "phone_number", "change")
 
 
+def customer_history_join_feed(spark: SparkSession, base: str, days: int = DAY_BUCKET) -> DataFrame:
+    """Every store visit with the version of its customer that was valid at
+    that moment; of several the latest, and none for an unknown customer.
+
+    Versions and visited moments are swept together in time order, so a
+    customer with many visits and versions is never paired with itself.
+    """
+    visits = read_table(spark, base, "customer_visits").dropDuplicates()
+    version = F.struct("surrogate_key", "name", "phone_number").alias("version")
+    known = versions(spark, base).filter(F.col("valid_to").isNotNull()).select(
+        "customer_id", F.lit("").alias("side"), "valid_from", "valid_to", version
+    )
+    moments = visits.filter(F.col("customer_id").isNotNull()).select(
+        "customer_id", F.lit("").alias("side"), F.col("visited_at").alias("cut")
+    ).distinct()
+    found = lookup_at_cuts(known, moments, "customer_id", "side", "valid_from", "valid_to", "version", days=days)
+    found = found.filter("covered").select("customer_id", F.col("cut").alias("visited_at"), "val")
+    return visits.join(found, ["customer_id", "visited_at"], "left").select(*visits.columns, "val.*")
+
+
 # DuckDB statements stating the same results, used as independent checks.
 CUSTOMER_CURRENT_SNAPSHOT_SQL = """
 SELECT customer_id, name, phone_number, valid_from, surrogate_key FROM (
@@ -245,3 +265,10 @@ CUSTOMER_FEED_LATEST_SQL = """
 WITH r AS (SELECT DISTINCT customer_id, name, phone_number, batch_no FROM customer_feed)
 SELECT * FROM r WHERE batch_no = (SELECT max(batch_no) FROM r q WHERE q.customer_id = r.customer_id)
 """
+
+CUSTOMER_HISTORY_JOIN_FEED_SQL = """
+SELECT v.*, c.surrogate_key, c.name, c.phone_number
+FROM (SELECT DISTINCT visit_id, customer_id, visited_at, store, tier, amount FROM customer_visits) v
+LEFT JOIN customer_versions c ON c.customer_id = v.customer_id AND v.visited_at BETWEEN c.valid_from AND c.valid_to
+QUALIFY row_number() OVER (PARTITION BY v.visit_id ORDER BY c.valid_from DESC NULLS LAST, c.surrogate_key DESC NULLS LAST) = 1
+"""

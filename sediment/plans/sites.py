@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from sediment.functions.text import hour_start
 from sediment.operators.joins import join_small
+from sediment.operators.latest import latest_per_key
 from sediment.operators.periods import active_periods
 from sediment.operators.scan import hour_number
 from sediment.session import work_dir
@@ -214,6 +215,37 @@ def site_rules_check(spark: SparkSession, base: str) -> DataFrame:
     return unknown.unionByName(label).unionByName(threshold).unionByName(dup)
 
 
+def site_last_day_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Users, hourly rows and events of each site on its most recent day."""
+    per_user = hourly(site_hours(spark, base)).groupBy("site", F.to_date("ts_hour").alias("day"), "user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("num_of_events").alias("total"),
+        F.min("num_of_events").alias("least"), F.max("num_of_events").alias("most"),
+    )
+    per_day = per_user.groupBy("site", "day").agg(
+        F.count(F.lit(1)).alias("n_users"), F.sum("n").alias("n_rows"), F.sum("total").alias("total_events"),
+        F.min("least").alias("min_events"), F.max("most").alias("max_events"),
+    )
+    return latest_per_key(per_day, ["site"], ["day"]).withColumn("avg_events", F.col("total_events") / F.col("n_rows"))
+
+
+def invalid_traffic_by_site(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Each site's daily events and the share from users flagged for fraud
+    there.  The hourly rows are written with their mark (``flagged``)."""
+    flags = fraud_flags(spark, base).select("user_id", "site", F.lit(True).alias("flagged"))
+    hours = hourly(site_hours(spark, base)).join(flags, ["user_id", "site"], "left")
+    out = out or work_dir(spark, "invalid_traffic_by_site")
+    marked = write_snapshot(hours.withColumn("flagged", F.coalesce("flagged", F.lit(False))), out)
+    per_user = marked.groupBy("site", F.to_date("ts_hour").alias("day"), "user_id", "flagged").agg(
+        F.sum("num_of_events").alias("total")
+    )
+    share = F.when(F.col("total_events") != 0, F.col("flagged_events") / F.col("total_events"))
+    return per_user.groupBy("site", "day").agg(
+        F.sum("total").alias("total_events"),
+        F.sum(F.when(F.col("flagged"), F.col("total")).otherwise(0)).alias("flagged_events"),
+        F.count_if("flagged").alias("flagged_users"),
+    ).withColumn("flagged_share", share)
+
+
 # DuckDB statements stating the same results, used as independent checks.
 _HOURLY_SQL = """
 WITH h AS (SELECT user_id, site, date_trunc('hour', ts_hour) AS ts_hour, CAST(sum(num_of_events) AS BIGINT) AS e
@@ -268,3 +300,19 @@ SELECT site, CAST(ts_hour AS DATE) AS day, count(DISTINCT user_id) AS n FROM sit
 """
 
 HOURLY_TOTALS_SQL = _HOURLY_SQL + "SELECT site, e FROM h"
+
+SITE_LAST_DAY_SUMMARY_SQL = _HOURLY_SQL + """, d AS (SELECT *, CAST(ts_hour AS DATE) AS day FROM h)
+SELECT site, day, count(DISTINCT user_id) AS n_users, count(*) AS n_rows, CAST(sum(e) AS BIGINT) AS total_events,
+  min(e) AS min_events, max(e) AS max_events, avg(e) AS avg_events
+FROM d JOIN (SELECT site, max(day) AS day FROM d GROUP BY 1) USING (site, day) GROUP BY 1, 2
+"""
+
+INVALID_TRAFFIC_BY_SITE_SQL = "WITH f AS (" + FRAUD_STREAK_FLAGS_SQL + """),
+h AS (SELECT user_id, site, CAST(ts_hour AS DATE) AS day, sum(num_of_events) AS e
+      FROM (SELECT DISTINCT * FROM site_hours) WHERE num_of_events IS NOT NULL GROUP BY 1, 2, 3)
+SELECT site, day, CAST(sum(e) AS BIGINT) AS total_events,
+  CAST(coalesce(sum(e) FILTER (WHERE f.user_id IS NOT NULL), 0) AS BIGINT) AS flagged_events,
+  count(DISTINCT f.user_id) AS flagged_users,
+  coalesce(sum(e) FILTER (WHERE f.user_id IS NOT NULL), 0) / nullif(CAST(sum(e) AS DOUBLE), 0) AS flagged_share
+FROM h LEFT JOIN f USING (user_id, site) GROUP BY 1, 2
+"""

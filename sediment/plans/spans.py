@@ -1,8 +1,9 @@
-"""Jobs over ``spans``: two validity histories per id, joined, checked, gap-listed.
+"""Jobs over ``spans``: validity histories of one id, joined, checked, gap-listed.
 
 ``spans(id, side, sd, ed, val)``: versions of the ``left`` and ``right``
 histories of an id with inclusive bounds; ``5999-12-31 00:00:00`` is the open
-end.  The join and check operators are in :mod:`sediment.operators.history`.
+end.  ``third_spans(id, sd, ed, val)`` holds a third history of the same ids.
+The join and check operators are in :mod:`sediment.operators.history`.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ OPEN_END = "5999-12-31 00:00:00"
 # second before the open end, as its cuts do for every other version.
 STARTS_LAST_END = "5999-12-30 23:59:59"
 SIDES = ("left", "right")
+THIRD = "third"
 
 
 def spans(spark: SparkSession, base: str) -> DataFrame:
@@ -68,6 +70,17 @@ def history_gap_report(spark: SparkSession, base: str) -> DataFrame:
     return coverage_gaps(spans(spark, base), ["id", "side"], "sd", "ed")
 
 
+def history_join_three_sides(spark: SparkSession, base: str, days: int = 30) -> DataFrame:
+    """One timeline per id from the histories of both sides and the third
+    table, cut wherever a version of any of them starts."""
+    third = read_table(spark, base, "third_spans").withColumn("side", F.lit(THIRD))
+    rows = spans(spark, base).filter(F.col("side").isin(*SIDES)).unionByName(third)
+    return join_histories(
+        rows, "id", "side", "sd", "ed", "val", (*SIDES, THIRD),
+        open_end=OPEN_END, cut_after_ends=False, last_end=STARTS_LAST_END, names=("x", "y", "z"), days=days,
+    )
+
+
 # DuckDB statements stating the same results, used as independent checks.
 _JOIN_SQL = """
 WITH r AS (SELECT DISTINCT * FROM spans WHERE side IN ('left', 'right')),
@@ -84,6 +97,19 @@ FROM e
 
 HISTORY_JOIN_ON_STARTS_SQL = _JOIN_SQL.format(cuts="SELECT id, sd AS cut FROM r", last=STARTS_LAST_END)
 
+HISTORY_JOIN_THREE_SIDES_SQL = f"""
+WITH r AS (SELECT id, side, sd, ed, val FROM spans WHERE side IN ('left', 'right')
+           UNION SELECT id, 'third', sd, ed, val FROM third_spans),
+c AS (SELECT DISTINCT id, sd FROM r),
+best AS (SELECT c.id, c.sd, r.side, arg_max([r.val], (r.sd, r.val IS NOT NULL, r.val))[1] AS val
+         FROM c JOIN r ON r.id = c.id AND c.sd BETWEEN r.sd AND r.ed GROUP BY ALL)
+SELECT id, c.sd, coalesce(lead(c.sd) OVER (PARTITION BY id ORDER BY c.sd) - INTERVAL 1 SECOND,
+                          TIMESTAMP '{STARTS_LAST_END}') AS ed, x.val AS x, y.val AS y, z.val AS z
+FROM c LEFT JOIN (FROM best WHERE side = 'left') x USING (id, sd)
+  LEFT JOIN (FROM best WHERE side = 'right') y USING (id, sd)
+  LEFT JOIN (FROM best WHERE side = 'third') z USING (id, sd)
+"""
+
 HISTORY_JOIN_WITH_GAPS_SQL = _JOIN_SQL.format(
     cuts="SELECT id, sd AS cut FROM r UNION ALL SELECT id, ed + INTERVAL 1 SECOND FROM r "
     f"WHERE ed <> TIMESTAMP '{OPEN_END}'",

@@ -18,6 +18,9 @@ SCHEMAS: dict[str, str] = {
         "valid_to TIMESTAMP_NTZ, surrogate_key BIGINT"
     ),
     "customer_feed": "customer_id BIGINT, name STRING, phone_number STRING, batch_no INT, batch_ts TIMESTAMP_NTZ",
+    "customer_visits": (
+        "visit_id BIGINT, customer_id BIGINT, visited_at TIMESTAMP_NTZ, store STRING, tier STRING, amount BIGINT"
+    ),
     "account_versions": "hk BINARY, val STRING, num BIGINT, start_date DATE, end_date DATE, checksum STRING",
     "account_feed": "bk STRING, val STRING, num BIGINT, start_date DATE",
     "row_changes": (
@@ -25,6 +28,7 @@ SCHEMAS: dict[str, str] = {
     ),
     "attribute_log": "id BIGINT, load_dt DATE, attr STRING, value BIGINT",
     "spans": "id BIGINT, side STRING, sd TIMESTAMP_NTZ, ed TIMESTAMP_NTZ, val BIGINT",
+    "third_spans": "id BIGINT, sd TIMESTAMP_NTZ, ed TIMESTAMP_NTZ, val BIGINT",
     "daily_balances": "acct_id BIGINT, d DATE, b BIGINT",
     "goods_sales": "sale_id BIGINT, item_id BIGINT, price BIGINT, dt DATE",
     "subscriptions": (
