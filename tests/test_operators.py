@@ -10,6 +10,7 @@ from sediment.operators.runs import collapse_runs, find_runs, forward_fill, repe
 from sediment.operators.scan import number_bucket
 from sediment.plans import goods
 from tests.oracle import assert_same, duck_rows
+from tests.test_goods import repeated_prices
 
 
 def test_find_runs_matches_exact_three(spark, sf):
@@ -21,7 +22,7 @@ def test_find_runs_matches_exact_three(spark, sf):
 def test_repeated_values_by_consecutive_ids(spark, sf):
     sales = goods.sales(spark, sf)
     got = repeated_values(sales, "price", "sale_id", 3, step=1, bucket=number_bucket("sale_id", 500))
-    assert_same(got, duck_rows(goods.REPEATED_PRICES_BY_SALE_ID_SQL, sf))
+    assert_same(got, repeated_prices(sf, consecutive_ids=True))
 
 
 def test_collapse_and_fill_on_small_rows(spark):
