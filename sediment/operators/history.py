@@ -11,8 +11,8 @@ latest version started before it (a bucketed ``carry`` scan, so a hot key is
 spread over many tasks).  When versions never overlap, that version is the
 answer if it still covers the cut and otherwise nothing does.  Overlapping
 versions are rare; a cut whose latest version has ended while an earlier one
-still runs is resolved exactly by an equi-join against just the overlapping
-versions of its key, which keeps the pairing small even for a hot key.
+still runs is resolved exactly by an equi-join on aligned blocks of time
+(``latest_covering``), whose cost does not grow with the number of overlaps.
 """
 
 from __future__ import annotations
@@ -22,14 +22,61 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sediment.operators.scan import Scan, ordered_scan, span_bucket
+from sediment.operators.scan import Scan, ordered_scan, span_bucket, split_crowded
 
 ONE_SECOND = "INTERVAL 1 SECOND"
 
 
-def _ts_bucket(c: str, days: int) -> Column:
+def _ts_bucket(c: str, days: int | None) -> Column | None:
     # Whole days of the zone-less value: never passes through a time zone.
-    return span_bucket(c, days)
+    return None if days is None else span_bucket(c, days)
+
+
+def _micros(c: str) -> str:
+    """SQL for the microseconds from the start of year 1 to a zone-less timestamp."""
+    day = f"datediff(CAST({c} AS DATE), DATE'0001-01-01') * 86400L"
+    return f"(({day} + hour({c}) * 3600 + minute({c}) * 60) * 1000000L + CAST(extract(SECOND FROM {c}) * 1000000 AS BIGINT))"
+
+
+# Blocks of 2^level microseconds, each level starting at a multiple of its
+# length; the last level's single block holds all years up to 9999.
+LEVELS = 60
+
+
+def _blocks_of_versions(versions: DataFrame) -> DataFrame:
+    """Each version ``(vs, ve)`` cut into the fewest aligned blocks that fill
+    it exactly, two a level at most: rows with ``level`` and ``block``."""
+    # At each level, lo is the first whole block not before the start and hi
+    # the block after the last whole one.  An odd lo, or an odd hi, has a block
+    # at its edge that no block of the next level can take in.
+    edges = F.expr(f"""flatten(transform(sequence(0, {LEVELS - 1}), level -> array(
+        named_struct('level', level, 'lo', shiftright(__from + shiftleft(1L, level) - 1, level),
+                     'hi', shiftright(__until, level), 'left', true),
+        named_struct('level', level, 'lo', shiftright(__from + shiftleft(1L, level) - 1, level),
+                     'hi', shiftright(__until, level), 'left', false))))""")
+    odd = F.expr("filter(__edges, e -> e.lo < e.hi AND (if(e.left, e.lo, e.hi) & 1) = 1)")
+    return (
+        versions.withColumn("__from", F.expr(_micros("vs"))).withColumn("__until", F.expr(_micros("ve") + " + 1"))
+        .withColumn("__edges", edges).withColumn("__edge", F.explode(odd))
+        .select("k", "s", "vs", "val", "ve", F.col("__edge.level").alias("level"),
+                F.expr("if(__edge.left, __edge.lo, __edge.hi - 1)").alias("block"))
+    )
+
+
+def latest_covering(cuts: DataFrame, versions: DataFrame) -> DataFrame:
+    """For every ``(k, s, cut)`` the covering version with the latest start,
+    then the greatest value, as ``b``; cuts that none covers are left out.
+
+    A version fills a few aligned blocks of time, and a cut lies in one block
+    of every level.  Only the best version of a block is kept, so each cut
+    meets at most one version a level however many overlap.
+    """
+    rank = F.struct("vs", F.col("val").isNotNull().alias("nn"), "val", "ve")
+    best = _blocks_of_versions(versions).groupBy("k", "s", "level", "block").agg(F.max(rank).alias("b"))
+    levels = F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("level")
+    probes = cuts.select("k", "s", "cut", F.expr(_micros("cut")).alias("__at"), levels)
+    probes = probes.withColumn("block", F.expr("shiftright(__at, level)"))
+    return probes.join(best, ["k", "s", "level", "block"]).groupBy("k", "s", "cut").agg(F.max("b").alias("b"))
 
 
 def _version_order() -> list[Column]:
@@ -46,7 +93,7 @@ def lookup_at_cuts(
     start: str,
     end: str,
     value: str,
-    days: int = 30,
+    days: int | None = 30,
 ) -> DataFrame:
     """For every cut ``(key, side, cut)`` the ``value`` of the version of that
     key and side with ``start <= cut <= end``; of several, the latest start,
@@ -84,9 +131,7 @@ def lookup_at_cuts(
         "k", "s", F.col("t").alias("vs"), "val", "ve"
     )
     amb = scanned.filter(ambiguous).select("k", "s", F.col("t").alias("cut"))
-    hit = amb.join(spill, ["k", "s"]).filter((F.col("vs") <= F.col("cut")) & (F.col("ve") >= F.col("cut")))
-    best = F.max(F.struct("vs", F.col("val").isNotNull().alias("nn"), "val", "ve")).alias("b")
-    resolved = hit.groupBy("k", "s", "cut").agg(best).select(
+    resolved = latest_covering(amb, spill).select(
         "k", "s", "cut", F.col("b.val").alias("val"), F.lit(True).alias("covered")
     )
     out = direct.unionByName(resolved)
@@ -105,7 +150,7 @@ def join_histories(
     cut_after_ends: bool,
     last_end: str,
     names: Sequence[str],
-    days: int = 30,
+    days: int | None = 30,
 ) -> DataFrame:
     """One timeline per key from the histories of ``sides``.
 
@@ -114,8 +159,30 @@ def join_histories(
     Each cut becomes a row ``(key, start, end, *names)``: ``end`` is the next
     cut minus one second, or ``last_end`` for the last cut, and each name
     holds the value of its side's version containing the cut, or NULL.
+    ``days`` is the length of the ranges that a crowded key is cut into; None
+    says that no key is crowded.
     """
-    sides = list(sides)
+    def timeline(rows: DataFrame, cut: Column | None) -> DataFrame:
+        return _timeline(rows, key, side, start, end, value, list(sides), open_end, cut_after_ends, last_end, names,
+                         None if cut is None else days)
+
+    return split_crowded(spans, [key], _ts_bucket(start, days), timeline)
+
+
+def _timeline(
+    spans: DataFrame,
+    key: str,
+    side: str,
+    start: str,
+    end: str,
+    value: str,
+    sides: list[str],
+    open_end: str,
+    cut_after_ends: bool,
+    last_end: str,
+    names: Sequence[str],
+    days: int | None,
+) -> DataFrame:
     rows = spans.filter(F.col(side).isin(sides)).dropDuplicates()
     cuts = rows.select(key, F.col(start).alias("cut"))
     if cut_after_ends:

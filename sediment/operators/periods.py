@@ -3,8 +3,9 @@
 A *period* is a maximal run of active positions of one key with no step
 missing between them.  Positions are integers (day or hour numbers), so "no
 step missing" is "exactly one more than the previous active position".  The
-runs are found with the bucketed scans of :mod:`sediment.operators.scan`, so a
-key holding a third of the rows is still spread over many tasks.
+runs are found with the scans of :mod:`sediment.operators.scan`.  Positions are
+unique per key, so the calendar bounds a key's rows; pass a bucket only where it
+does not.
 """
 
 from __future__ import annotations

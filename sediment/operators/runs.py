@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sediment.operators.scan import Scan, drop_buckets, ordered_scan
+from sediment.operators.scan import Scan, bucketed_scan, drop_buckets, ordered_scan, split_crowded
 
 
 def mark_runs(
@@ -40,8 +40,25 @@ def mark_runs(
     and gets a NULL ``run_col``.
     """
     keys, order, values = list(keys), list(order), list(values)
+    return split_crowded(
+        df, keys, bucket,
+        lambda rows, cut: _mark_runs(rows, keys, order, values, step_of, cut, null_breaks, step, run_col),
+    )
+
+
+def _mark_runs(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    values: list[str],
+    step_of: Column | None,
+    bucket: Column | None,
+    null_breaks: bool,
+    step: int,
+    run_col: str,
+) -> DataFrame:
     cur = F.struct(*[F.col(v) for v in values], *([step_of.alias("__step")] if step_of is not None else []))
-    scanned = ordered_scan(df, keys, order, [Scan("prev", cur, "__prev")], bucket=bucket, keep_buckets=True)
+    scanned = bucketed_scan(df, keys, order, [Scan("prev", cur, "__prev")], bucket=bucket, keep_buckets=True)
     starts = F.col("__prev").isNull()
     for v in values:
         if null_breaks:
@@ -56,7 +73,7 @@ def mark_runs(
         for v in values:
             member = member & F.col(v).isNotNull()
     opener = F.when(member & starts, F.struct(*[F.col(o) for o in order]))
-    marked = ordered_scan(
+    marked = bucketed_scan(
         scanned.withColumn("__open", opener), keys, order, [Scan("carry", F.col("__open"), "__carried")], bucket=bucket
     )
     if bucket is not None:
@@ -113,7 +130,9 @@ def collapse_runs(
     repeated rows count once; kept rows keep all their columns as stored."""
     parts = [F.nullif(F.col(c), F.lit("")) if blank_as_null else F.col(c) for c in tracked]
     compare = F.struct(*[p.alias(c) for p, c in zip(parts, tracked)])
-    return first_of_runs(df.dropDuplicates(), keys, order, compare, bucket=bucket)
+    return split_crowded(
+        df, keys, bucket, lambda rows, cut: first_of_runs(rows.dropDuplicates(), keys, order, compare, bucket=cut)
+    )
 
 
 def forward_fill(

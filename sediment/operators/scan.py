@@ -3,28 +3,38 @@
 Most operators in this package need, for each row, something about the rows
 before or after it within a key: the previous row's values (``lag``), the
 next row's (``lead``), the last non-NULL value so far, or a running total.
-A plain ``Window.partitionBy(keys)`` computes these in one task per key, so a
-key holding a third of the data pins a third of the work on one core, and an
-empty ``keys`` moves the whole table into a single task.
-
-``ordered_scan`` splits every key into *buckets* -- contiguous ranges of the
-order, given by a caller's expression that never decreases along the order
-(for example a week number of a date, or ``sale_id`` divided by a width).
-Each bucket is scanned on its own; a one-row-per-bucket summary (the bucket's
-last row, first row, last non-NULL value, total or maximum) is then scanned
-per key, and the carried values are joined back to the bucket rows.  The rows
-are shuffled once, on ``(key, bucket)``; only the small summaries move again.
-The result equals the single-window answer exactly.
+A plain ``Window.partitionBy(keys)`` computes these with one shuffle, in one
+task per key.  That is right for ordinary keys, but a key holding a third of
+the data would pin a third of the work on one core.
+
+``split_crowded`` therefore counts the rows of each key (an aggregate over the
+key columns alone).  Keys up to ``spark.sediment.rowsPerKey`` rows get the
+plain window.  Only the keys beyond it are cut into *buckets*: contiguous
+ranges of the order, given by a caller's expression that never decreases along
+the order (for example the day of a date).  Each bucket is scanned on its own;
+a one-row-per-bucket summary (the bucket's last row, first row, last non-NULL
+value, total or maximum) is scanned per key, and the carried values are joined
+back to the bucket rows.  Both ways give the single-window answer exactly.
+
+Where rows are unique per key and day or hour, the calendar bounds the rows of
+a key, and callers leave the bucket out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sediment.session import work_dir
+from sediment.sources.sinks import write_snapshot
+
+# Most rows of one key that a single task scans; the session setting overrides it.
+ROWS_PER_KEY_CONF = "spark.sediment.rowsPerKey"
+ROWS_PER_KEY = 5_000_000
+
 U = Window.unboundedPreceding
 
 # Scan kinds and what they compute for each row, in key order:
@@ -34,9 +44,7 @@ U = Window.unboundedPreceding
 #   carry_before  last non-NULL value strictly before this row
 #   cumsum        running sum up to and including this row
 #   cummax_before maximum over the rows strictly before this row
-#   next_known    first non-NULL value strictly after this row
-KINDS = ("prev", "next", "carry", "carry_before", "cumsum", "cummax_before", "next_known")
-F_ = Window.unboundedFollowing
+KINDS = ("prev", "next", "carry", "carry_before", "cumsum", "cummax_before")
 
 
 @dataclass(frozen=True)
@@ -65,25 +73,63 @@ def _local(kind: str, v: Column, w) -> Column:
         return F.last(v, True).over(w.rowsBetween(U, -1))
     if kind == "cumsum":
         return F.sum(v).over(w.rowsBetween(U, 0))
-    if kind == "next_known":
-        return F.first(v, True).over(w.rowsBetween(1, F_))
     return F.max(v).over(w.rowsBetween(U, -1))
 
 
+def split_crowded(
+    df: DataFrame, keys: Sequence[str], bucket: Column | None, scan: Callable[[DataFrame, Column | None], DataFrame]
+) -> DataFrame:
+    """``scan(rows, bucket)`` over ``df``, with a bucket only for crowded keys.
+
+    ``scan`` must treat every key on its own.  It gets all rows and no bucket
+    when no key is crowded, which is the usual case; otherwise it runs once on
+    the ordinary keys and once, bucketed, on the crowded ones.  Without a
+    bucket, or without keys, nothing is counted.
+    """
+    if bucket is None or not keys:
+        return scan(df, bucket)
+    spark = df.sparkSession
+    most = int(spark.conf.get(ROWS_PER_KEY_CONF, str(ROWS_PER_KEY)))
+    # Structs keep NULL keys together and join them null-safely.
+    key = F.struct(*keys).alias("__crowded_key")
+    crowded = df.groupBy(key).agg(F.count(F.lit(1)).alias("__rows")).filter(F.col("__rows") > most).select("__crowded_key")
+    if crowded.isEmpty():
+        return scan(df, None)
+    # Written, so that Spark knows the size of the list and picks the join by it.
+    crowded = write_snapshot(crowded, work_dir(spark, "crowded-keys"))
+    keyed = df.select("*", key)
+    ordinary = keyed.join(crowded, "__crowded_key", "left_anti").select(df.columns)
+    heavy = keyed.join(crowded, "__crowded_key", "left_semi").select(df.columns)
+    return scan(ordinary, None).unionByName(scan(heavy, bucket))
+
+
 def ordered_scan(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
     scans: Iterable[Scan],
     bucket: Column | None = None,
-    keep_buckets: bool = False,
 ) -> DataFrame:
     """Add one column per ``Scan`` to ``df``.
 
     ``order`` must be ascending and total within a key (ties make ``prev`` and
-    ``next`` arbitrary).  ``bucket`` must never decrease along ``order``.
-    Without a bucket the scan is a plain window per key, which is the right
-    plan when no key can be hot; with no keys a bucket is required.
+    ``next`` arbitrary).  ``bucket`` must never decrease along ``order``; it
+    cuts crowded keys only.  Leave it out when no key can be crowded; with no
+    keys it is required.
+    """
+    scans = list(scans)
+    return split_crowded(df, keys, bucket, lambda rows, cut: bucketed_scan(rows, keys, order, scans, cut))
+
+
+def bucketed_scan(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    scans: Iterable[Scan],
+    bucket: Column | None = None,
+    keep_buckets: bool = False,
+) -> DataFrame:
+    """``ordered_scan`` with every key cut by ``bucket``, or none without one.
 
     ``keep_buckets`` keeps the internal key and bucket columns, so that a
     following scan over the same keys and bucket reuses the partitioning
@@ -122,8 +168,6 @@ def ordered_scan(
             summary_aggs.append(F.max_by(s.value, F.when(s.value.isNotNull(), order_key)).alias(f"__scan_s{i}"))
         elif s.kind == "cumsum":
             summary_aggs.append(F.sum(s.value).alias(f"__scan_s{i}"))
-        elif s.kind == "next_known":
-            summary_aggs.append(F.min_by(s.value, F.when(s.value.isNotNull(), order_key)).alias(f"__scan_s{i}"))
         else:
             summary_aggs.append(F.max(s.value).alias(f"__scan_s{i}"))
     need_first = any(s.kind == "prev" for s in scans)
@@ -151,8 +195,6 @@ def ordered_scan(
             c = F.last(v, True).over(ws.rowsBetween(U, -1))
         elif s.kind == "cumsum":
             c = F.sum(v).over(ws.rowsBetween(U, -1))
-        elif s.kind == "next_known":
-            c = F.first(v, True).over(ws.rowsBetween(1, F_))
         else:
             c = F.max(v).over(ws.rowsBetween(U, -1))
         carried.append(c.alias(f"__scan_c{i}"))
@@ -166,7 +208,7 @@ def ordered_scan(
             v = F.when(F.col("__scan_first"), across).otherwise(local)
         elif s.kind == "next":
             v = F.when(F.col("__scan_last"), across).otherwise(local)
-        elif s.kind in ("carry", "carry_before", "next_known"):
+        elif s.kind in ("carry", "carry_before"):
             v = F.coalesce(local, across)
         elif s.kind == "cumsum":
             # A running sum over only NULLs is NULL, as in a plain window.

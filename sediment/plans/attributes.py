@@ -2,18 +2,19 @@
 
 ``attribute_log(id, load_dt, attr, value)`` stacks three change logs, told
 apart by ``attr``.  Merging them is a pivot to one row per id and date (an
-aggregate, combined map-side) followed by a bucketed forward fill of each
-attribute and a look-ahead for each row's end date.
+aggregate, combined map-side) followed by a forward fill of each attribute and
+a look-ahead for each row's end date.  An id has one row a date by then, so no
+id is too large for one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sediment.operators.dedup import distinct_rows
 from sediment.operators.runs import mark_runs
-from sediment.operators.scan import Scan, ordered_scan, span_bucket
+from sediment.operators.scan import Scan, ordered_scan
 from sediment.session import work_dir
 from sediment.sources.sinks import write_snapshot
 from sediment.sources.tables import read_table
@@ -21,8 +22,6 @@ from sediment.sources.tables import read_table
 ATTRS = ("attr1", "attr2", "attr3")
 OPEN_DATE = "9999-12-31"
 AS_OF_DAY = "2020-01-01"
-# Days of load_dt scanned together by one task within an id.
-DAY_BUCKET = 365
 
 
 def attribute_log(spark: SparkSession, base: str) -> DataFrame:
@@ -33,17 +32,13 @@ def _known(df: DataFrame) -> DataFrame:
     return df.filter(F.col("attr").isin(*ATTRS))
 
 
-def _bucket(c: str, days: int) -> Column:
-    return span_bucket(c, days)
-
-
-def merge_logs(log: DataFrame, days: int = DAY_BUCKET) -> DataFrame:
+def merge_logs(log: DataFrame) -> DataFrame:
     """One row per id and logged date with every attribute as it stood then."""
     per_date = _known(log).groupBy("id", "load_dt").agg(
         *[F.max(F.when(F.col("attr") == a, F.col("value"))).alias(f"__{a}") for a in ATTRS]
     )
     scans = [Scan("carry", F.col(f"__{a}"), a) for a in ATTRS] + [Scan("next", F.col("load_dt"), "__next")]
-    merged = ordered_scan(per_date, ["id"], ["load_dt"], scans, bucket=_bucket("load_dt", days))
+    merged = ordered_scan(per_date, ["id"], ["load_dt"], scans)
     return merged.select(
         "id",
         F.col("load_dt").alias("start_dt"),
@@ -52,15 +47,15 @@ def merge_logs(log: DataFrame, days: int = DAY_BUCKET) -> DataFrame:
     )
 
 
-def attribute_history_merge(spark: SparkSession, base: str, days: int = DAY_BUCKET) -> DataFrame:
+def attribute_history_merge(spark: SparkSession, base: str) -> DataFrame:
     """The attr1..attr3 logs merged into one interval history per id."""
-    return merge_logs(attribute_log(spark, base), days)
+    return merge_logs(attribute_log(spark, base))
 
 
-def attribute_history_compact(spark: SparkSession, base: str, days: int = DAY_BUCKET) -> DataFrame:
+def attribute_history_compact(spark: SparkSession, base: str) -> DataFrame:
     """The merged history with adjacent equal versions joined into one."""
-    merged = merge_logs(attribute_log(spark, base), days)
-    marked = mark_runs(merged, ["id"], ["start_dt"], list(ATTRS), bucket=_bucket("start_dt", days), null_breaks=False)
+    merged = merge_logs(attribute_log(spark, base))
+    marked = mark_runs(merged, ["id"], ["start_dt"], list(ATTRS), null_breaks=False)
     return marked.groupBy("id", "run_start").agg(
         F.min("start_dt").alias("start_dt"), F.max("end_dt").alias("end_dt"), *[F.first(a).alias(a) for a in ATTRS]
     ).drop("run_start")

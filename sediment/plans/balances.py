@@ -2,9 +2,8 @@
 
 ``daily_balances(acct_id, d, b)``: one balance per account and day, with
 missing days, NULL balances, re-delivered rows and conflicting re-deliveries.
-Per-account scans are bucketed by ranges of days, so an account with a very
-long history is spread over many tasks; facts are first reduced to one row
-per account and day, which Spark combines map-side.
+Facts are first reduced to one row per account and day, which Spark combines
+map-side; an account is then as long as its calendar and scanned by one task.
 """
 
 from __future__ import annotations
@@ -19,9 +18,6 @@ from sediment.session import work_dir
 from sediment.sources.sinks import write_snapshot
 from sediment.sources.tables import read_table
 
-# Days scanned together by one task within an account.
-DAY_BUCKET = 64
-
 
 def balances(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "daily_balances")
@@ -31,7 +27,7 @@ def _day(pos: str):
     return F.date_add(F.lit("1970-01-01").cast("date"), F.col(pos).cast("int"))
 
 
-def balance_forward_fill(spark: SparkSession, base: str, days: int = DAY_BUCKET) -> DataFrame:
+def balance_forward_fill(spark: SparkSession, base: str) -> DataFrame:
     """Each distinct row; a NULL balance takes the account's latest earlier
     day's largest known balance (NULL when there is none)."""
     rows = distinct_rows(balances(spark, base))
@@ -41,7 +37,6 @@ def balance_forward_fill(spark: SparkSession, base: str, days: int = DAY_BUCKET)
         ["acct_id"],
         ["pos"],
         [Scan("carry_before", F.col("day_b"), "fill")],
-        bucket=F.floor(F.col("pos") / days),
     ).select("acct_id", "d", "fill")
     nulls = rows.filter(F.col("b").isNull()).select("acct_id", "d")
     filled = nulls.join(carried, ["acct_id", "d"], "left").select("acct_id", "d", F.col("fill").alias("b"))
@@ -60,12 +55,12 @@ def latest_balance_per_account(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _periods(spark: SparkSession, base: str, days: int) -> DataFrame:
+def _periods(spark: SparkSession, base: str) -> DataFrame:
     rows = distinct_rows(balances(spark, base)).filter(F.col("b").isNotNull() & (F.col("b") != 0))
     per_day = rows.groupBy("acct_id", "d").agg(F.sum("b").alias("s"), F.count("b").alias("c"))
     per_day = per_day.withColumn("pos", day_number("d"))
     runs = active_periods(
-        per_day, ["acct_id"], "pos", bucket=F.floor(F.col("pos") / days),
+        per_day, ["acct_id"], "pos",
         aggs=[F.sum("s").alias("total"), F.sum("c").alias("cnt")],
     )
     return runs.select(
@@ -78,25 +73,25 @@ def _periods(spark: SparkSession, base: str, days: int) -> DataFrame:
     )
 
 
-def active_balance_periods(spark: SparkSession, base: str, days: int = DAY_BUCKET) -> DataFrame:
+def active_balance_periods(spark: SparkSession, base: str) -> DataFrame:
     """Unbroken periods of non-zero balance with their rounded mean balance."""
-    return _periods(spark, base, days).select(
+    return _periods(spark, base).select(
         "acct_id", "start_dt", "end_dt", round_half_away("total", "cnt").alias("avg_balance")
     )
 
 
-def longest_active_period(spark: SparkSession, base: str, days: int = DAY_BUCKET) -> DataFrame:
+def longest_active_period(spark: SparkSession, base: str) -> DataFrame:
     """Per account, its longest period; the earliest of equally long ones."""
-    p = _periods(spark, base, days)
+    p = _periods(spark, base)
     rank = F.struct(F.col("n_days"), F.negative(day_number("start_dt")))
     best = F.max_by(F.struct("start_dt", "end_dt", "n_days"), rank).alias("best")
     return p.groupBy("acct_id").agg(best).select("acct_id", "best.start_dt", "best.end_dt", "best.n_days")
 
 
-def missing_balance_days(spark: SparkSession, base: str, days: int = DAY_BUCKET) -> DataFrame:
+def missing_balance_days(spark: SparkSession, base: str) -> DataFrame:
     """Stretches of days with no row at all inside each account's span."""
     present = balances(spark, base).select("acct_id", day_number("d").alias("pos")).distinct()
-    gaps = missing_stretches(present, ["acct_id"], "pos", bucket=F.floor(F.col("pos") / days))
+    gaps = missing_stretches(present, ["acct_id"], "pos")
     return gaps.select(
         "acct_id",
         _day("gap_first").alias("gap_start"),
@@ -105,14 +100,14 @@ def missing_balance_days(spark: SparkSession, base: str, days: int = DAY_BUCKET)
     )
 
 
-def balance_month_end(spark: SparkSession, base: str, days: int = DAY_BUCKET) -> DataFrame:
+def balance_month_end(spark: SparkSession, base: str) -> DataFrame:
     """Each account's balance at every month end from the month of its first
     row to the month of its last: the largest known balance of the latest
     day on or before the month end (NULL before the first known balance).
 
     The month ends are probe rows merged into the account's day stream, and
     each probe carries the latest known day balance -- an as-of lookup by a
-    bucketed scan instead of a range join.
+    scan instead of a range join.
     """
     rows = balances(spark, base)
     per_day = rows.groupBy("acct_id", "d").agg(F.max("b").alias("day_b"))
@@ -125,7 +120,7 @@ def balance_month_end(spark: SparkSession, base: str, days: int = DAY_BUCKET) ->
         months.select("acct_id", "d", F.lit(None).cast("bigint").alias("day_b"), F.lit(1).alias("kind"))
     ).withColumn("pos", day_number("d"))
     carried = ordered_scan(
-        stream, ["acct_id"], ["pos", "kind"], [Scan("carry", F.col("day_b"), "b")], bucket=F.floor(F.col("pos") / days)
+        stream, ["acct_id"], ["pos", "kind"], [Scan("carry", F.col("day_b"), "b")]
     )
     return carried.filter(F.col("kind") == 1).select("acct_id", F.col("d").alias("month_end"), "b")
 
@@ -145,7 +140,7 @@ def daily_balances_ingest(spark: SparkSession, base: str, out: str | None = None
     return write_snapshot(clean, f"{out}/clean")
 
 
-def average_daily_balance(spark: SparkSession, base: str, days: int = DAY_BUCKET) -> DataFrame:
+def average_daily_balance(spark: SparkSession, base: str) -> DataFrame:
     """Each account's mean balance per calendar month, every day weighing the
     same: a day without a known balance has that of the last day with one.
 
@@ -162,7 +157,6 @@ def average_daily_balance(spark: SparkSession, base: str, days: int = DAY_BUCKET
         ["acct_id"],
         ["pos"],
         [Scan("next", F.col("pos"), "until")],
-        bucket=F.floor(F.col("pos") / days),
     ).filter(F.col("b").isNotNull())
     last = _day("until") - F.expr("INTERVAL 1 DAY")
     months = F.sequence(F.trunc("d", "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH"))

@@ -3,8 +3,8 @@
 ``row_changes(change_seq, id, c1, c2, c3, dml_type, load_dt)``: one row per
 change, ``change_seq`` rising with ``load_dt``; ``c1`` and ``c2`` are the
 tracked attributes and ``c3`` a free-form note.  Entity sizes are skewed, so
-every per-entity scan is bucketed by ranges of ``load_dt``: the rows of one
-entity are spread over as many tasks as its history has buckets.
+an entity with very many rows is scanned in ranges of ``load_dt``, each by its
+own task.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sediment.operators.dedup import distinct_rows, split_conflicts
 from sediment.operators.latest import latest_per_key
 from sediment.operators.runs import collapse_runs, forward_fill
-from sediment.operators.scan import Scan, ordered_scan, span_bucket
+from sediment.operators.scan import Scan, ordered_scan, span_bucket, split_crowded
 from sediment.session import work_dir
 from sediment.sources.sinks import write_snapshot
 from sediment.sources.tables import read_table
@@ -61,8 +61,10 @@ def collapse_change_runs_blank(spark: SparkSession, base: str, days: int = DAY_B
 
 def change_log_forward_fill(spark: SparkSession, base: str, days: int = DAY_BUCKET) -> DataFrame:
     """c1 and c2 filled in place from the last earlier non-NULL value of the id."""
-    rows = distinct_rows(changes(spark, base))
-    return forward_fill(rows, ["id"], ORDER, ["c1", "c2"], bucket=_bucket(days)).select(*COLUMNS)
+    return split_crowded(
+        changes(spark, base), ["id"], _bucket(days),
+        lambda rows, cut: forward_fill(distinct_rows(rows), ["id"], ORDER, ["c1", "c2"], bucket=cut),
+    ).select(*COLUMNS)
 
 
 def change_log_latest_state(spark: SparkSession, base: str) -> DataFrame:
@@ -72,8 +74,11 @@ def change_log_latest_state(spark: SparkSession, base: str) -> DataFrame:
 
 def change_log_to_history(spark: SparkSession, base: str, days: int = DAY_BUCKET) -> DataFrame:
     """Closed validity intervals of (c1, c2) per id from the collapsed log."""
-    kept = collapse(changes(spark, base), False, days)
-    nxt = ordered_scan(kept, ["id"], ORDER, [Scan("next", F.col("load_dt"), "__next")], bucket=_bucket(days))
+    def closed(rows: DataFrame, cut: Column | None) -> DataFrame:
+        kept = collapse_runs(rows, ["id"], ORDER, ["c1", "c2"], bucket=cut)
+        return ordered_scan(kept, ["id"], ORDER, [Scan("next", F.col("load_dt"), "__next")], bucket=cut)
+
+    nxt = split_crowded(changes(spark, base), ["id"], _bucket(days), closed)
     return nxt.select(
         "change_seq",
         "id",

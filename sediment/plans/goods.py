@@ -8,12 +8,12 @@ whole-table runs (no key at all) are bucketed by ranges of ``sale_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sediment.operators.latest import latest_per_key, latest_values, latest_with_ties, min_on_latest
 from sediment.operators.runs import first_of_runs, mark_runs, summarize_runs
-from sediment.operators.scan import Scan, number_bucket, ordered_scan, span_bucket
+from sediment.operators.scan import Scan, number_bucket, ordered_scan, span_bucket, split_crowded
 from sediment.sources.tables import read_table
 
 # Width of a sale_id bucket: consecutive sale ids scanned by one task.
@@ -58,9 +58,13 @@ def item_price_as_of(spark: SparkSession, base: str, day: str = AS_OF_PRICE_DAY)
 def item_price_history(spark: SparkSession, base: str, days: int = DAY_BUCKET) -> DataFrame:
     """A validity history of each item's price, one version per price change."""
     df = sales(spark, base).filter(F.col("price").isNotNull() & F.col("dt").isNotNull())
-    bucket = span_bucket("dt", days)
-    opens = first_of_runs(df, ["item_id"], ["dt", "sale_id"], F.col("price"), bucket=bucket)
-    nxt = ordered_scan(opens, ["item_id"], ["dt", "sale_id"], [Scan("next", F.col("dt"), "__next")], bucket=bucket)
+    order = ["dt", "sale_id"]
+
+    def versions(rows: DataFrame, cut: Column | None) -> DataFrame:
+        opens = first_of_runs(rows, ["item_id"], order, F.col("price"), bucket=cut)
+        return ordered_scan(opens, ["item_id"], order, [Scan("next", F.col("dt"), "__next")], bucket=cut)
+
+    nxt = split_crowded(df, ["item_id"], span_bucket("dt", days), versions)
     return nxt.select(
         "item_id",
         "sale_id",

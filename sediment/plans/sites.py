@@ -4,8 +4,8 @@
 pre-aggregated impressions, re-delivered and sometimes split into partial
 rows; every job first reduces it to one row per user, site and hour (an
 aggregate, combined map-side).  A *streak* is a maximal run of consecutive
-hours of one user on one site, found with bucketed scans over hour numbers,
-so a user-site pair with a very long history still spreads over many tasks.
+hours of one user on one site; with one row an hour, the calendar bounds what
+a single user and site bring to a task.
 
 ``site_rules`` is an analyst table of a few hundred rows.  It is joined by
 broadcast only after its size has been checked; beyond the bound the join
@@ -67,11 +67,12 @@ def hourly(raw: DataFrame) -> DataFrame:
     )
 
 
-def streaks(hours: DataFrame, bucket_hours: int = HOUR_BUCKET) -> DataFrame:
-    """Every maximal run of consecutive hours per user and site."""
+def streaks(hours: DataFrame) -> DataFrame:
+    """Every maximal run of consecutive hours per user and site, from one row
+    per user, site and hour."""
     pos = hours.withColumn("pos", hour_number("ts_hour"))
     runs = active_periods(
-        pos, ["user_id", "site"], "pos", bucket=F.floor(F.col("pos") / bucket_hours),
+        pos, ["user_id", "site"], "pos",
         aggs=[F.min("ts_hour").alias("start_hour"), F.max("ts_hour").alias("end_hour"),
               F.sum("num_of_events").alias("total_events")],
     )
@@ -89,9 +90,9 @@ def flag_streaks(streak_rows: DataFrame, rules: DataFrame) -> DataFrame:
     return matched.filter(meets).select("user_id", "site", "apply_rule").distinct()
 
 
-def user_site_streaks(spark: SparkSession, base: str, bucket_hours: int = HOUR_BUCKET) -> DataFrame:
+def user_site_streaks(spark: SparkSession, base: str) -> DataFrame:
     """Every unbroken hourly streak with its bounds, length and events."""
-    return streaks(hourly(site_hours(spark, base)), bucket_hours)
+    return streaks(hourly(site_hours(spark, base)))
 
 
 def fraud_flags(spark: SparkSession, base: str) -> DataFrame:

@@ -8,12 +8,12 @@ The join and check operators are in :mod:`sediment.operators.history`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sediment.operators.history import coverage_gaps, join_histories, overlap_problems
 from sediment.operators.runs import mark_runs
-from sediment.operators.scan import span_bucket
+from sediment.operators.scan import span_bucket, split_crowded
 from sediment.session import work_dir
 from sediment.sources.sinks import write_snapshot
 from sediment.sources.tables import read_table
@@ -41,8 +41,12 @@ def history_join_on_starts(spark: SparkSession, base: str, days: int = 30) -> Da
 def history_join_with_gaps(spark: SparkSession, base: str, days: int = 30) -> DataFrame:
     """One timeline per id, cut at every start and one second after every
     closed end; stretches no side covers stay, with NULL values."""
+    return _join_with_gaps(spans(spark, base), days)
+
+
+def _join_with_gaps(rows: DataFrame, days: int | None) -> DataFrame:
     return join_histories(
-        spans(spark, base), "id", "side", "sd", "ed", "val", SIDES,
+        rows, "id", "side", "sd", "ed", "val", SIDES,
         open_end=OPEN_END, cut_after_ends=True, last_end=OPEN_END, names=("x", "y"), days=days,
     )
 
@@ -50,8 +54,12 @@ def history_join_with_gaps(spark: SparkSession, base: str, days: int = 30) -> Da
 def history_join_compact(spark: SparkSession, base: str, days: int = 30) -> DataFrame:
     """The timeline of ``history_join_with_gaps`` with adjacent rows that carry
     the same (x, y) -- NULL equal to NULL -- merged into one row."""
-    joined = history_join_with_gaps(spark, base, days)
-    marked = mark_runs(joined, ["id"], ["sd"], ["x", "y"], bucket=span_bucket("sd", days), null_breaks=False)
+
+    def merged(rows: DataFrame, cut: Column | None) -> DataFrame:
+        joined = _join_with_gaps(rows, None if cut is None else days)
+        return mark_runs(joined, ["id"], ["sd"], ["x", "y"], bucket=cut, null_breaks=False)
+
+    marked = split_crowded(spans(spark, base), ["id"], span_bucket("sd", days), merged)
     return marked.groupBy("id", "run_start").agg(
         F.min("sd").alias("sd"), F.max("ed").alias("ed"), F.first("x").alias("x"), F.first("y").alias("y")
     ).drop("run_start")

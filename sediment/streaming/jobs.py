@@ -175,11 +175,10 @@ def streaming_fraud_flags(spark: SparkSession, base: str, out: str | None = None
             hours.select(*keys, F.col("pos").alias("s"), F.col("pos").alias("e"),
                          F.col("num_of_events").alias("total"), F.lit(True).alias("new"))
         )
-        bucket = F.floor(F.col("s") / sites.HOUR_BUCKET)
-        swept = ordered_scan(intervals, keys, ["s", "e"], [Scan("cummax_before", F.col("e"), "__reach")], bucket=bucket)
+        swept = ordered_scan(intervals, keys, ["s", "e"], [Scan("cummax_before", F.col("e"), "__reach")])
         opens = swept.withColumn("__open", F.when(F.col("__reach").isNull() | (F.col("s") > F.col("__reach") + 1),
                                                   F.col("s")))
-        grouped = ordered_scan(opens, keys, ["s", "e"], [Scan("carry", F.col("__open"), "__group")], bucket=bucket)
+        grouped = ordered_scan(opens, keys, ["s", "e"], [Scan("carry", F.col("__open"), "__group")])
         merged = grouped.groupBy(*keys, "__group").agg(
             F.min("s").alias("s"), F.max("e").alias("e"), F.sum("total").cast("bigint").alias("total"),
             F.max(F.col("new").cast("int")).alias("__changed"),

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from sediment.operators.scan import ROWS_PER_KEY_CONF
 from sediment.session import build_session
 
 
@@ -25,3 +26,11 @@ def sf(data_root):
 @pytest.fixture(scope="session")
 def odd(data_root):
     return os.path.join(data_root, "odd")
+
+
+@pytest.fixture
+def every_key_crowded(spark):
+    """Ordered scans cut every key, as they do with very large ones."""
+    spark.conf.set(ROWS_PER_KEY_CONF, "0")
+    yield
+    spark.conf.unset(ROWS_PER_KEY_CONF)

@@ -21,14 +21,6 @@ def test_balances_match_sql(spark, request, folder, job, sql):
     assert_same(job(spark, base), duck_rows(sql, base))
 
 
-@pytest.mark.parametrize("days", [1, 5])
-def test_periods_do_not_depend_on_bucket_width(spark, sf, days):
-    assert_same(balances.active_balance_periods(spark, sf, days=days),
-                duck_rows(balances.ACTIVE_BALANCE_PERIODS_SQL, sf))
-    assert_same(balances.balance_forward_fill(spark, sf, days=days), duck_rows(balances.BALANCE_FORWARD_FILL_SQL, sf))
-    assert_same(balances.missing_balance_days(spark, sf, days=days), duck_rows(balances.MISSING_BALANCE_DAYS_SQL, sf))
-
-
 def test_rounding_and_breaks_on_small_rows(spark, tmp_path):
     rows = [
         (1, "2025-01-01", 1), (1, "2025-01-02", 2),            # mean 1.5 -> 2

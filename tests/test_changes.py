@@ -20,7 +20,7 @@ def test_changes_match_sql(spark, request, folder, job, sql):
     assert_same(job(spark, base), duck_rows(sql, base))
 
 
-def test_collapse_with_one_day_buckets(spark, sf):
+def test_collapse_with_every_id_cut_by_day(spark, sf, every_key_crowded):
     assert_same(changes.collapse_change_runs(spark, sf, days=1), duck_rows(changes.COLLAPSE_CHANGE_RUNS_SQL, sf))
     assert_same(changes.change_log_forward_fill(spark, sf, days=1),
                 duck_rows(changes.CHANGE_LOG_FORWARD_FILL_SQL, sf))

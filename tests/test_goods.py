@@ -41,11 +41,11 @@ def test_repeated_prices_match_replay(spark, request, folder):
 
 
 @pytest.mark.parametrize("width", [7, 64, 1000])
-def test_table_runs_do_not_depend_on_bucket_width(spark, sf, width):
+def test_table_runs_do_not_depend_on_bucket_width(spark, sf, every_key_crowded, width):
     assert_same(goods.price_runs_exact_three(spark, sf, width=width), duck_rows(goods.PRICE_RUNS_EXACT_THREE_SQL, sf))
     assert_same(goods.repeated_prices_by_sale_id(spark, sf, width=width), repeated_prices(sf, True))
     assert_same(goods.item_price_runs(spark, sf, width=width), duck_rows(goods.ITEM_PRICE_RUNS_SQL, sf))
 
 
-def test_price_history_with_short_buckets(spark, sf):
+def test_price_history_with_every_item_cut(spark, sf, every_key_crowded):
     assert_same(goods.item_price_history(spark, sf, days=3), duck_rows(goods.ITEM_PRICE_HISTORY_SQL, sf))

@@ -1,5 +1,8 @@
+import datetime
+
 import pytest
 
+from sediment.operators.history import join_histories
 from sediment.plans import attributes, spans
 from tests.oracle import assert_same, duck_rows
 
@@ -23,10 +26,10 @@ def test_histories_match_sql(spark, request, folder, job, sql):
     assert_same(job(spark, base), duck_rows(sql, base))
 
 
-def test_joins_with_one_day_buckets(spark, sf):
+def test_joins_with_every_id_cut_by_day(spark, sf, every_key_crowded):
     assert_same(spans.history_join_with_gaps(spark, sf, days=1), duck_rows(spans.HISTORY_JOIN_WITH_GAPS_SQL, sf))
-    assert_same(attributes.attribute_history_merge(spark, sf, days=7),
-                duck_rows(attributes.ATTRIBUTE_HISTORY_MERGE_SQL, sf))
+    assert_same(spans.history_join_on_starts(spark, sf), duck_rows(spans.HISTORY_JOIN_ON_STARTS_SQL, sf))
+    assert_same(spans.history_join_compact(spark, sf), duck_rows(spans.HISTORY_JOIN_COMPACT_SQL, sf))
 
 
 def test_nested_overlaps_resolve_to_latest_start(spark, tmp_path):
@@ -45,7 +48,6 @@ def test_nested_overlaps_resolve_to_latest_start(spark, tmp_path):
     df.write.parquet(str(folder / "spans.parquet"))
     assert_same(spans.history_join_with_gaps(spark, str(folder)),
                 duck_rows(spans.HISTORY_JOIN_WITH_GAPS_SQL, str(folder)))
-    import datetime
     base = datetime.datetime(2020, 1, 1)
     got = {int((r.sd - base).total_seconds()): (r.x, r.y) for r in spans.history_join_with_gaps(spark, str(folder)).collect()}
     assert got[0] == (10, 7)
@@ -76,3 +78,18 @@ def test_random_overlapping_histories_match_sql(spark, tmp_path, seed):
     for job, sql in [(spans.history_join_with_gaps, spans.HISTORY_JOIN_WITH_GAPS_SQL),
                      (spans.history_join_on_starts, spans.HISTORY_JOIN_ON_STARTS_SQL)]:
         assert_same(job(spark, str(folder), days=1), duck_rows(sql, str(folder)))
+
+
+def test_thousands_of_overlaps_of_one_id(spark):
+    """Each version outlives all later ones, so every cut after the last start
+    has thousands of candidates; the latest start among those still valid wins."""
+    n = 4000
+    t = "TIMESTAMP_NTZ'2020-01-01 00:00:00' + make_dt_interval(0, 0, 0, {})"
+    rows = spark.range(n).selectExpr("1L AS id", "'left' AS side", t.format("id") + " AS sd",
+                                     t.format(f"{3 * n} - id") + " AS ed", "id AS val")
+    joined = join_histories(rows, "id", "side", "sd", "ed", "val", ["left"], "9999-12-31 00:00:00", True,
+                            "9999-12-31 00:00:00", ["x"])
+    start = datetime.datetime(2020, 1, 1)
+    got = {int((r.sd - start).total_seconds()): r.x for r in joined.collect()}
+    want = {i: i for i in range(n)} | {3 * n - i + 1: i - 1 if i else None for i in range(n)}
+    assert got == want

@@ -3,7 +3,7 @@ no row-at-a-time Python, broadcasts only of the checked rule table."""
 
 import pytest
 
-from sediment.plans import accounts, attributes, customers, goods, sites, spans, subscriptions
+from sediment.plans import accounts, attributes, changes, customers, goods, sites, spans, subscriptions
 
 
 def plan(df):
@@ -34,6 +34,12 @@ def test_no_python_in_the_hot_path(spark, sf, job):
     assert "ArrowEvalPython" not in p and "BatchEvalPython" not in p
 
 
+@pytest.mark.parametrize("job", [sites.user_site_streaks, goods.item_price_runs, customers.customer_versions_compact,
+                                 changes.collapse_change_runs])
+def test_ordered_scans_read_their_table_once(spark, sf, job):
+    assert plan(job(spark, sf)).count("FileScan parquet") == 1
+
+
 def test_rule_table_is_broadcast(spark, sf):
     assert "BroadcastExchange" in plan(sites.rule_flags_all_labels(spark, sf))
 

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from sediment.operators.scan import KINDS, Scan, ordered_scan
+from sediment.operators.scan import KINDS, ROWS_PER_KEY_CONF, Scan, bucketed_scan, ordered_scan
 
 
 def random_rows(seed):
@@ -24,12 +24,25 @@ def test_bucketed_scan_equals_plain_window(spark, seed, width):
     df = spark.createDataFrame(random_rows(seed), "k int, t int, v int")
     scans = [Scan(kind, F.col("v"), kind) for kind in KINDS]
     plain = ordered_scan(df.filter(F.col("k").isNotNull()), ["k"], ["t"], scans)
-    bucketed = ordered_scan(df, ["k"], ["t"], scans, bucket=F.floor(F.col("t") / width))
+    bucketed = bucketed_scan(df, ["k"], ["t"], scans, bucket=F.floor(F.col("t") / width))
     want = sorted(tuple(r) for r in plain.collect())
     got = sorted(tuple(r) for r in bucketed.filter(F.col("k").isNotNull()).collect())
     assert got == want
 
 
+def test_only_crowded_keys_are_cut(spark):
+    df = spark.createDataFrame(random_rows(6), "k int, t int, v int")
+    scans = [Scan(kind, F.col("v"), kind) for kind in KINDS]
+    want = sorted((tuple(r) for r in ordered_scan(df, ["k"], ["t"], scans).collect()), key=repr)
+    for most in (0, 100, 1000):  # every key, key 0 alone, none
+        spark.conf.set(ROWS_PER_KEY_CONF, str(most))
+        try:
+            got = ordered_scan(df, ["k"], ["t"], scans, bucket=F.floor(F.col("t") / 20))
+        finally:
+            spark.conf.unset(ROWS_PER_KEY_CONF)
+        assert sorted((tuple(r) for r in got.collect()), key=repr) == want
+
+
 def test_scan_without_keys_uses_buckets(spark):
     df = spark.createDataFrame(random_rows(5), "k int, t int, v int")
     scans = [Scan("cumsum", F.col("v"), "run"), Scan("prev", F.col("v"), "before")]
@@ -44,7 +57,7 @@ def test_scan_without_keys_uses_buckets(spark):
 
 
 @pytest.mark.parametrize("seed", [11, 12])
-def test_collapse_and_fill_equal_a_python_replay(spark, seed):
+def test_collapse_and_fill_equal_a_python_replay(spark, every_key_crowded, seed):
     from sediment.operators.runs import collapse_runs, forward_fill
 
     rng = random.Random(seed)

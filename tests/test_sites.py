@@ -24,7 +24,6 @@ def test_sites_match_sql(spark, request, folder, job, sql):
 
 
 def test_streaks_with_short_buckets(spark, sf):
-    assert_same(sites.user_site_streaks(spark, sf, bucket_hours=5), duck_rows(sites.USER_SITE_STREAKS_SQL, sf))
     assert_same(sites.rolling_window_flags(spark, sf, bucket_hours=3), duck_rows(sites.ROLLING_WINDOW_FLAGS_SQL, sf))
 
 
