@@ -14,9 +14,9 @@ the next one and writes it to a new folder.  The plan per batch:
    key, so adaptive execution broadcasts it when it is small;
 5. union the added versions.
 
-New surrogate keys are ``previous maximum + 1 + (key - smallest changed
-key)``: unique, greater than every earlier key, and computed row by row
-without a global sort, so a retried task gets the same numbers.
+New surrogate keys follow the highest one without a gap (``dense_numbers``).
+
+``apply_effective_rows`` applies any number of pending batches in one pass.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sediment.operators.dedup import split_conflicts
+from sediment.operators.graph import dense_numbers
+from sediment.operators.runs import first_of_runs
+from sediment.operators.scan import Scan, ordered_scan
 
 NEW, CHANGED, UNCHANGED, REJECTED = "new", "changed", "unchanged", "rejected"
 
@@ -97,3 +100,44 @@ def close_versions(dim: DataFrame, closing: DataFrame, match: Sequence[str], spe
     vt = F.when(F.col("__closing"), end).otherwise(F.col(spec.valid_to)).alias(spec.valid_to)
     current = j.select(*[vt if c == spec.valid_to else F.col(c) for c in dim.columns])
     return history.unionByName(current)
+
+
+def apply_effective_rows(dim: DataFrame, rows: DataFrame, spec: Dimension, surrogate: str) -> DataFrame:
+    """``dim`` after all batches in ``rows``, each effective at its own time.
+
+    ``rows`` has the key, the tracked columns and ``valid_from``, the time from
+    which they hold, one row per key and time.  The result is that of applying
+    the batches in order: a row equal to the version before it adds nothing,
+    any other closes it one second earlier.  Surrogate keys of added versions
+    follow the highest one by time, then key.  A row effective before its
+    key's open version starts, or at that moment with other values, raises a
+    ``ValueError``.
+    """
+    start, end, order = spec.valid_from, spec.valid_to, [spec.valid_from, "__added"]
+    open_end = F.lit(spec.open_end).cast(dim.schema[end].dataType)
+    is_open = F.coalesce(F.col(end) == open_end, F.lit(False))
+    columns = [spec.key, *spec.tracked, start]
+    opened = dim.filter(is_open)
+    current = opened.select(spec.key, F.col(start).alias("__start"), _tracked_struct(spec.tracked).alias("__values"))
+    early = rows.join(current, spec.key).filter(
+        (F.col(start) < F.col("__start"))
+        | ((F.col(start) == F.col("__start")) & ~_tracked_struct(spec.tracked).eqNullSafe(F.col("__values")))
+    )
+    if not early.isEmpty():
+        raise ValueError("a batch takes effect before the start of an open version")
+
+    # A key has one row a batch beside its open version: no key is crowded.
+    line = opened.select(*columns, surrogate, F.lit(False).alias("__added")).unionByName(
+        rows.select(*columns, F.lit(None).cast("bigint").alias(surrogate), F.lit(True).alias("__added"))
+    )
+    kept = first_of_runs(line, [spec.key], order, _tracked_struct(spec.tracked))
+    closed = ordered_scan(kept, [spec.key], order, [Scan("next", F.col(start), "__next")]).withColumn(
+        end, F.coalesce(F.col("__next") - F.expr("INTERVAL 1 SECOND"), open_end)
+    )
+    top = dim.agg(F.max(surrogate)).first()[0] or 0
+    added = closed.filter("__added").withColumn("__order", F.struct(start, spec.key))
+    numbered = dense_numbers(added, "__order", "__number").withColumn(
+        surrogate, (F.lit(top) + F.col("__number")).cast("bigint")
+    )
+    parts = [dim.filter(~is_open), closed.filter("NOT __added"), numbered]
+    return parts[0].unionByName(parts[1].select(dim.columns)).unionByName(parts[2].select(dim.columns))

@@ -12,15 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sediment.operators.change_logs import history, per_date
 from sediment.operators.dedup import distinct_rows
 from sediment.operators.runs import mark_runs
-from sediment.operators.scan import Scan, ordered_scan
 from sediment.session import work_dir
 from sediment.sources.sinks import write_snapshot
 from sediment.sources.tables import read_table
 
 ATTRS = ("attr1", "attr2", "attr3")
-OPEN_DATE = "9999-12-31"
 AS_OF_DAY = "2020-01-01"
 
 
@@ -32,19 +31,15 @@ def _known(df: DataFrame) -> DataFrame:
     return df.filter(F.col("attr").isin(*ATTRS))
 
 
+def noted_values(log: DataFrame) -> DataFrame:
+    """One row per id and logged date with the value noted for each attribute."""
+    wide = [F.when(F.col("attr") == a, F.col("value")).alias(a) for a in ATTRS]
+    return per_date([_known(log).select("id", "load_dt", *wide)], "id", "load_dt", ATTRS)
+
+
 def merge_logs(log: DataFrame) -> DataFrame:
     """One row per id and logged date with every attribute as it stood then."""
-    per_date = _known(log).groupBy("id", "load_dt").agg(
-        *[F.max(F.when(F.col("attr") == a, F.col("value"))).alias(f"__{a}") for a in ATTRS]
-    )
-    scans = [Scan("carry", F.col(f"__{a}"), a) for a in ATTRS] + [Scan("next", F.col("load_dt"), "__next")]
-    merged = ordered_scan(per_date, ["id"], ["load_dt"], scans)
-    return merged.select(
-        "id",
-        F.col("load_dt").alias("start_dt"),
-        F.coalesce(F.date_sub("__next", 1), F.lit(OPEN_DATE).cast("date")).alias("end_dt"),
-        *ATTRS,
-    )
+    return history(noted_values(log), "id", "load_dt", ATTRS)
 
 
 def attribute_history_merge(spark: SparkSession, base: str) -> DataFrame:

@@ -15,12 +15,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sediment.operators.change_logs import history, per_date
 from sediment.operators.history import lookup_at_cuts, overlap_problems
 from sediment.operators.graph import dense_numbers
 from sediment.operators.latest import latest_per_key, latest_with_ties
 from sediment.operators.runs import mark_runs
 from sediment.operators.scan import span_bucket
-from sediment.operators.scd2 import CHANGED, NEW, Dimension, classify, close_versions, one_row_per_key
+from sediment.operators.scd2 import CHANGED, NEW, Dimension, apply_effective_rows, classify, close_versions, one_row_per_key
 from sediment.session import checkpoint_root, work_dir
 from sediment.sources import progress
 from sediment.sources.sinks import write_snapshot
@@ -37,6 +38,15 @@ SPEC = Dimension(
     open_end=OPEN_END,
     version_order=("valid_from", "surrogate_key"),
 )
+TIER_SCHEMA = "customer_id BIGINT, tier STRING, valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ, surrogate_key BIGINT"
+TIERS = Dimension(
+    key="customer_id",
+    tracked=("tier",),
+    valid_from="valid_from",
+    valid_to="valid_to",
+    open_end=OPEN_END,
+    version_order=("valid_from", "surrogate_key"),
+)
 # Days of valid_from scanned together by one task within a customer.
 DAY_BUCKET = 180
 
@@ -49,6 +59,10 @@ def feed(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "customer_feed")
 
 
+def visits(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "customer_visits")
+
+
 def _open() -> F.Column:
     return F.col("valid_to") == F.lit(OPEN_END).cast("timestamp_ntz")
 
@@ -203,17 +217,68 @@ def customer_history_join_feed(spark: SparkSession, base: str, days: int = DAY_B
     Versions and visited moments are swept together in time order, so a
     customer with many visits and versions is never paired with itself.
     """
-    visits = read_table(spark, base, "customer_visits").dropDuplicates()
+    rows = visits(spark, base).dropDuplicates()
     version = F.struct("surrogate_key", "name", "phone_number").alias("version")
     known = versions(spark, base).filter(F.col("valid_to").isNotNull()).select(
         "customer_id", F.lit("").alias("side"), "valid_from", "valid_to", version
     )
-    moments = visits.filter(F.col("customer_id").isNotNull()).select(
+    moments = rows.filter(F.col("customer_id").isNotNull()).select(
         "customer_id", F.lit("").alias("side"), F.col("visited_at").alias("cut")
     ).distinct()
     found = lookup_at_cuts(known, moments, "customer_id", "side", "valid_from", "valid_to", "version", days=days)
     found = found.filter("covered").select("customer_id", F.col("cut").alias("visited_at"), "val")
-    return visits.join(found, ["customer_id", "visited_at"], "left").select(*visits.columns, "val.*")
+    return rows.join(found, ["customer_id", "visited_at"], "left").select(*rows.columns, "val.*")
+
+
+def customer_profile_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Name, phone number and tier of each customer over time, merged from the
+    dimension's versions, the feed and the store visits: one row for each date
+    on which any of them noted something."""
+    day = F.to_date
+    logs = [
+        versions(spark, base).select("customer_id", day("valid_from").alias("day"), "name", "phone_number"),
+        feed(spark, base).select("customer_id", day("batch_ts").alias("day"), "name", "phone_number"),
+        visits(spark, base).select("customer_id", day("visited_at").alias("day"), "tier"),
+    ]
+    attributes = ("name", "phone_number", "tier")
+    return history(per_date(logs, "customer_id", "day", attributes), "customer_id", "day", attributes)
+
+
+def monthly_tiers(rows: DataFrame) -> DataFrame:
+    """Per customer and month of visits, the tier noted at the latest visit,
+    effective (``valid_from``) at the start of the following month."""
+    known = rows.filter(F.col("customer_id").isNotNull() & F.col("tier").isNotNull())
+    following = F.add_months(F.trunc("visited_at", "month"), 1).cast("timestamp_ntz")
+    return known.groupBy("customer_id", following.alias("valid_from")).agg(
+        F.max_by("tier", F.struct("visited_at", "visit_id")).alias("tier")
+    )
+
+
+def load_tiers(spark: SparkSession, start: DataFrame, tiers: DataFrame, out: str) -> DataFrame:
+    """Apply the monthly batches ``tiers`` that ``out`` has not seen to the
+    dimension kept there (``start`` before the first load); returns the new one.
+
+    All pending months are applied in one pass, with the result of applying
+    them one by one.  Months up to the last one applied are skipped, so a replay changes nothing.
+    """
+    done = progress.applied(spark, out)
+    dim = spark.read.schema(TIER_SCHEMA).parquet(done[-1][1]) if done else start
+    month = F.year("valid_from") * 12 + F.month("valid_from")
+    pending = tiers.filter(month > done[-1][0]) if done else tiers
+    last = pending.agg(F.max(month)).first()[0]
+    if last is None:
+        return dim
+    new = apply_effective_rows(dim, pending, TIERS, "surrogate_key")
+    path = f"{out}/dimension/{uuid.uuid4().hex}"
+    written = write_snapshot(new, path)
+    progress.record(spark, out, last, path)
+    return written
+
+
+def scd2_load_customer_tiers(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """A type-2 dimension of loyalty tiers, built from monthly batches of visits."""
+    out = out or work_dir(spark, "scd2_load_customer_tiers")
+    return load_tiers(spark, spark.createDataFrame([], TIER_SCHEMA), monthly_tiers(visits(spark, base)), out)
 
 
 # DuckDB statements stating the same results, used as independent checks.
@@ -272,3 +337,27 @@ FROM (SELECT DISTINCT visit_id, customer_id, visited_at, store, tier, amount FRO
 LEFT JOIN customer_versions c ON c.customer_id = v.customer_id AND v.visited_at BETWEEN c.valid_from AND c.valid_to
 QUALIFY row_number() OVER (PARTITION BY v.visit_id ORDER BY c.valid_from DESC NULLS LAST, c.surrogate_key DESC NULLS LAST) = 1
 """
+
+CUSTOMER_PROFILE_MERGE_SQL = """
+WITH l AS (SELECT customer_id, CAST(valid_from AS DATE) AS d, name, phone_number, NULL AS tier FROM customer_versions
+  UNION ALL SELECT customer_id, CAST(batch_ts AS DATE), name, phone_number, NULL FROM customer_feed
+  UNION ALL SELECT customer_id, CAST(visited_at AS DATE), NULL, NULL, tier FROM customer_visits),
+p AS (SELECT customer_id, d, max(name) AS n, max(phone_number) AS ph, max(tier) AS t
+  FROM l WHERE customer_id IS NOT NULL GROUP BY ALL)
+SELECT customer_id, d AS start_dt, coalesce(lead(d) OVER w - 1, DATE '9999-12-31') AS end_dt,
+  last_value(n IGNORE NULLS) OVER w AS name, last_value(ph IGNORE NULLS) OVER w AS phone_number,
+  last_value(t IGNORE NULLS) OVER w AS tier
+FROM p WINDOW w AS (PARTITION BY customer_id ORDER BY d)
+"""
+
+SCD2_LOAD_CUSTOMER_TIERS_SQL = """
+WITH m AS (SELECT customer_id, date_trunc('month', visited_at) + INTERVAL 1 MONTH AS t,
+    arg_max(tier, (visited_at, visit_id)) AS tier
+  FROM customer_visits WHERE customer_id IS NOT NULL AND tier IS NOT NULL GROUP BY ALL),
+k AS (SELECT * FROM m QUALIFY tier IS DISTINCT FROM lag(tier) OVER (PARTITION BY customer_id ORDER BY t))
+SELECT customer_id, tier, CAST(t AS TIMESTAMP) AS valid_from,
+  CAST(coalesce(lead(t) OVER (PARTITION BY customer_id ORDER BY t) - INTERVAL 1 SECOND,
+                TIMESTAMP '9999-12-31 23:59:59') AS TIMESTAMP) AS valid_to,
+  row_number() OVER (ORDER BY t, customer_id) AS surrogate_key
+FROM k
+"""

@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sediment.functions.text import hour_start
+from sediment.operators.change_logs import history, per_date
 from sediment.operators.graph import component_labels
 from sediment.operators.runs import first_of_runs
 from sediment.operators.scan import Scan, hour_number, ordered_scan
-from sediment.plans import changes, customers, sites
+from sediment.plans import attributes, changes, customers, sites
 from sediment.session import work_dir
 from sediment.sources.tables import SCHEMAS, read_stream
 from sediment.streaming.incremental import Staged, Versioned, run_available, upsert
@@ -52,10 +53,37 @@ def streaming_change_log_collapse(spark: SparkSession, base: str, out: str | Non
         emitted.write(kept.select(*changes.COLUMNS, F.lit(batch_id).cast("bigint").alias("batch")), batch_id)
 
     run_available(read_stream(spark, base, "row_changes"), f"{out}/_checkpoint", handle)
-    rows = emitted.read()
     # An id's first row is always kept, so its newest batch is among its rows.
+    return _newest(emitted.read()).select(*changes.COLUMNS)
+
+
+def streaming_attribute_history(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The merged history of attr1..attr3, kept current as log rows arrive in
+    any order of date.
+
+    A micro-batch is reduced to one row per id and date and staged.  The
+    histories of the ids in it are then built anew from all staged rows of
+    those ids and replace what earlier batches gave for them.
+    """
+    out = out or work_dir(spark, "streaming_attribute_history")
+    columns = "attr1 BIGINT, attr2 BIGINT, attr3 BIGINT"
+    noted = Staged(spark, f"{out}/noted", f"id BIGINT, load_dt DATE, {columns}")
+    emitted = Staged(spark, f"{out}/history", f"id BIGINT, start_dt DATE, end_dt DATE, {columns}, batch BIGINT")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        touched = noted.write(attributes.noted_values(batch), batch_id).select("id").distinct()
+        rows = noted.read(upto=batch_id).join(touched, "id", "left_semi")
+        merged = history(per_date([rows], "id", "load_dt", attributes.ATTRS), "id", "load_dt", attributes.ATTRS)
+        emitted.write(merged.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
+
+    run_available(read_stream(spark, base, "attribute_log"), f"{out}/_checkpoint", handle)
+    return _newest(emitted.read()).drop("batch")
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    """The rows that the last micro-batch to touch an id gave for it."""
     newest = rows.groupBy("id").agg(F.max("batch").alias("batch"))
-    return rows.join(newest, ["id", "batch"], "left_semi").select(*changes.COLUMNS)
+    return rows.join(newest, ["id", "batch"], "left_semi")
 
 
 def _activity(spark: SparkSession, base: str, out: str, handle_rows) -> None:
