@@ -6,6 +6,8 @@ hashes make a bucket in each of several tables; a vector stands in its own
 bucket and also asks in the next likeliest ones.  Within a bucket every found
 pair is verified by its exact cosine.  Equal vectors are one before anything
 is hashed, and a task returns link counts and a spanning forest, not pairs.
+A crowded bucket is dealt into parts, and each pair of parts is compared by
+itself, so no task has to hold a bucket.
 """
 
 from __future__ import annotations
@@ -25,8 +27,17 @@ COSINE = 0.93
 TABLES = 8
 # Buckets that a vector asks in, its own included.
 PROBES = 4
-# Rows of a bucket that are compared with all others of it at a time.
-TILE = 1024
+# Vectors of a bucket, and their bytes, beyond which it is dealt into parts.
+PART_ROWS = 8192
+PART_BYTES = 32 << 20
+# Rows that are compared with as many others at a time.
+TILE = 512
+# Bytes of rows that a task reads before it compares them.
+HELD_BYTES = 64 << 20
+# What a matrix product may be off by.
+SLACK = 1e-9
+# One comparison: a whole bucket, or two parts of it.
+COMPARISON = ["group", "table", "bucket", "low", "high"]
 
 
 def rotations(size: int, tables: int, seed: int = 11) -> np.ndarray:
@@ -81,6 +92,73 @@ def first_meeting(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return table, bucket
 
 
+def linked(x: np.ndarray, y: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of ``x`` and ``y`` whose cosine is at least ``cosine``."""
+    near = x @ y.T
+    i, j = np.nonzero(near >= cosine - SLACK)
+    fits = np.ones(len(i), bool)
+    unsure = np.flatnonzero(near[i, j] < cosine + SLACK)
+    for some in np.array_split(unsure, 1 + unsure.size * x.shape[1] // (1 << 22)):
+        fits[some] = np.einsum("ij,ij->i", x[i[some]], y[j[some]]) >= cosine
+    return i[fits], j[fits]
+
+
+def starts(rows: pa.Table) -> np.ndarray:
+    """Where each comparison begins in rows sorted by them."""
+    change = np.zeros(max(len(rows) - 1, 0), bool)
+    for c in COMPARISON:
+        change |= np.diff(rows.column(c).to_numpy()) != 0
+    return np.r_[0, np.flatnonzero(change) + 1]
+
+
+def whole_comparisons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted rows in tables of about ``HELD_BYTES`` that cut no comparison."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= HELD_BYTES:
+            rows = pa.Table.from_batches(held)
+            last = int(starts(rows)[-1])
+            if last:
+                yield rows.slice(0, last)
+                held = rows.slice(last).to_batches()
+                size = sum(b.nbytes for b in held)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def comparisons(hashed: DataFrame, probes: int = PROBES, part_rows: int = PART_ROWS) -> DataFrame:
+    """Every vector in each bucket that it asks in, by ``COMPARISON``.
+
+    A bucket of more than ``part_rows`` vectors (fewer, if they are long) is
+    dealt into parts.  Its vectors are repeated for every pair of parts that
+    theirs is in, so each two of them still meet.
+    """
+    table, own = F.floor(F.col("place") / probes).cast("int"), F.col("place") % probes == 0
+    sizes = (
+        hashed.select("group", F.length("unit").alias("bytes"), F.posexplode("asked").alias("place", "bucket"))
+        .groupBy("group", table.alias("table"), "bucket")
+        .agg(F.count(F.lit(1)).alias("rows"), F.max("bytes").alias("bytes"))
+    )
+    room = F.greatest(F.lit(1), F.least(F.lit(part_rows), F.floor(F.lit(PART_BYTES) / F.col("bytes"))))
+    crowded = staged(
+        sizes.select("group", "table", "bucket", F.ceil(F.col("rows") / room).cast("int").alias("parts")).filter("parts > 1"), "crowded-buckets"
+    )
+    parts = F.coalesce("parts", F.lit(1))
+    return (
+        hashed.select("*", F.posexplode("asked").alias("place", "bucket"))
+        .withColumn("table", table)
+        .join(crowded, ["group", "table", "bucket"], "left")
+        .withColumn("part", F.pmod("k1", parts).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .select(
+            "group", "table", "bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+            "part", own.alias("own"), "vec", "n", "unit", "asked",
+        )
+    )
+
+
 def usable(vector: Column) -> Column:
     """True for vectors with a direction: finite, without nulls, not zero."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -95,6 +173,7 @@ def near_vectors(
     cosine: float = COSINE,
     tables: int = TABLES,
     probes: int = PROBES,
+    part_rows: int = PART_ROWS,
 ) -> DataFrame:
     """``(<id>, n_links, component_id, kept)`` for every row of ``vectors``.
 
@@ -111,14 +190,9 @@ def near_vectors(
     ).withColumn("known", usable(F.col("x")) & F.col("label").isNotNull())
     key = [F.xxhash64("label", "x").alias("k1"), F.xxhash64(F.lit("second"), "x", "label").alias("k2")]
     named = staged(rows.select("vec", "known", *key), "vector-keys")
-    distinct = staged(
-        rows.filter("known").select("vec", "x", "label", *key).groupBy("k1", "k2").agg(
-            F.min("vec").alias("vec"), F.count(F.lit(1)).alias("n"), F.first("x").alias("x"), F.first("label").alias("label")
-        ).withColumn("group", F.xxhash64("label", F.size("x"))).filter("vec IS NOT NULL"),
-        "distinct-vectors",
-    )
+    kind = rows.schema["vec"].dataType.simpleString()
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, 2048) for b in batches for i in range(0, b.num_rows, 2048)):
             x, sizes = batch.column("x"), np.diff(batch.column("x").offsets.to_numpy())
             flat = x.flatten().to_numpy()
@@ -129,60 +203,60 @@ def near_vectors(
                 unit = unit / np.abs(unit).max(axis=1, keepdims=True)
                 unit /= np.linalg.norm(unit, axis=1, keepdims=True)
                 asked = buckets(unit, tables, probes)
-                row = np.repeat(np.arange(len(own)), tables * probes)
-                take = pa.array(own[row])
+                ask_ends = pa.array(np.arange(len(own) + 1, dtype=np.int32) * (tables * probes), pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("group").take(take),
-                        pa.array(np.tile(np.repeat(np.arange(tables), probes), len(own)).astype(np.int32)),
-                        pa.array(asked.ravel()),
-                        pa.array(np.tile(np.arange(probes) == 0, len(own) * tables)),
-                        batch.column("vec").take(take),
-                        batch.column("n").take(take),
-                        pa.array([u.tobytes() for u in unit], pa.binary()).take(pa.array(row)),
-                        pa.array([a.tobytes() for a in asked], pa.binary()).take(pa.array(row)),
+                        *(batch.column(c).take(pa.array(own)) for c in ("group", "k1", "k2", "vec", "n")),
+                        pa.array([u.tobytes() for u in unit], pa.binary()),
+                        pa.ListArray.from_arrays(ask_ends, pa.array(asked.ravel())),
                     ],
-                    names=["group", "table", "bucket", "own", "vec", "n", "unit", "asked"],
+                    names=["group", "k1", "k2", "vec", "n", "unit", "asked"],
                 )
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        got = list(batches)
-        if not got:
-            return
-        held = pa.Table.from_batches(got).sort_by([("group", "ascending"), ("table", "ascending"), ("bucket", "ascending")])
-        group, table, bucket, own, vec, n = (held.column(c).to_numpy() for c in ("group", "table", "bucket", "own", "vec", "n"))
-        units, asks = held.column("unit").combine_chunks(), held.column("asked").combine_chunks()
-        change = (np.diff(group) != 0) | (np.diff(table) != 0) | (np.diff(bucket) != 0)
-        cuts = np.r_[0, np.flatnonzero(change) + 1, len(vec)]
-        ids, place = np.unique(vec, return_inverse=True)
-        links, forest = np.zeros(len(ids), np.int64), Forest(len(ids))
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            if b - a < 2 or not own[a:b].any():
-                continue
-            x = np.frombuffer(b"".join(units.slice(a, b - a).to_pylist())).reshape(b - a, -1)
-            codes = np.frombuffer(b"".join(asks.slice(a, b - a).to_pylist()), np.int32).reshape(b - a, tables, probes)
-            for start in range(0, b - a, TILE):
-                i, j = np.nonzero(x[start : start + TILE] @ x[start:].T >= cosine - 1e-9)
-                i, j = i + start, j + start
-                fits = (i < j) & (own[a + i] | own[a + j])
-                i, j = i[fits], j[fits]
-                fits = np.einsum("ij,ij->i", x[i], x[j]) >= cosine
-                i, j = i[fits], j[fits]
-                t, k = first_meeting(codes[i], codes[j])
-                first = (t == table[a]) & (k == bucket[a])
-                i, j = a + i[first], a + j[first]
-                np.add.at(links, place[i], n[j])
-                np.add.at(links, place[j], n[i])
-                forest.link(place[i], place[j])
-        some = np.flatnonzero(links)
-        yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(ids[forest.root[some]]), pa.array(links[some])], names=["a", "b", "links"])
-
-    parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    kind = distinct.schema["vec"].dataType.simpleString()
-    dealt = distinct.select("group", "vec", "n", "x").mapInArrow(
-        deal, f"group long, table int, bucket int, own boolean, vec {kind}, n long, unit binary, asked binary"
+    distinct = staged(
+        rows.filter("known").select("vec", "x", "label", *key).groupBy("k1", "k2").agg(
+            F.min("vec").alias("vec"), F.count(F.lit(1)).alias("n"), F.first("x").alias("x"), F.first("label").alias("label")
+        ).withColumn("group", F.xxhash64("label", F.size("x"))).filter("vec IS NOT NULL")
+        .select("group", "k1", "k2", "vec", "n", "x")
+        .mapInArrow(hash_vectors, f"group long, k1 long, k2 long, vec {kind}, n long, unit binary, asked array<int>"),
+        "distinct-vectors",
     )
-    found = staged(dealt.repartition(parts, "group", "table", "bucket").mapInArrow(verify, f"a {kind}, b {kind}, links long"), "vector-links")
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in whole_comparisons(batches):
+            table, bucket, low, high, part, own, vec, n = (
+                held.column(c).to_numpy() for c in ("table", "bucket", "low", "high", "part", "own", "vec", "n")
+            )
+            units, asks = held.column("unit").combine_chunks(), held.column("asked").combine_chunks()
+            cuts = np.r_[starts(held), len(vec)]
+            ids, place = np.unique(vec, return_inverse=True)
+            links, forest = np.zeros(len(ids), np.int64), Forest(len(ids))
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                if b - a < 2 or not own[a:b].any():
+                    continue
+                x = np.frombuffer(b"".join(units.slice(a, b - a).to_pylist())).reshape(b - a, -1)
+                codes = asks.slice(a, b - a).flatten().to_numpy().reshape(b - a, tables, probes)
+                # Two parts are compared with each other, a single one with itself.
+                alone = low[a] == high[a]
+                end = b - a if alone else int(np.searchsorted(part[a:b], high[a]))
+                for top in range(0, end, TILE):
+                    bottom = min(top + TILE, end)
+                    for left in range(top if alone else end, b - a, TILE):
+                        i, j = linked(x[top:bottom], x[left : left + TILE], cosine)
+                        i, j = i + top, j + left
+                        fits = (i < j) & (own[a + i] | own[a + j])
+                        i, j = i[fits], j[fits]
+                        t, k = first_meeting(codes[i], codes[j])
+                        first = (t == table[a]) & (k == bucket[a])
+                        i, j = a + i[first], a + j[first]
+                        np.add.at(links, place[i], n[j])
+                        np.add.at(links, place[j], n[i])
+                        forest.link(place[i], place[j])
+            some = np.flatnonzero(links)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(ids[forest.root[some]]), pa.array(links[some])], names=["a", "b", "links"])
+
+    dealt = comparisons(distinct, probes, part_rows).repartition(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), *COMPARISON)
+    found = staged(dealt.sortWithinPartitions(*COMPARISON, "part").mapInArrow(verify, f"a {kind}, b {kind}, links long"), "vector-links")
     labels = component_labels(found, "a", "b").select(F.col("node").alias("vec"), F.col("label").alias("component"))
     classes = staged(
         distinct.select("k1", "k2", "vec", "n")

@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from sediment.llm import embedding_dedup
 from sediment.llm.embedding_dedup import near_vectors
 from sediment.llm.exact_dedup import CountingQuotientFilter, exact_duplicates
 from sediment.llm.language_id import predict_languages
@@ -209,6 +210,27 @@ def test_embeddings_link_at_the_threshold(spark):
     assert all(g.kept == (g.vec_id == g.component_id) for g in got.values())
 
 
+def test_crowded_buckets_are_compared_in_parts(spark, monkeypatch):
+    r = np.random.default_rng(6)
+    base = r.normal(size=(2, 24))
+    x = np.concatenate([base[0] + 0.15 * r.normal(size=(400, 24)), base[1] + 0.25 * r.normal(size=(200, 24)), r.normal(size=(50, 24))])
+    vectors = spark.createDataFrame([(i, [float(v) for v in row], 0) for i, row in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    whole = sorted(near_vectors(vectors).collect())
+    y = x / np.linalg.norm(x, axis=1, keepdims=True)
+    assert 0.9 * ((y @ y.T >= 0.93).sum() - len(x)) <= sum(g.n_links for g in whole) <= (y @ y.T >= 0.93).sum() - len(x)
+
+    sizes, deal = [], embedding_dedup.comparisons
+
+    def watched(*args):
+        dealt = deal(*args)
+        sizes.append(dealt.groupBy(*embedding_dedup.COMPARISON).count().agg(F.max("count")).first()[0])
+        return dealt
+
+    monkeypatch.setattr(embedding_dedup, "comparisons", watched)
+    assert sorted(near_vectors(vectors, part_rows=40).collect()) == whole
+    assert sizes[0] <= 3 * 40
+
+
 def test_toxicity_and_quality_on_unseen_texts(spark):
     r = random.Random(8)
     rows, labels = [], []
