@@ -207,16 +207,17 @@ def has_letters(text: str | None) -> bool:
     return bool(text) and any(map(str.isalpha, text))
 
 
-def fit_languages(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, sample: int = SAMPLE_TEXTS) -> tuple[LanguageModels, Calibration]:
+def fit_languages(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, sample: int = SAMPLE_TEXTS) -> tuple[LanguageModels, Calibration] | None:
     """Models and calibration from about ``sample`` texts of each language,
-    chosen by a hash of their id; smaller languages give all."""
+    chosen by a hash of their id; smaller languages give all.  None if no
+    labelled text holds a letter."""
     texts = labelled.select(
         F.xxhash64(F.col(id_col), F.lit("language")).alias("draw"), F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang")
     ).filter("text IS NOT NULL AND lang IS NOT NULL")
     sizes = {r.lang: r.n for r in texts.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
-        raise ValueError("no labelled text to learn languages from")
+        return None
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, sample / sizes[k]))])
     chosen = staged(texts.filter((F.pmod("draw", F.lit(1 << 20)) / float(1 << 20)) < share[F.col("lang")]), "language-sample")
     # A language of few texts is learned from all of them.
@@ -245,7 +246,7 @@ def fit_languages(labelled: DataFrame, id_col: str, text_col: str, lang_col: str
     flat = "".join(counted.column("gram").to_pylist())
     grams = np.frombuffer(flat.encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, ORDER)
     if not len(grams):
-        raise ValueError("the labelled texts hold no letters")
+        return None
     _, first, at = np.unique(row_hashes(grams), return_index=True, return_inverse=True)
     counts = np.zeros((len(first), len(languages)))
     which = np.searchsorted(languages, counted.column("lang").to_pylist())
@@ -265,8 +266,10 @@ def fit_languages(labelled: DataFrame, id_col: str, text_col: str, lang_col: str
     return models, Calibration.fit(truth, entropies, tried.column("n").to_numpy())
 
 
-def judge_texts(fitted: tuple[LanguageModels, Calibration], texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+def judge_texts(fitted: tuple[LanguageModels, Calibration] | None, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Each text's language, its probability, and whether it is accepted."""
+    if fitted is None:
+        return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool)
     models, calibration = fitted
     entropies, n = models.cross_entropies([t or "" for t in texts])
     best, p, accepted = calibration.judge(entropies, n)
@@ -281,7 +284,8 @@ def predict_languages(
 
     Only the texts and languages of ``labelled`` are learned from; rows of it
     without either are passed over.  Predictions see the text alone.  Null
-    text and text without a letter is ``und`` with score 0 and not accepted;
+    text and text without a letter is ``und`` with score 0 and not accepted, as
+    is every text when ``labelled`` has nothing to learn from;
     repeated rows are judged each; other columns are ignored.
     """
     model = docs.sparkSession.sparkContext.broadcast(fit_languages(labelled, id_col, text_col, lang_col, sample))
@@ -300,7 +304,8 @@ def predict_languages(
 
 
 def keep_known_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The whole rows of ``docs`` whose language ``predict_languages`` accepts."""
+    """The whole rows of ``docs`` whose language ``predict_languages`` accepts;
+    none when ``labelled`` has nothing to learn from."""
     model = docs.sparkSession.sparkContext.broadcast(fit_languages(labelled, id_col, text_col, lang_col))
 
     def accepted(part: pa.RecordBatch) -> list[pa.Array]:

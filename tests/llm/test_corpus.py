@@ -18,7 +18,7 @@ import corpus_pipeline
 from sediment.llm import embedding_dedup
 from sediment.llm.embedding_dedup import near_vectors
 from sediment.llm.exact_dedup import CountingQuotientFilter, exact_duplicates
-from sediment.llm.language_id import predict_languages
+from sediment.llm.language_id import document_languages, keep_known_languages, predict_languages
 from sediment.llm.mixing import mix_sources
 from sediment.llm.packing import pack_documents, plan_places
 from sediment.llm.quality import rate_quality
@@ -193,6 +193,21 @@ def test_languages(docs, none, texts):
     assert predict_languages(none, docs).count() == 0
 
 
+def test_languages_without_labels(docs, none, texts):
+    for labelled in (none, docs.withColumn("lang", F.lit(None).cast("string")), docs.filter("doc_id = 63")):
+        got = predict_languages(docs, labelled).collect()
+        assert len(got) == len(texts) and {(r.lang_pred, r.score, r.accepted) for r in got} == {("und", 0.0, False)}
+    assert keep_known_languages(docs, none).count() == 0
+
+
+def test_empty_tables(spark, none, tmp_path):
+    none.write.parquet(str(tmp_path / "documents.parquet"))
+    assert document_languages(spark, str(tmp_path)).count() == 0
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, none, str(tmp_path)).count() == 0
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
 def test_embeddings_link_at_the_threshold(spark):
     r = np.random.default_rng(5)
     base = r.normal(size=(40, 24))
