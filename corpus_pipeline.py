@@ -41,19 +41,29 @@ def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return docs.join(staged(ids.filter("NOT kept").select("doc_id"), "copies"), "doc_id", "left_anti").select(docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, which tells rows apart where ids are null or
+    repeated; written, so that every reading sees the same numbers."""
+    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, that with the smallest id.
-    Rows without an id stay."""
-    ids = near_duplicates(docs).groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("kept"))
-    return docs.join(staged(ids.filter("NOT kept").select("doc_id"), "near-copies"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies, that with the smallest id;
+    one without an id only if none of the group has one."""
+    rows = numbered(docs)
+    by_id = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    found = near_duplicates(rows.select(by_id.alias("key"), "text"), "key")
+    copies = found.filter(F.col("key._row") != F.col("component_id._row")).select("key._row")
+    return rows.join(staged(copies, "near-copies"), "_row", "left_anti").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix takes them, in whole documents: not at
     all, once or twice.  Documents without words go."""
-    taken = mix_sources(docs).groupBy(F.col("doc_id").alias("id")).agg(F.sum("taken").alias("taken"), F.sum("size").alias("size"))
-    copies = taken.filter("size > 0").select("id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")).filter("copies > 0")
-    found = docs.join(staged(copies, "mix-copies"), F.col("doc_id").eqNullSafe(F.col("id")))
+    rows = numbered(docs)
+    taken = mix_sources(rows, row_col="_row").filter("size > 0")
+    copies = taken.select("_row", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")).filter("copies > 0")
+    found = rows.join(staged(copies, "mix-copies"), "_row")
     return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 

@@ -163,6 +163,7 @@ def mix_sources(
     total_share: float = TOTAL_SHARE,
     most: float = MOST_REPEATS,
     block: int = BLOCK_WORDS,
+    row_col: str | None = None,
 ) -> DataFrame:
     """How many words the mix takes of every document.
 
@@ -171,11 +172,12 @@ def mix_sources(
     in, repeats included, and adds up to each source's rounded target.  Null
     text has no words and is never taken; a null source is a source of its
     own, the last; repeated rows are documents of their own; other columns are
-    ignored.
+    ignored.  ``row_col``, a number that differs from row to row, is returned
+    too, for ids that don't tell rows apart.
     """
     sized = staged(
         docs.select(
-            F.monotonically_increasing_id().alias("row"),
+            (F.col(row_col) if row_col else F.monotonically_increasing_id()).alias("row"),
             F.col(id_col).alias("doc"),
             F.col(source_col).cast("string").alias("source"),
             word_count(F.col(text_col)).alias("size"),
@@ -195,7 +197,12 @@ def mix_sources(
     )
     t = targets.withColumnRenamed("source", "of")
     return taken.join(t, taken.source.eqNullSafe(F.col("of"))).select(
-        F.col("doc").alias(id_col), "size", "source_size", "target", F.col("taken").cast("long").alias("taken")
+        *([F.col("row").alias(row_col)] if row_col else []),
+        F.col("doc").alias(id_col),
+        "size",
+        "source_size",
+        "target",
+        F.col("taken").cast("long").alias("taken"),
     )
 
 

@@ -264,6 +264,26 @@ def test_toxicity_and_quality_on_unseen_texts(spark):
     assert rate_quality(docs.limit(0), marks, "source", "lang").count() == 0
 
 
+def test_stages_judge_rows_without_ids_one_by_one(spark, tmp_path):
+    r = random.Random(9)
+    words = [sentence(r, "en", 80) for _ in range(40)]
+    rows = [(None if i % 2 else i, t, "en", f"s{i % 4}", 0, str(i)) for i, t in enumerate(words)]
+    # Other white space leaves a text's fingerprint as it is.
+    near = [(None, words[i].replace(" ", "  "), "en", "s0", 0, str(i)) for i in (0, 1, 1, 3)]
+    stages = dict(corpus_pipeline.STAGES)
+    kept = stages["near_dedup"](spark, spark.createDataFrame([*near, *rows], SCHEMA), str(tmp_path)).collect()
+    assert Counter(d.row for d in kept) == Counter(str(i) for i in range(40))
+    assert {d.doc_id for d in kept} == {None, *range(0, 40, 2)}
+
+    some = spark.createDataFrame([(None, *row[1:5], str(i)) for i, row in enumerate(rows * 5)], SCHEMA)
+    copies = Counter(d.row for d in stages["mixing"](spark, some, str(tmp_path)).collect())
+    taken = Counter()
+    for row in mix_sources(some.withColumn("doc_id", F.col("row").cast("long"))).collect():
+        taken[row.source_size] += row.taken
+    assert len({copies[str(i)] for i in range(200)}) > 1
+    assert abs(80 * sum(copies.values()) - sum(taken.values())) < 0.1 * sum(taken.values())
+
+
 def test_pipeline_stages(spark, docs, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     now = docs
