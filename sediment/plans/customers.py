@@ -258,21 +258,34 @@ def load_tiers(spark: SparkSession, start: DataFrame, tiers: DataFrame, out: str
     """Apply the monthly batches ``tiers`` that ``out`` has not seen to the
     dimension kept there (``start`` before the first load); returns the new one.
 
-    All pending months are applied in one pass, with the result of applying
-    them one by one.  Months up to the last one applied are skipped, so a replay changes nothing.
+    All pending months are applied with the result of applying them one by one.
+    A month is complete, and applied for good, once a later one has begun; the
+    newest is part of the result, but is applied anew by the next load.  Tiers
+    of months applied for good that the dimension doesn't show came too late:
+    each load writes those it finds to a folder under ``<out>/late``.
     """
     done = progress.applied(spark, out)
     dim = spark.read.schema(TIER_SCHEMA).parquet(done[-1][1]) if done else start
     month = F.year("valid_from") * 12 + F.month("valid_from")
     pending = tiers.filter(month > done[-1][0]) if done else tiers
-    last = pending.agg(F.max(month)).first()[0]
-    if last is None:
+    if done:
+        shown = dim.select("customer_id", "tier", F.col("valid_from").alias("since"), F.col("valid_to").alias("until"))
+        late = tiers.filter(month <= done[-1][0]).join(shown, ["customer_id", "tier"], "left").groupBy(*tiers.columns).agg(
+            F.coalesce(F.bool_or(F.col("valid_from").between(F.col("since"), F.col("until"))), F.lit(False)).alias("shown")
+        ).filter("NOT shown").drop("shown")
+        if not late.isEmpty():
+            write_snapshot(late, f"{out}/late/{uuid.uuid4().hex}")
+    newest = pending.agg(F.max(month)).first()[0]
+    if newest is None:
         return dim
-    new = apply_effective_rows(dim, pending, TIERS, "surrogate_key")
-    path = f"{out}/dimension/{uuid.uuid4().hex}"
-    written = write_snapshot(new, path)
-    progress.record(spark, out, last, path)
-    return written
+    complete = pending.filter(month < newest)
+    last = complete.agg(F.max(month)).first()[0]
+    if last is not None:
+        path = f"{out}/dimension/{uuid.uuid4().hex}"
+        dim = write_snapshot(apply_effective_rows(dim, complete, TIERS, "surrogate_key"), path)
+        progress.record(spark, out, last, path)
+    new = apply_effective_rows(dim, pending.filter(month == newest), TIERS, "surrogate_key")
+    return write_snapshot(new, f"{out}/dimension/{uuid.uuid4().hex}")
 
 
 def scd2_load_customer_tiers(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

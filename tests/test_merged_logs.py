@@ -38,6 +38,26 @@ def test_tiers_month_by_month_equal_one_load(spark, sf, tmp_path):
     assert_same(dim, duck_rows(customers.SCD2_LOAD_CUSTOMER_TIERS_SQL, sf))
 
 
+def test_visits_of_an_unfinished_month_are_kept(spark, tmp_path):
+    day = lambda month, d: datetime.datetime(2024, month, d)
+    visits = [(1, 1, "gold", day(1, 5)), (2, 1, "silver", day(2, 3))]
+    empty, out = spark.createDataFrame([], customers.TIER_SCHEMA), str(tmp_path / "t")
+
+    def load(*more):
+        visits.extend(more)
+        rows = spark.createDataFrame(visits, "visit_id long, customer_id long, tier string, visited_at timestamp_ntz")
+        dim = customers.load_tiers(spark, empty, customers.monthly_tiers(rows), out)
+        return {(r.customer_id, r.tier, r.valid_from) for r in dim.collect()}
+
+    assert load() == {(1, "gold", day(2, 1)), (1, "silver", day(3, 1))}
+    whole = {(1, "gold", day(2, 1)), (1, "bronze", day(3, 1)), (2, "gold", day(3, 1))}
+    assert load((3, 1, "bronze", day(2, 20)), (4, 2, "gold", day(2, 21)), (5, 1, "bronze", day(3, 2))) == whole
+    assert not (tmp_path / "t" / "late").exists()
+    assert load((6, 2, "silver", day(2, 25))) == whole
+    late = spark.read.parquet(f"{out}/late/*").collect()
+    assert [(r.customer_id, r.tier, r.valid_from) for r in late] == [(2, "silver", day(3, 1))]
+
+
 def test_early_batch_is_refused(spark, tmp_path):
     jan, feb = datetime.datetime(2024, 1, 1), datetime.datetime(2024, 2, 1)
     dim = spark.createDataFrame([(1, "gold", feb, datetime.datetime(9999, 12, 31, 23, 59, 59), 1)], customers.TIER_SCHEMA)
