@@ -1,11 +1,12 @@
-"""Passages that occur more than once, found by relative factoring.
-
-The corpus is its own reference, dealt into blocks of documents.  Every
-document is factored greedily against the phrases -- ``window`` consecutive
-words -- of all reference blocks: a factor grows word by word as long as the
-phrase at its end is also found elsewhere, and ends at the first that isn't.
-Each factor is at least a phrase long, its ends are exact to the word, and its
-words are a duplicate span.
+"""Passages that occur more than once, found by hashes of their phrases.
+
+A phrase is ``window`` consecutive words.  Every phrase of a document is looked
+up by its 64-bit hash among those of the whole corpus, and the words of all
+that also start elsewhere are duplicate spans, exact to the word.  This takes
+the place of a greedy parse into the longest matches with a reference: whether
+a word goes depends on single phrases, not on where a longest match ends, and
+no task has to hold reference texts.  Words themselves aren't compared, so two
+phrases of equal hash count as equal.
 
 The phrase index stays small because most phrases can't repeat.  Every phrase
 contains a seed, the smallest hash among its shorter word runs; equal phrases
