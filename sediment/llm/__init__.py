@@ -11,7 +11,10 @@ table of the folder:
 * ``embedding_dedup``-- near-equal vectors by cross-polytope hashing
 * ``mixing``         -- sources mixed to target weights by a slot schedule
 * ``packing``        -- documents packed into fixed-length token sequences
+* ``window_packing`` -- documents packed into full windows by minimum bin slack
 * ``token_counts``   -- exact token counts of whole texts
+* ``token_alignment``-- how the tokens of two tokenizers match
+* ``hard_negatives`` -- hard negatives of anchor vectors by exact inner products
 * ``quality``        -- text quality shrunk towards its site's record
 * ``toxicity``       -- a chain of linear models for unwanted categories
 
