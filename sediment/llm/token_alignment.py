@@ -38,7 +38,7 @@ BATCH_BYTES = 2 << 20
 PART_CHARS = 1 << 20
 LONGEST_WORD = 64
 PAIR_BITS = 40
-MOST_WORDS = 700_000
+MOST_WORDS = 500_000
 # A single space between two words: tokens of either kind may start with it but
 # never reach across it.
 WORD_SPACE = re.compile(r"(?<=\S) (?=\S)")
