@@ -154,12 +154,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .filter("count > 1")
         .select(F.sha2("bytes", 256).alias("sha"))
     )
-    groups = staged(
-        signed.join(staged(verified, "verified-texts"), "sha")
-        .groupBy("sha")
-        .agg(F.max(F.struct("doc", "row")).alias("keep"), F.count(F.lit(1)).alias("n")),
-        "copy-groups",
-    )
+    # Counted before the join, so that no task meets all copies of a text.
+    counted = signed.groupBy("sha").agg(F.max(F.struct("doc", "row")).alias("keep"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    groups = staged(counted.join(staged(verified, "verified-texts"), "sha"), "copy-groups")
     return signed.join(groups, "sha", "left").select(
         F.col("doc").alias(id_col),
         F.when(F.col("n").isNull(), F.col("doc")).otherwise(F.col("keep.doc")).alias("keep_id"),

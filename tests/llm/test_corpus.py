@@ -284,6 +284,18 @@ def test_stages_judge_rows_without_ids_one_by_one(spark, tmp_path):
     assert abs(80 * sum(copies.values()) - sum(taken.values())) < 0.1 * sum(taken.values())
 
 
+def test_stages_keep_columns_of_any_name(spark, docs, tmp_path):
+    names = ["copies", "_row", "_copy", "row", "doc", "key"]
+    some = docs.drop("row").select("*", *[F.concat_ws("-", F.lit(n), "doc_id").alias(n) for n in names])
+    some.write.parquet(str(tmp_path / "some"))
+    for table in (some, spark.read.parquet(str(tmp_path / "some"))):
+        for _, stage in corpus_pipeline.STAGES[1:4]:
+            got = stage(spark, table, str(tmp_path))
+            assert got.columns == some.columns
+            rows = got.filter("doc_id IS NOT NULL").collect()
+            assert rows and all(r[n] == f"{n}-{r.doc_id}" for r in rows for n in names)
+
+
 def test_pipeline_stages(spark, docs, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     now = docs
