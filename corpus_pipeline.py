@@ -11,6 +11,7 @@ All stages but the last return the columns of their input.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,44 +28,53 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return keep_known_languages(docs, read_corpus(spark, folder, "documents"))
 
 
-def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    rows = staged(exact_duplicates(docs), "copy-decisions")
-    ids = rows.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.bool_or("kept").alias("kept"))
-    if not ids.filter("n > 1 OR doc_id IS NULL").isEmpty():
-        # Ids that don't tell rows apart: go by the text as well.
-        kept = rows.filter("kept").select(F.col("doc_id").alias("id"), "text_sha256").distinct()
-        lower = F.translate(F.coalesce("text", F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-        marked = docs.withColumn("_sha", F.sha2(lower, 256))
-        same = marked["doc_id"].eqNullSafe(kept["id"]) & (marked["_sha"] == kept["text_sha256"])
-        return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_sha"]).select(docs.columns)
-    return docs.join(staged(ids.filter("NOT kept").select("doc_id"), "copies"), "doc_id", "left_anti").select(docs.columns)
+def located(docs: DataFrame) -> DataFrame:
+    """``(row, doc)``: every document as one value, beside the file and place
+    it is read from, which tell rows apart where ids are null or repeated.
+
+    ``docs`` is a table read from files, on whose rows no join or explode has
+    been at work; rows that come from no file are written first."""
+    try:
+        at = docs.metadataColumn("_metadata")
+        row = F.struct(F.xxhash64(at["file_path"]).alias("file"), at["row_index"].alias("place"))
+        return docs.select(row.alias("row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    except AnalysisException as error:
+        if not str(error.getCondition()).startswith("UNRESOLVED_COLUMN"):
+            raise
+        return located(staged(docs, "documents"))
+
 
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of ``rows`` but for those in ``dropped``.  Texts move once,
+    to wherever their rows' decisions are, however short the list is."""
+    return rows.join(dropped.hint("shuffle_hash"), "row", "left_anti").select("doc.*")
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_row``, which tells rows apart where ids are null or
-    repeated; written, so that every reading sees the same numbers."""
-    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of equal texts, that with the largest id."""
+    rows = located(docs)
+    by_id = F.struct(F.col("doc.doc_id").isNotNull().alias("named"), F.col("doc.doc_id").alias("id"), "row")
+    found = exact_duplicates(rows.select(by_id.alias("key"), "doc.text"), "key")
+    return without(rows, staged(found.filter("NOT kept").select("key.row"), "copies"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies, that with the smallest id;
     one without an id only if none of the group has one."""
-    rows = numbered(docs)
-    by_id = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    found = near_duplicates(rows.select(by_id.alias("key"), "text"), "key")
-    copies = found.filter(F.col("key._row") != F.col("component_id._row")).select("key._row")
-    return rows.join(staged(copies, "near-copies"), "_row", "left_anti").select(docs.columns)
+    rows = located(docs)
+    by_id = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("id"), "row")
+    found = near_duplicates(rows.select(by_id.alias("key"), "doc.text"), "key")
+    return without(rows, staged(found.filter("key.row != component_id.row").select("key.row"), "near-copies"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix takes them, in whole documents: not at
     all, once or twice.  Documents without words go."""
-    rows = numbered(docs)
-    taken = mix_sources(rows, row_col="_row").filter("size > 0")
-    copies = taken.select("_row", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")).filter("copies > 0")
-    found = rows.join(staged(copies, "mix-copies"), "_row")
-    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    rows = located(docs)
+    taken = mix_sources(rows.select("row", "doc.doc_id", "doc.text", "doc.source"), row_col="row").filter("size > 0")
+    copies = taken.select("row", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")).filter("copies > 0")
+    found = rows.join(staged(copies, "mix-copies").hint("shuffle_hash"), "row")
+    return found.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
