@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -65,3 +65,34 @@ def min_on_latest(df: DataFrame, keys: Sequence[str], order: str, value: str) ->
         *keys, F.col("__b.o").alias(order), F.bitwise_not(F.col("__b.nv")).alias(f"min_{value}")
     )
 
+
+def aggregate_latest(df: DataFrame, keys: Sequence[str], order: str, aggregates: Sequence[Column]) -> DataFrame:
+    """Per key, the greatest ``order`` (NULL only when all are NULL) and any
+    aggregates over the rows that have it.  Rows are first combined by key and
+    order, so a large key is never one task's work."""
+    keys = list(keys)
+    each = df.groupBy(*keys, order).agg(*aggregates)
+    values = [c for c in each.columns if c not in keys]
+    return each.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(order)).alias("__latest")).select(*keys, "__latest.*")
+
+
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, place: str = "pos") -> DataFrame:
+    """The first ``k`` rows of each key in ``order``, numbered from 1 in
+    ``place``.  Spark keeps ``k`` rows a key and task before it shuffles."""
+    turn = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn(place, turn).filter(F.col(place) <= k)
+
+
+def unbeaten(df: DataFrame, keys: Sequence[str], high: str, low: str) -> DataFrame:
+    """Rows that no other row of their key beats: none has ``high`` as high and
+    ``low`` as low and is better in one of them.  Rows with a NULL in either
+    take no part; equal rows stand or fall together.
+
+    A row must have the lowest ``low`` of its ``high``, and one lower than every
+    higher ``high`` has.  Only these minima, one per key and ``high``, are put in
+    order; the rows themselves are not."""
+    keys = list(keys)
+    known = df.filter(F.col(high).isNotNull() & F.col(low).isNotNull())
+    above = Window.partitionBy(*keys).orderBy(F.desc(high)).rowsBetween(Window.unboundedPreceding, -1)
+    front = known.groupBy(*keys, high).agg(F.min(low).alias(low)).withColumn("__above", F.min(low).over(above))
+    return known.join(front.filter(F.col("__above").isNull() | (F.col(low) < F.col("__above"))).drop("__above"), [*keys, high, low], "left_semi")

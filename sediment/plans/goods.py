@@ -11,7 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sediment.operators.latest import latest_per_key, latest_values, latest_with_ties, min_on_latest
+from sediment.operators.latest import (
+    aggregate_latest,
+    first_per_key,
+    latest_per_key,
+    latest_values,
+    latest_with_ties,
+    min_on_latest,
+    unbeaten,
+)
 from sediment.operators.runs import first_of_runs, mark_runs, summarize_runs
 from sediment.operators.scan import Scan, number_bucket, ordered_scan, span_bucket, split_crowded
 from sediment.sources.tables import read_table
@@ -43,6 +51,24 @@ def latest_min_price(spark: SparkSession, base: str) -> DataFrame:
     return min_on_latest(sales(spark, base), ["item_id"], "dt", "price")
 
 
+def latest_day_takings(spark: SparkSession, base: str) -> DataFrame:
+    """Per item, its latest date with the number of sales on it, those without
+    a price included, and what they brought in."""
+    takings = [F.count(F.lit(1)).alias("n_sales"), F.sum("price").alias("takings")]
+    return aggregate_latest(sales(spark, base), ["item_id"], "dt", takings)
+
+
+def latest_three_sales_per_item(spark: SparkSession, base: str) -> DataFrame:
+    """The three latest sales of each item, numbered from the latest."""
+    order = [F.desc_nulls_last("dt"), F.desc("sale_id")]
+    return first_per_key(sales(spark, base), ["item_id"], order, 3).select("item_id", "pos", "sale_id", "price", "dt")
+
+
+def unbeaten_sales_per_item(spark: SparkSession, base: str) -> DataFrame:
+    """Sales that no other sale of the item beats on late date and low price."""
+    return unbeaten(sales(spark, base), ["item_id"], "dt", "price").select("item_id", "sale_id", "price", "dt")
+
+
 def latest_item_values(spark: SparkSession, base: str) -> DataFrame:
     """Per item, the latest known price (skipping NULL prices) and latest date."""
     out = latest_values(sales(spark, base), ["item_id"], ["dt", "sale_id"], ["price"])
@@ -132,6 +158,23 @@ FROM t JOIN goods_sales g ON g.item_id = t.item_id AND g.dt IS NOT DISTINCT FROM
 GROUP BY t.item_id, t.m
 """
 
+LATEST_DAY_TAKINGS_SQL = """
+WITH t AS (SELECT item_id, max(dt) AS dt FROM goods_sales GROUP BY item_id)
+SELECT t.item_id, t.dt, count(*) AS n_sales, CAST(sum(g.price) AS BIGINT) AS takings
+FROM t JOIN goods_sales g ON g.item_id = t.item_id AND g.dt IS NOT DISTINCT FROM t.dt GROUP BY ALL
+"""
+
+LATEST_THREE_SALES_PER_ITEM_SQL = """
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY dt DESC NULLS LAST, sale_id DESC) AS pos, sale_id, price, dt
+FROM goods_sales QUALIFY pos <= 3
+"""
+
+UNBEATEN_SALES_PER_ITEM_SQL = """
+SELECT item_id, sale_id, price, dt FROM goods_sales g WHERE price IS NOT NULL AND dt IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM goods_sales b WHERE b.item_id = g.item_id AND b.dt >= g.dt AND b.price <= g.price
+  AND (b.dt > g.dt OR b.price < g.price))
+"""
+
 LATEST_ITEM_VALUES_SQL = """
 WITH i AS (SELECT item_id, max(dt) AS latest_dt FROM goods_sales GROUP BY item_id),
 p AS (SELECT item_id, price FROM (

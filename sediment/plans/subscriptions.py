@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sediment.functions.json_pairs import json_pairs
 from sediment.functions.text import iso_timestamp
 from sediment.operators.graph import component_labels, dense_numbers
+from sediment.operators.hierarchy import levels, within_steps
 from sediment.operators.reshape import camelize_columns, json_unpivot, split_to_rows
 from sediment.session import work_dir
 from sediment.sources.sinks import write_snapshot
@@ -157,7 +158,49 @@ def referral_component_sizes(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def referral_levels(spark: SparkSession, base: str) -> DataFrame:
+    """Each student's level below the nearest student whom nobody referred, and
+    that root; NULL where only circular referrals lead to the student."""
+    return levels(subscriptions(spark, base), "referrer_code", "student_code")
+
+
+def referrals_within_three(spark: SparkSession, base: str) -> DataFrame:
+    """Everyone a student brought in, up to three referrals away."""
+    found = within_steps(subscriptions(spark, base), "referrer_code", "student_code", 3)
+    return found.withColumnsRenamed({"up": "referrer", "down": "student"})
+
+
+def listed(rows: DataFrame, value: str) -> DataFrame:
+    """Per student, the distinct values of a column in order, joined by commas."""
+    known = rows.filter(f"{value} <> ''").select("student_code", value).distinct()
+    return known.groupBy("student_code").agg(F.expr(f"listagg({value}, ',') WITHIN GROUP (ORDER BY {value})").alias(value))
+
+
+def student_profile(spark: SparkSession, base: str) -> DataFrame:
+    """What the records say about each student: topics, courses, last expiry,
+    the students it referred and the size of its referral group."""
+    rows = subscriptions(spark, base)
+    owner = rows.select("sub_id", "student_code")
+    topics = listed(owner.join(topic_rows(rows), "sub_id"), "topic").withColumnRenamed("topic", "topics")
+    courses = listed(owner.join(course_code_upper_camel(spark, base), "sub_id"), "camel").withColumnRenamed("camel", "courses")
+    referred = rows.filter("referrer_code <> student_code").groupBy(F.col("referrer_code").alias("student_code")).agg(F.countDistinct("student_code").alias("n_referred"))
+    groups = referral_labels(rows).checkpoint()
+    sizes = groups.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
+    out = rows.groupBy("student_code").agg(F.count(F.lit(1)).alias("n_records"))
+    for more in (topics, courses, student_latest_expiry(spark, base), referred, groups.join(sizes, "label").select(F.col("node").alias("student_code"), "group_size")):
+        out = out.join(more, "student_code", "left")
+    return out.select("student_code", "n_records", "topics", "courses", "last_till", "n_subjects", F.coalesce("n_referred", F.lit(0)).alias("n_referred"), "group_size")
+
+
 # DuckDB statements stating the same results, used as independent checks.
+REFERRALS_WITHIN_THREE_SQL = """
+WITH e AS (SELECT DISTINCT referrer_code AS r, student_code AS s FROM subscriptions WHERE referrer_code <> student_code),
+w AS (SELECT r, s, 1 AS d FROM e
+      UNION ALL SELECT a.r, b.s, 2 FROM e a JOIN e b ON a.s = b.r
+      UNION ALL SELECT a.r, c.s, 3 FROM e a JOIN e b ON a.s = b.r JOIN e c ON b.s = c.r)
+SELECT r AS referrer, s AS student, min(d) AS distance FROM w WHERE r <> s GROUP BY ALL
+"""
+
 TOPICS_SPLIT_ROWS_SQL = """
 WITH t AS (SELECT sub_id, list_filter(string_split(topics, ','), lambda x: x <> '') AS toks FROM subscriptions)
 SELECT sub_id, CAST(i AS INTEGER) AS pos, nullif(ltrim(toks[i], ' '), '') AS topic

@@ -7,6 +7,9 @@ CASES = [
     (goods.latest_sale_per_item, goods.LATEST_SALE_PER_ITEM_SQL),
     (goods.latest_sales_with_ties, goods.LATEST_SALES_WITH_TIES_SQL),
     (goods.latest_min_price, goods.LATEST_MIN_PRICE_SQL),
+    (goods.latest_day_takings, goods.LATEST_DAY_TAKINGS_SQL),
+    (goods.latest_three_sales_per_item, goods.LATEST_THREE_SALES_PER_ITEM_SQL),
+    (goods.unbeaten_sales_per_item, goods.UNBEATEN_SALES_PER_ITEM_SQL),
     (goods.latest_item_values, goods.LATEST_ITEM_VALUES_SQL),
     (goods.item_price_as_of, goods.ITEM_PRICE_AS_OF_SQL),
     (goods.item_price_history, goods.ITEM_PRICE_HISTORY_SQL),
@@ -49,3 +52,9 @@ def test_table_runs_do_not_depend_on_bucket_width(spark, sf, every_key_crowded,
 
 def test_price_history_with_every_item_cut(spark, sf, every_key_crowded):
     assert_same(goods.item_price_history(spark, sf, days=3), duck_rows(goods.ITEM_PRICE_HISTORY_SQL, sf))
+
+
+def test_three_latest_are_limited_before_the_shuffle(spark, sf, capsys):
+    goods.latest_three_sales_per_item(spark, sf).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("WindowGroupLimit") == 2 and plan.rindex("WindowGroupLimit") > plan.index("Exchange")
