@@ -22,6 +22,7 @@ from sediment.operators.latest import latest_per_key, latest_with_ties
 from sediment.operators.runs import mark_runs
 from sediment.operators.scan import span_bucket
 from sediment.operators.scd2 import CHANGED, NEW, Dimension, apply_effective_rows, classify, close_versions, one_row_per_key
+from sediment.operators.snapshots import snapshot_diff
 from sediment.session import checkpoint_root, work_dir
 from sediment.sources import progress
 from sediment.sources.sinks import write_snapshot
@@ -29,6 +30,7 @@ from sediment.sources.tables import SCHEMAS, read_table
 
 OPEN_END = "9999-12-31 23:59:59"
 AS_OF = "2024-01-01 00:00:00"
+LATER = "2025-01-01 00:00:00"
 COLUMNS = ["customer_id", "name", "phone_number", "valid_from", "valid_to", "surrogate_key"]
 SPEC = Dimension(
     key="customer_id",
@@ -82,6 +84,15 @@ def customer_as_of(spark: SparkSession, base: str, at: str = AS_OF) -> DataFrame
     return latest_per_key(valid, ["customer_id"], ["valid_from", "surrogate_key"]).select(*COLUMNS)
 
 
+def customer_snapshot_diff(spark: SparkSession, base: str, earlier: str = AS_OF, later: str = LATER) -> DataFrame:
+    """Customers added, removed or changed between two instants."""
+    found = snapshot_diff(customer_as_of(spark, base, earlier), customer_as_of(spark, base, later), "customer_id", ["name", "phone_number"])
+    return found.select(
+        "customer_id", "change", F.col("old.name").alias("old_name"), F.col("new.name").alias("new_name"),
+        F.col("old.phone_number").alias("old_phone"), F.col("new.phone_number").alias("new_phone"),
+    )
+
+
 def customer_validity_half_open(spark: SparkSession, base: str) -> DataFrame:
     """Closed intervals with a sentinel end as half-open ones with NULL open."""
     v = versions(spark, base)
@@ -308,6 +319,16 @@ SELECT customer_id, name, phone_number, valid_from, valid_to, surrogate_key FROM
    AND valid_to >= TIMESTAMP '2024-01-01 00:00:00') WHERE rn = 1
 """
 
+CUSTOMER_SNAPSHOT_DIFF_SQL = f"""
+WITH o AS ({CUSTOMER_AS_OF_SQL}), n AS ({CUSTOMER_AS_OF_SQL.replace(AS_OF, LATER)})
+SELECT coalesce(o.customer_id, n.customer_id) AS customer_id,
+  CASE WHEN o.surrogate_key IS NULL THEN 'added' WHEN n.surrogate_key IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  o.name AS old_name, n.name AS new_name, o.phone_number AS old_phone, n.phone_number AS new_phone
+FROM o FULL JOIN n ON o.customer_id IS NOT DISTINCT FROM n.customer_id
+WHERE o.surrogate_key IS NULL OR n.surrogate_key IS NULL
+  OR (o.name, o.phone_number) IS DISTINCT FROM (n.name, n.phone_number)
+"""
+
 CUSTOMER_VALIDITY_HALF_OPEN_SQL = """
 SELECT surrogate_key, customer_id, name, phone_number, valid_from,
   CASE WHEN valid_to = TIMESTAMP '9999-12-31 23:59:59' THEN NULL ELSE valid_to + INTERVAL 1 SECOND END AS valid_until
