@@ -11,18 +11,19 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sediment.functions.text import hour_start
 from sediment.operators.change_logs import history, per_date
 from sediment.operators.graph import component_labels
 from sediment.operators.runs import first_of_runs
-from sediment.operators.scan import Scan, hour_number, ordered_scan
 from sediment.plans import attributes, changes, customers, sites
 from sediment.session import work_dir
+from sediment.sources.parts import PartedTable
 from sediment.sources.tables import SCHEMAS, read_stream
 from sediment.streaming.incremental import Staged, Versioned, run_available, upsert
+from sediment.streaming.streak_state import streaming_streaks
 
 LATE_AFTER_HOURS = 24
 
@@ -132,93 +133,25 @@ def streaming_hourly_site_totals(spark: SparkSession, base: str, out: str | None
 
 
 def streaming_fraud_flags(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Fraud streak flags of the on-time rows, maintained from per user-site
-    streak summaries instead of the raw history.
-
-    State, all append-only and partitioned so a micro-batch reads only what
-    it can touch:
-
-    * on-time raw rows by arrival day -- an exact re-delivery has the same
-      ``loaded_at``, so only the days of this batch's arrivals are read back
-      to drop copies;
-    * streak summaries ``(start hour, end hour, total)`` by end day, each
-      written by the batch that last changed it -- only summaries ending at
-      or after the batch's earliest hour minus one can absorb its hours, and
-      of several versions of one streak the widest and newest is current.
-
-    New hours and current summaries are merged as intervals by a sweep: a
-    streak of consecutive hours has ``end - start + 1`` hours, and its total
-    is the sum of the merged totals.  Flags only ever get added (streaks only
-    grow), so they are appended.
-    """
+    """Fraud streak flags of the on-time rows, kept current as they arrive.
+
+    Spark's state store holds each user and site's streaks; a micro-batch hands
+    on those it extends, and their flags.  Streaks only grow, so flags are only
+    ever added.  Each micro-batch writes its own part of the output, and a
+    repeated one writes it anew.  Late rows go to ``<out>/late`` in a query of
+    their own."""
     out = out or work_dir(spark, "streaming_fraud_flags")
     rules = sites.site_rules(spark, base).filter(F.col("apply_rule") == sites.FRAUD)
-    late = Staged(spark, f"{out}/late", SCHEMAS["site_hours"])
-    raw = Staged(spark, f"{out}/on_time", SCHEMAS["site_hours"], partition=("lday", F.to_date("loaded_at"), "DATE"))
-    streak_schema = "user_id BIGINT, site STRING, s BIGINT, e BIGINT, total BIGINT, batch BIGINT"
-    summaries = Staged(spark, f"{out}/streaks", streak_schema, partition=("eday", F.floor(F.col("e") / 24), "BIGINT"))
-    flags = Staged(spark, f"{out}/flags", "user_id BIGINT, site STRING, apply_rule STRING")
-    keys = ["user_id", "site"]
+    rows = read_stream(spark, base, "site_hours")
+    late = rows.filter(is_late()).writeStream.format("parquet").option("checkpointLocation", f"{out}/_late_checkpoint")
+    late.trigger(availableNow=True).start(f"{out}/late").awaitTermination()
+    flags = PartedTable(spark, f"{out}/flags", "user_id BIGINT, site STRING, apply_rule STRING", F.col("batch"), "BIGINT")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch feeds several outputs; keep it instead of reading
-        # the source again for each (lost blocks are recomputed from it).
-        batch = batch.persist()
-        try:
-            merge(batch, batch_id)
-        finally:
-            batch.unpersist()
+    def handle(streaks: DataFrame, batch_id: int) -> None:
+        flags.replace(sites.flag_streaks(streaks, rules).withColumn("batch", F.lit(batch_id).cast("bigint")))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        marked = batch.withColumn("__late", is_late())
-        late.write(marked.filter("__late").drop("__late"), batch_id)
-        fresh = marked.filter(~F.col("__late") & F.col("num_of_events").isNotNull()).drop("__late").dropDuplicates()
-        # The earliest arrival travels as text, so no time zone is applied.
-        low = fresh.agg(F.min("loaded_at").cast("string")).first()[0]
-        if low is None:
-            return
-        seen = raw.read(upto=batch_id - 1, where=F.col("lday") >= F.lit(low).cast("timestamp_ntz").cast("date"))
-        fresh = fresh.join(seen.filter(F.col("loaded_at") >= F.lit(low).cast("timestamp_ntz")), fresh.columns, "left_anti")
-        fresh = raw.write(fresh, batch_id)
-
-        hours = sites.hourly(fresh).select(*keys, hour_number("ts_hour").alias("pos"), "num_of_events").persist()
-        try:
-            extend(hours, batch_id)
-        finally:
-            hours.unpersist()
-
-    def extend(hours: DataFrame, batch_id: int) -> None:
-        first = hours.agg(F.min("pos")).first()[0]
-        if first is None:
-            return
-        touched = hours.select(*keys).distinct()
-        near = summaries.read(upto=batch_id - 1, where=F.col("eday") >= F.lit((first - 1) // 24))
-        near = near.filter(F.col("e") >= first - 1).join(touched, keys, "left_semi")
-        # Current versions: a summary inside a wider (or equal, newer) one is stale.
-        w = Window.partitionBy(*keys).orderBy(F.col("s"), F.col("e").desc(), F.col("batch").desc())
-        reach = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
-        current = near.withColumn("__reach", reach).filter(F.col("__reach").isNull() | (F.col("e") > F.col("__reach")))
-
-        intervals = current.select(*keys, "s", "e", "total", F.lit(False).alias("new")).unionByName(
-            hours.select(*keys, F.col("pos").alias("s"), F.col("pos").alias("e"),
-                         F.col("num_of_events").alias("total"), F.lit(True).alias("new"))
-        )
-        swept = ordered_scan(intervals, keys, ["s", "e"], [Scan("cummax_before", F.col("e"), "__reach")])
-        opens = swept.withColumn("__open", F.when(F.col("__reach").isNull() | (F.col("s") > F.col("__reach") + 1),
-                                                  F.col("s")))
-        grouped = ordered_scan(opens, keys, ["s", "e"], [Scan("carry", F.col("__open"), "__group")])
-        merged = grouped.groupBy(*keys, "__group").agg(
-            F.min("s").alias("s"), F.max("e").alias("e"), F.sum("total").cast("bigint").alias("total"),
-            F.max(F.col("new").cast("int")).alias("__changed"),
-        ).filter("__changed = 1")
-        written = summaries.write(merged.select(*keys, "s", "e", "total", F.lit(batch_id).cast("bigint").alias("batch")),
-                                  batch_id)
-        streak_rows = written.select(*keys, (F.col("e") - F.col("s") + 1).alias("n_hours"),
-                                     F.col("total").alias("total_events"))
-        flags.write(sites.flag_streaks(streak_rows, rules), batch_id)
-
-    run_available(read_stream(spark, base, "site_hours"), f"{out}/_checkpoint", handle)
-    return flags.read().distinct()
+    run_available(streaming_streaks(rows.filter(~is_late())), f"{out}/_checkpoint", handle)
+    return flags.read().drop("part").distinct()
 
 
 def streaming_referral_components(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
