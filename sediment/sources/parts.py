@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Parts of a table that is split by key.
-KEY_PARTS = 64
+KEY_PARTS = 16
 
 
 def key_part(*keys: str, parts: int = KEY_PARTS) -> Column:
