@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from sediment.operators.graph import component_labels
 from sediment.plans import subscriptions as subs
 from tests.oracle import assert_same, duck_rows
 
@@ -142,13 +143,21 @@ def test_referral_components_match_union_find(spark, request, folder):
     assert_same(subs.referral_component_sizes(spark, base), [(order[c], c, n) for c, n in sizes.items()])
 
 
+def test_components_of_a_hub(spark):
+    """One node holds nearly all links."""
+    edges = [("hub", f"s{i:04}") for i in range(2000)] + [("s0007", "a"), ("x", "y"), ("y", "x"), ("z", None)]
+    got = dict(component_labels(spark.createDataFrame(edges, "u string, v string"), "u", "v").collect())
+    assert got == {**{n: "a" for e in edges[:2001] for n in e}, "x": "x", "y": "x", "z": "z"}
+
+
 def test_json_edges(spark):
     """Made-up values: a lone surrogate, trailing text and a trailing newline."""
     from sediment.functions.json_pairs import json_pairs
     from sediment.functions.text import iso_timestamp
 
     cases = {'{"a":"\\ud800"}': "ok", '{"a":1} x': "malformed", '{"a":1},{"b":2}': "malformed", '{"a":1': "malformed",
-             "[1]": "malformed", "null": "malformed", "": "malformed", "{}": "ok", "{'a':1}": "malformed", '{"a":1}]': "malformed"}
+             "[1]": "malformed", "null": "malformed", "": "malformed", "{}": "ok", "{'a':1}": "malformed", '{"a":1}]': "malformed",
+             '{"a":1},null]': "malformed", '{"a":"2025-01-01T00:00:00"},null] junk': "malformed", '{"a":1},{"end":"0"}]': "malformed"}
     df = spark.createDataFrame([(c,) for c in cases], "j string")
     got = {r.j: r.status for r in df.select("j", json_pairs(df.j).status.alias("status")).collect()}
     assert got == cases
