@@ -117,10 +117,16 @@ def merge_feed(rows: DataFrame, dimension: DataFrame, as_of: str, out: str) -> t
     written under ``out``, and whether that changed any version.
 
     Feed keys sent with differing rows are written to the quarantine beside
-    the new snapshot.
+    the new snapshot.  A version that started on ``as_of`` itself is replaced by
+    a changed one; a change to one that starts later raises a ``ValueError``.
     """
     classified, rejected = _classified(rows, dimension)
     day = F.lit(as_of).cast("date")
+    if not classified.filter(F.col("__close") & (F.col("__cur.start_date") > day)).isEmpty():
+        raise ValueError(f"the feed changes versions that start after {as_of}")
+    same_day = classified.filter(F.col("__close") & (F.col("__cur.start_date") == day)).select("hk", F.col("__cur.end_date").alias("end_date"))
+    if not same_day.isEmpty():
+        dimension = dimension.join(same_day, ["hk", "end_date"], "left_anti")
     added = classified.filter(F.col("change").isin(NEW, CHANGED)).select(
         "hk", "val", "num", day.alias("start_date"), F.lit(OPEN_END).cast("date").alias("end_date"), "checksum"
     )

@@ -1,7 +1,9 @@
 """Jobs checked against the SQL that states their result, on clean and odd rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from sediment.functions.hashing import value_checksum
 from sediment.operators.runs import find_runs
 from sediment.operators.scan import number_bucket
 from sediment.plans import accounts, balances, customers, sites, spans
@@ -32,6 +34,21 @@ def test_replay_of_a_changed_feed_is_seen(spark, sf, tmp_path):
     assert accounts.merge_feed(rows, other, accounts.LOAD_DATE, str(tmp_path / "b"))[1]
 
 
+def test_second_feed_of_a_day_replaces_the_first(spark, sf, tmp_path):
+    """A made-up second feed with other numbers, on the same day and then an earlier one."""
+    dimension, rows = accounts.versions(spark, sf), accounts.hashed_feed(spark, sf)
+    other = rows.withColumn("num", F.coalesce("num", F.lit(0)) + 1).withColumn("checksum", value_checksum(F.col("val"), F.col("num")))
+    first, _ = accounts.merge_feed(rows, dimension, accounts.LOAD_DATE, str(tmp_path / "a"))
+    second, changed = accounts.merge_feed(other, first, accounts.LOAD_DATE, str(tmp_path / "b"))
+    assert changed and second.filter("start_date >= end_date").count() == dimension.filter("start_date >= end_date").count()
+    alone = accounts.merge_feed(other, dimension, accounts.LOAD_DATE, str(tmp_path / "c"))[0]
+    current = lambda d: [tuple(r) for r in d.filter(f"end_date = '{accounts.OPEN_END}'").select("hk", "val", "num").collect()]
+    clean = rows.groupBy("bk").count().filter("count = 1").join(rows, "bk").select("hk")
+    assert_same(second.filter(f"end_date = '{accounts.OPEN_END}'").join(clean, "hk", "left_semi").select("hk", "val", "num"), current(alone.join(clean, "hk", "left_semi")))
+    with pytest.raises(ValueError):
+        accounts.merge_feed(other, first, "2026-01-31", str(tmp_path / "d"))
+
+
 def test_average_balance_carries_over_months(spark, tmp_path):
     rows = [(1, "2025-01-30", 10), (1, "2025-02-02", 40), (1, "2025-02-04", None), (2, "2025-01-01", None)]
     df = spark.createDataFrame(rows, "acct_id long, d string, b long").selectExpr("acct_id", "CAST(d AS DATE) AS d", "b")
