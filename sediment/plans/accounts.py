@@ -9,7 +9,7 @@ SHA-256 checksum of the tracked values instead of the values themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sediment.functions.hashing import business_hash, value_checksum
@@ -87,6 +87,58 @@ def account_dimension_check(spark: SparkSession, base: str, days: int = 365) ->
     return opens.unionByName(inverted).unionByName(overlap).unionByName(bad_sum)
 
 
+def _month(c: str) -> Column:
+    """Months since year 0, so that neighbours differ by one."""
+    return F.year(c) * 12 + F.month(c) - 1
+
+
+def counting_months(rows: DataFrame, last: int) -> DataFrame:
+    """``(hk, first, last, num)``: the months up to ``last`` at whose end a
+    version counts.  Versions are valid from the month they start in to the one
+    before that of their end.  Only keys whose versions overlap, which are few,
+    are looked at month by month."""
+    valid = rows.select("*", _month("start_date").alias("first"), F.least(_month("end_date") - 1, F.lit(last)).alias("last")).filter("first <= last")
+    by_start = Window.partitionBy("hk").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    marked = valid.withColumn("overlaps", F.coalesce(F.max("last").over(by_start) >= F.col("first"), F.lit(False)))
+    marked = marked.withColumn("overlaps", F.max("overlaps").over(Window.partitionBy("hk")))
+    each = marked.filter("overlaps").withColumn("month", F.explode(F.sequence("first", "last")))
+    counts = each.groupBy("hk", "month").agg(F.max(F.struct("start_date", "checksum", "end_date", "num")).alias("own"))
+    return marked.filter("NOT overlaps").select("hk", "first", "last", "num").unionByName(
+        counts.select("hk", F.col("month").alias("first"), F.col("month").alias("last"), "own.num")
+    )
+
+
+def account_totals_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts valid at each month's end, their total, and how many joined or
+    left since the month before: sums of what changes in a month, never a row
+    per account and month."""
+    v = versions(spark, base)
+    earliest, latest = v.agg(F.min(_month("start_date")), F.max(_month("start_date"))).first()
+    if earliest is None:
+        earliest, latest = 0, -1
+    around = Window.partitionBy("hk").orderBy("first")
+    joins = F.coalesce(F.lag("last").over(around) < F.col("first") - 1, F.lit(True)).cast("long")
+    leaves = F.coalesce(F.lead("first").over(around) > F.col("last") + 1, F.lit(True)).cast("long")
+    event = lambda at, n, joined, left: F.struct(
+        at.alias("at"), F.lit(n).alias("n"), (F.coalesce("num", F.lit(0)) * n).alias("num"), joined.alias("joined"), left.alias("left")
+    )
+    ranges = counting_months(v, latest).withColumns({"joins": joins, "leaves": leaves})
+    none = F.lit(0).cast("long")
+    events = ranges.select(F.inline(F.array(event(F.col("first"), 1, F.col("joins"), none), event(F.col("last") + 1, -1, none, F.col("leaves")))))
+    sums = events.groupBy("at").agg(*[F.sum(c).alias(c) for c in ("n", "num", "joined", "left")])
+    # One row a month, however many accounts there are.
+    upto = Window.partitionBy().orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    whole = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    months = spark.range(earliest, latest + 1).select(F.col("id").cast("int").alias("at"))
+    return months.join(sums, "at", "left").select(
+        F.make_date(F.floor(F.col("at") / 12).cast("int"), F.col("at") % 12 + 1, F.lit(1)).alias("month"),
+        whole(F.sum("n").over(upto)).alias("n_accounts"),
+        whole(F.sum("num").over(upto)).alias("total_num"),
+        whole(F.col("joined")).alias("n_joined"),
+        whole(F.col("left")).alias("n_left"),
+    )
+
+
 def hashed_feed(spark: SparkSession, base: str) -> DataFrame:
     """The feed's distinct rows with their digest key and checksum."""
     return feed(spark, base).select("bk", "val", "num").dropDuplicates().select(
@@ -163,6 +215,18 @@ def account_dimension_replay(
 
 
 # DuckDB statements stating the same results, used as independent checks.
+ACCOUNT_TOTALS_BY_MONTH_SQL = """
+WITH m AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(start_date)), date_trunc('month', max(start_date)), INTERVAL 1 MONTH)) AS DATE) AS month
+           FROM account_versions),
+c AS (SELECT m.month, v.hk, v.num FROM m JOIN account_versions v ON v.start_date <= last_day(m.month) AND last_day(m.month) < v.end_date
+      QUALIFY row_number() OVER (PARTITION BY m.month, v.hk ORDER BY v.start_date DESC, v.checksum DESC NULLS LAST, v.end_date DESC) = 1),
+j AS (SELECT month, count(*) AS n FROM c WHERE NOT EXISTS (SELECT 1 FROM c p WHERE p.hk = c.hk AND p.month = c.month - INTERVAL 1 MONTH) GROUP BY 1),
+l AS (SELECT month + INTERVAL 1 MONTH AS month, count(*) AS n FROM c WHERE NOT EXISTS (SELECT 1 FROM c p WHERE p.hk = c.hk AND p.month = c.month + INTERVAL 1 MONTH) GROUP BY 1),
+t AS (SELECT month, count(*) AS n, sum(num) AS total FROM c GROUP BY 1)
+SELECT m.month, coalesce(t.n, 0) AS n_accounts, CAST(coalesce(t.total, 0) AS BIGINT) AS total_num, coalesce(j.n, 0) AS n_joined, coalesce(l.n, 0) AS n_left
+FROM m LEFT JOIN t ON t.month = m.month LEFT JOIN j ON j.month = m.month LEFT JOIN l ON l.month = m.month
+"""
+
 ACCOUNT_CURRENT_SNAPSHOT_SQL = """
 SELECT hk, val, num, start_date, end_date, checksum FROM (
   SELECT *, row_number() OVER (PARTITION BY hk ORDER BY start_date DESC NULLS LAST, checksum DESC NULLS LAST) AS rn

@@ -14,6 +14,7 @@ CASES = [
     (spans.history_join_three_sides, spans.HISTORY_JOIN_THREE_SIDES_SQL),
     (customers.customer_history_join_feed, customers.CUSTOMER_HISTORY_JOIN_FEED_SQL),
     (accounts.account_dimension_replay, accounts.SCD2_LOAD_ACCOUNTS_HASHED_SQL),
+    (accounts.account_totals_by_month, accounts.ACCOUNT_TOTALS_BY_MONTH_SQL),
     (sites.site_last_day_summary, sites.SITE_LAST_DAY_SUMMARY_SQL),
     (sites.invalid_traffic_by_site, sites.INVALID_TRAFFIC_BY_SITE_SQL),
 ]
@@ -34,6 +35,20 @@ def test_replay_of_a_changed_feed_is_seen(spark, sf, tmp_path):
     assert accounts.merge_feed(rows, other, accounts.LOAD_DATE, str(tmp_path / "b"))[1]
 
 
+def test_monthly_totals_of_overlapping_accounts(spark, tmp_path):
+    """Made-up versions that overlap, touch, leave gaps or cover no month's end."""
+    rows = [("a", 1, "2024-01-10", "2024-06-01", "x"), ("a", 2, "2024-03-31", "2024-04-30", "y"), ("a", 4, "2024-06-01", "9999-12-31", None),
+            ("b", None, "2024-02-01", "2024-02-29", "x"), ("b", 8, "2024-02-29", "2024-03-01", "x"), ("b", 16, "2024-05-05", "2024-07-31", "x"),
+            ("c", 32, None, "9999-12-31", "x"), ("c", 64, "2024-08-02", "2024-08-01", "x")]
+    df = spark.createDataFrame(rows, "hk string, num long, s string, e string, checksum string")
+    df = df.selectExpr("CAST(hk AS BINARY) AS hk", "'v' AS val", "num", "CAST(s AS DATE) AS start_date", "CAST(e AS DATE) AS end_date", "checksum")
+    df.coalesce(1).write.parquet(str(tmp_path / "parts"))
+    next((tmp_path / "parts").glob("part-*.parquet")).rename(tmp_path / "account_versions.parquet")
+    got = accounts.account_totals_by_month(spark, str(tmp_path))
+    assert got.count() == 8
+    assert_same(got, duck_rows(accounts.ACCOUNT_TOTALS_BY_MONTH_SQL, str(tmp_path)))
+
+
 def test_second_feed_of_a_day_replaces_the_first(spark, sf, tmp_path):
     """A made-up second feed with other numbers, on the same day and then an earlier one."""
     dimension, rows = accounts.versions(spark, sf), accounts.hashed_feed(spark, sf)
