@@ -3,8 +3,8 @@
 ``customer_versions`` holds closed intervals: a superseded version ends one
 second before the next starts and the open one ends ``9999-12-31 23:59:59``.
 ``customer_feed`` carries three batches (``batch_no`` with one ``batch_ts``
-each) of full customer rows.  The load applies them in order, writing a new
-snapshot per batch and a progress row after it, so that a stopped load
+each) of full customer rows.  A load works out what all pending batches change,
+writes the new snapshot once and a progress row after it, so that a stopped load
 resumes after its last applied batch and a replay changes nothing.
 """
 
@@ -12,18 +12,19 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sediment.operators.change_logs import history, per_date
+from sediment.operators.dedup import split_conflicts
 from sediment.operators.history import lookup_at_cuts, overlap_problems
 from sediment.operators.graph import dense_numbers
 from sediment.operators.latest import latest_per_key, latest_with_ties
 from sediment.operators.runs import mark_runs
 from sediment.operators.scan import span_bucket
-from sediment.operators.scd2 import CHANGED, NEW, Dimension, apply_effective_rows, classify, close_versions, one_row_per_key
+from sediment.operators.scd2 import CHANGED, NEW, Dimension, apply_effective_rows, current_versions
 from sediment.operators.snapshots import snapshot_diff
-from sediment.session import checkpoint_root, work_dir
+from sediment.session import work_dir
 from sediment.sources import progress
 from sediment.sources.sinks import write_snapshot
 from sediment.sources.tables import SCHEMAS, read_table
@@ -135,89 +136,91 @@ def customer_feed_latest(spark: SparkSession, base: str) -> DataFrame:
     return latest_with_ties(rows, ["customer_id"], "batch_no")
 
 
-def apply_batch(dim: DataFrame, batch: DataFrame, at: F.Column) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Apply one batch effective at ``at``.
+def customer_changes(dim: DataFrame, batches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What the feed rows ``batches`` change in ``dim``, all batches at once.
 
-    Returns (new dimension, change set, quarantine): the change set has one
-    row per key that gains a version, with ``change`` new or changed.
+    Returns (changes, quarantine).  ``changes`` has one row per batch and
+    customer that gains a version: its values, ``change`` (new or changed),
+    ``valid_from`` and ``valid_to``, and in ``closes`` the surrogate key of the
+    stored version that it ends.  Customers sent with differing values in a
+    batch go to the quarantine and keep what they had.
+
+    A customer has one row per batch, so comparing each with the one before it,
+    the first with the stored version, gives what applying the batches one
+    after the other would.  Batch times rise with ``batch_no`` and follow the
+    starts of all stored versions.
     """
-    clean, conflicts = one_row_per_key(batch, "customer_id", SPEC.tracked)
-    # Materialised once: the counts, the change set and the new snapshot all
-    # read it, and the checkpoint also cuts the lineage between batches.
-    classified = classify(clean, dim, SPEC).checkpoint()
-    adds = classified.filter(F.col("change").isin(NEW, CHANGED))
-    # New surrogate keys follow the highest one without a gap, by customer.
+    times = batches.groupBy("batch_no").agg(F.max("batch_ts").alias("valid_from"))
+    sent = batches.select("batch_no", "customer_id", *SPEC.tracked).dropDuplicates()
+    clean, conflicts = split_conflicts(sent, ["batch_no", "customer_id"])
+    rows = clean.join(times, "batch_no").join(current_versions(dim, SPEC), "customer_id", "left")
+    line = Window.partitionBy("customer_id").orderBy("batch_no")
+    is_open = F.coalesce(F.col("__cur.valid_to") == F.lit(OPEN_END).cast("timestamp_ntz"), F.lit(False))
+    stored = F.when(is_open, F.struct(*[F.col(f"__cur.{c}").alias(c) for c in SPEC.tracked]))
+    values = F.struct(*SPEC.tracked)
+    before = F.when(F.row_number().over(line) == 1, stored).otherwise(F.lag(values).over(line))
+    kept = rows.withColumn("__before", before).filter(F.col("__before").isNull() | ~values.eqNullSafe(F.col("__before")))
+    first = F.row_number().over(line) == 1
+    following = F.lead("valid_from").over(line) - F.expr("INTERVAL 1 SECOND")
+    changes = kept.select(
+        "batch_no", "customer_id", *SPEC.tracked, "valid_from",
+        F.coalesce(following, F.lit(OPEN_END).cast("timestamp_ntz")).alias("valid_to"),
+        F.when(first & F.col("__cur").isNull(), F.lit(NEW)).otherwise(F.lit(CHANGED)).alias("change"),
+        F.when(first & is_open, F.col("__cur.surrogate_key")).alias("closes"),
+    )
+    return changes, conflicts
+
+
+def apply_changes(dim: DataFrame, changes: DataFrame) -> DataFrame:
+    """``dim`` with ``changes`` (written, as they are read several times) in it.
+    New surrogate keys follow the highest one by batch, then customer."""
     top = dim.agg(F.max("surrogate_key")).first()[0] or 0
-    added = dense_numbers(adds, "customer_id", "__number").select(
-        "customer_id", "name", "phone_number", at.alias("valid_from"),
-        F.lit(OPEN_END).cast("timestamp_ntz").alias("valid_to"),
-        (F.lit(top) + F.col("__number")).cast("bigint").alias("surrogate_key"),
+    added = dense_numbers(changes.withColumn("__order", F.struct("batch_no", "customer_id")), "__order", "__number")
+    added = added.withColumn("surrogate_key", (F.lit(top) + F.col("__number")).cast("bigint"))
+    ends = changes.filter("closes IS NOT NULL").select(
+        F.col("closes").alias("surrogate_key"), (F.col("valid_from") - F.expr("INTERVAL 1 SECOND")).alias("__end")
     )
-    closing = classified.filter("__close").select(F.col("__cur.surrogate_key").alias("surrogate_key"))
-    closed = close_versions(dim, closing, ["surrogate_key"], SPEC, at - F.expr("INTERVAL 1 SECOND"))
-    changes = adds.select("customer_id", "name", "phone_number", "change")
-    return closed.select(*COLUMNS).unionByName(added), changes, conflicts
+    # Closed history passes through without a shuffle.
+    ended = dim.filter(_open()).join(ends, "surrogate_key", "left").withColumn("valid_to", F.coalesce("__end", "valid_to"))
+    history = dim.filter(~F.coalesce(_open(), F.lit(False)))
+    return history.select(*COLUMNS).unionByName(ended.select(*COLUMNS)).unionByName(added.select(*COLUMNS))
 
 
 def apply_batches(
     spark: SparkSession, start: DataFrame, batches: DataFrame, out: str, upto: int | None = None
 ) -> DataFrame:
-    """Apply the feed rows ``batches`` in ``batch_no`` order on top of the
-    dimension ``start``, resuming after the last batch recorded in ``out``.
+    """The dimension ``start`` after the feed rows ``batches``, going on after
+    the last batch recorded in ``out``.
 
-    ``out`` holds one snapshot, change set and quarantine folder per applied
-    batch and a progress table; batches already recorded are skipped, so a
-    restart continues after the last one and a replay changes nothing.
-    ``upto`` stops after that batch.  Returns the latest dimension.
+    However many batches are pending, the dimension is written once.  Each load
+    writes a folder of its own with the changes, the quarantine and the new
+    dimension, then records it; so one that was stopped half-way is never in
+    use, and a replay changes nothing.  ``upto`` stops after that batch.
     """
-    checkpoint_root(spark)
-    # Batch times travel as text, so no time zone is applied on the way.
-    listed = sorted(
-        (r.batch_no, r.ts)
-        for r in batches.groupBy("batch_no").agg(F.max("batch_ts").cast("string").alias("ts")).collect()
-    )
     done = progress.applied(spark, out)
     dim = spark.read.schema(SCHEMAS["customer_versions"]).parquet(f"{done[-1][1]}/dimension") if done else start
-    last = done[-1][0] if done else None
-    for batch_no, ts in listed:
-        if (last is not None and batch_no <= last) or (upto is not None and batch_no > upto):
-            continue
-        batch = batches.filter(F.col("batch_no") == batch_no)
-        new_dim, changes, conflicts = apply_batch(dim.select(*COLUMNS), batch, F.lit(ts).cast("timestamp_ntz"))
-        # Each attempt writes to its own folder; only the recorded one counts,
-        # so a load stopped half-way never leaves a half-written snapshot in use.
-        attempt = f"{out}/batches/batch_no={batch_no}/{uuid.uuid4().hex}"
-        write_snapshot(conflicts.withColumn("batch_no", F.lit(batch_no)), f"{attempt}/quarantine")
-        write_snapshot(changes.withColumn("batch_no", F.lit(batch_no)), f"{attempt}/changes")
-        dim = write_snapshot(new_dim, f"{attempt}/dimension")
-        progress.record(spark, out, batch_no, attempt)
-    return dim.select(*COLUMNS)
-
-
-def change_sets(spark: SparkSession, out: str) -> DataFrame:
-    """The change sets of every batch applied in ``out``."""
-    schema = "customer_id BIGINT, name STRING, phone_number STRING, change STRING, batch_no INT"
-    done = progress.applied(spark, out)
-    if not done:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{attempt}/changes" for _, attempt in done])
-
-
-def load_customers(spark: SparkSession, base: str, out: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Apply every feed batch in ``batch_no`` order; returns (dimension, change sets)."""
-    out = out or work_dir(spark, "scd2_load_customers")
-    dim = apply_batches(spark, versions(spark, base), feed(spark, base), out)
-    return dim, change_sets(spark, out)
+    pending = batches.filter(F.col("batch_no") > done[-1][0]) if done else batches
+    if upto is not None:
+        pending = pending.filter(F.col("batch_no") <= upto)
+    last = pending.agg(F.max("batch_no")).first()[0]
+    if last is None:
+        return dim.select(*COLUMNS)
+    load = f"{out}/loads/{uuid.uuid4().hex}"
+    changes, conflicts = customer_changes(dim, pending)
+    write_snapshot(conflicts, f"{load}/quarantine")
+    new = write_snapshot(apply_changes(dim, write_snapshot(changes, f"{load}/changes")), f"{load}/dimension")
+    progress.record(spark, out, last, load)
+    return new
 
 
 def scd2_load_customers(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """The customer dimension after all feed batches, every version."""
-    return load_customers(spark, base, out)[0]
+    return apply_batches(spark, versions(spark, base), feed(spark, base), out or work_dir(spark, "scd2_load_customers"))
 
 
-def scd2_change_set_customers(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def scd2_change_set_customers(spark: SparkSession, base: str) -> DataFrame:
     """Per batch, the customers it adds a version for: new or changed."""
-    changes = load_customers(spark, base, out)[1]
+    changes, _ = customer_changes(versions(spark, base), feed(spark, base))
     return changes.select("batch_no", "customer_id", "name", "phone_number", "change")
 
 

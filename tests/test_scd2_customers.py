@@ -48,7 +48,7 @@ def test_load_matches_replay(spark, request, folder, tmp_path):
     assert len(added) == sum(1 for v in want_dim if v[5] is None)
     strip = lambda rows: sorted((tuple(r[:5]) for r in rows), key=repr)
     assert strip(got) == strip(want_dim)
-    got_changes = sorted((tuple(r) for r in customers.scd2_change_set_customers(spark, base, out=out).collect()), key=repr)
+    got_changes = sorted((tuple(r) for r in customers.scd2_change_set_customers(spark, base).collect()), key=repr)
     assert got_changes == sorted(want_changes, key=repr)
     # Later batches get greater keys.
     by_start = sorted(added, key=lambda r: (r.valid_from, r.surrogate_key))
@@ -77,12 +77,33 @@ def test_load_does_not_depend_on_the_session_time_zone(spark, sf, tmp_path):
     assert other == utc
 
 
-def test_surrogate_keys_are_dense_for_ids_at_both_ends(spark):
-    """Made-up customers whose ids are the least and greatest there are."""
-    from pyspark.sql import functions as F
+VERSIONS = "customer_id long, name string, phone_number string, valid_from timestamp_ntz, valid_to timestamp_ntz, surrogate_key long"
+FEED = "batch_no int, batch_ts timestamp_ntz, customer_id long, name string, phone_number string"
+
 
-    dim = spark.createDataFrame([], "customer_id long, name string, phone_number string, valid_from timestamp_ntz, valid_to timestamp_ntz, surrogate_key long")
+def test_surrogate_keys_are_dense_for_ids_at_both_ends(spark, tmp_path):
+    """Made-up customers whose ids are the least and greatest there are."""
     ids = [-(2**63), 0, 2**63 - 1]
-    batch = spark.createDataFrame([(i, "n", "p") for i in ids], "customer_id long, name string, phone_number string")
-    new, _, _ = customers.apply_batch(dim, batch, F.lit("2026-01-05 02:00:00").cast("timestamp_ntz"))
+    batch = spark.createDataFrame([(1, dt.datetime(2026, 1, 5, 2), i, "n", "p") for i in ids], FEED)
+    new = customers.apply_batches(spark, spark.createDataFrame([], VERSIONS), batch, str(tmp_path / "load"))
     assert sorted((r.customer_id, r.surrogate_key) for r in new.collect()) == list(zip(ids, [1, 2, 3]))
+
+
+def test_pending_batches_write_one_dimension_and_their_conflicts(spark, tmp_path):
+    """Made-up feed: one customer changes, returns and conflicts on the way."""
+    times = [dt.datetime(2026, 1, d, 2) for d in (5, 12, 19, 26)]
+    sent = [(1, 7, "Ann"), (2, 7, "Bea"), (2, 7, "Cid"), (3, 7, "Ann"), (4, 7, None), (1, 8, None), (2, 8, None), (3, 8, "")]
+    feed = spark.createDataFrame([(b, times[b - 1], i, n, "1") for b, i, n in sent], FEED)
+    start = spark.createDataFrame([(7, "Ann", "0", times[0] - dt.timedelta(days=9), OPEN, 5)], VERSIONS)
+    got = customers.apply_batches(spark, start, feed, str(tmp_path / "load")).orderBy("surrogate_key").collect()
+    second = dt.timedelta(seconds=1)
+    assert [tuple(r) for r in got] == [
+        (7, "Ann", "0", times[0] - dt.timedelta(days=9), times[0] - second, 5),
+        (7, "Ann", "1", times[0], times[3] - second, 6),
+        (8, None, "1", times[0], times[2] - second, 7),
+        (8, "", "1", times[2], OPEN, 8),
+        (7, None, "1", times[3], OPEN, 9),
+    ]
+    assert len(list((tmp_path / "load").glob("loads/*/dimension"))) == 1
+    quarantine = spark.read.parquet(str(tmp_path / "load" / "loads" / "*" / "quarantine"))
+    assert sorted(tuple(r) for r in quarantine.select("batch_no", "customer_id", "name").collect()) == [(2, 7, "Bea"), (2, 7, "Cid")]
