@@ -27,7 +27,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sediment.operators.dedup import split_conflicts
 from sediment.operators.graph import dense_numbers
 from sediment.operators.runs import first_of_runs
 from sediment.operators.scan import Scan, ordered_scan
@@ -51,12 +50,6 @@ def _tracked_struct(tracked: Sequence[str], prefix: str = "") -> Column:
     return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in tracked])
 
 
-def one_row_per_key(batch: DataFrame, key: str, tracked: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """(clean, conflicting): exact repeats count once; a key sent with
-    differing tracked values goes wholly to the second frame."""
-    return split_conflicts(batch.select(key, *tracked).dropDuplicates(), [key])
-
-
 def current_versions(dim: DataFrame, spec: Dimension) -> DataFrame:
     """Each key's current version (greatest ``version_order``) as ``__cur``."""
     cols = list(dict.fromkeys([*spec.version_order, *dim.columns]))

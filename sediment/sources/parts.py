@@ -28,10 +28,11 @@ class PartedTable:
     """A Parquet table under ``path`` whose rows lie in parts, one folder each.
 
     ``schema`` lists the columns without the part; ``part`` computes a row's
-    part, and ``kind`` is its SQL type.
+    part, and ``kind`` is its SQL type.  A table that is only added to, one part
+    a load, needs no ``part``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, part: Column, kind: str = "INT"):
+    def __init__(self, spark: SparkSession, path: str, schema: str, part: Column | None = None, kind: str = "INT"):
         self.spark, self.path, self.part = spark, path, part
         self.schema = f"{schema}, part {kind}"
 
@@ -56,6 +57,15 @@ class PartedTable:
         ``rows`` may be computed from the table itself: parts are exchanged
         when everything is written.  Rows are dealt out by part, and a part too
         large for one task is split."""
+        self._write(rows.withColumn("part", self.part))
+
+    def put(self, part: object, rows: DataFrame) -> None:
+        """Make ``rows`` the content of one part: a load that is repeated after
+        a stop puts its own part in place again.  No rows change nothing."""
+        kind = self.schema.rsplit(" ", 1)[1]
+        self._write(rows.withColumn("part", F.lit(part).cast(kind)))
+
+    def _write(self, rows: DataFrame) -> None:
         columns = self.spark.createDataFrame([], self.schema).columns
-        dealt = rows.withColumn("part", self.part).select(*columns).hint("rebalance", "part")
+        dealt = rows.select(*columns).hint("rebalance", "part")
         dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(self.path)
