@@ -11,6 +11,7 @@ is rejected as being in none of the languages.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -29,6 +30,8 @@ SAMPLE_TEXTS = 2500
 CALIBRATION = 5
 UNKNOWN = "und"
 CHUNK = 1 << 20
+# Letters of a longer text that are worked on at a time.
+PIECE = 1 << 20
 STEP = np.uint64(0x9E3779B97F4A7C15)
 SPACE = 32
 # Letters beyond which a longer text doesn't make its cross-entropy steadier.
@@ -63,6 +66,28 @@ def letter_stream(texts: list[str], order: int = ORDER) -> tuple[np.ndarray, np.
     return np.where(letters, codes, SPACE)[keep].astype(np.uint64), kept[starts]
 
 
+def letter_streams(texts: list[str], order: int = ORDER, piece: int = PIECE) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
+    """``letter_stream`` of ``texts`` with the places of those it holds.  Texts
+    beyond ``piece`` letters come alone and in several parts, each led by the
+    last letters of the part before it."""
+    short = [i for i, t in enumerate(texts) if len(t) <= piece]
+    if short:
+        yield short, *letter_stream([texts[i] for i in short], order)
+    for i in (i for i, t in enumerate(texts) if len(t) > piece):
+        text, start, before = texts[i].lower(), 0, None
+        while start < len(text):
+            end = start + piece
+            # A word and the space after it stay together.
+            if end < len(text) and text[end - 1].isalpha() and not text[end].isalpha():
+                end += 1
+            codes, starts = letter_stream([text[start:end]], order)
+            if before is not None:
+                codes[: order - 1] = before
+            before = codes[len(codes) - order + 1 :]
+            yield [i], codes, starts
+            start = end
+
+
 def gram_hashes(codes: np.ndarray, order: int) -> list[np.ndarray]:
     """By order, the hash of the n-gram that ends at each letter; places
     before the first whole n-gram hold no meaning."""
@@ -140,13 +165,20 @@ class LanguageModels:
             np.log(unseen).astype(np.float32),
         )
 
-    def cross_entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def cross_entropies(self, texts: list[str], piece: int = PIECE) -> tuple[np.ndarray, np.ndarray]:
         """Per text, nats per letter in each language, and its letters."""
+        sums, n = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), np.int64)
+        for which, codes, starts in letter_streams(texts, len(self.keys), piece):
+            sums[which] += np.add.reduceat(self.letter_scores(codes, starts), starts[:-1], axis=0, dtype=np.float64)
+            n[which] += np.diff(starts) - (len(self.keys) - 1)
+        return -sums / np.maximum(n, 1)[:, None], n
+
+    def letter_scores(self, codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The log-probability of each letter in each language."""
         order = len(self.keys)
-        codes, starts = letter_stream(texts, order)
         hashes = gram_hashes(codes, order)
         score = np.zeros((len(codes) + 1, len(self.languages)), np.float32)
-        # Leading spaces are context only.
+        # The letters that lead a text are context only.
         lead = np.zeros(len(codes), bool)
         for i in range(order - 1):
             lead[starts[:-1] + i] = True
@@ -159,9 +191,7 @@ class LanguageModels:
                 at, found = find(self.keys[k - 1], hashes[k - 1][left - 1])
                 score[left[found]] += self.back_off[k - 1][at[found]]
         score[left] += self.unseen
-        n = np.diff(starts) - (order - 1)
-        sums = np.add.reduceat(score, starts[:-1], axis=0, dtype=np.float64) if len(texts) else np.zeros((0, len(self.languages)))
-        return -sums / np.maximum(n, 1)[:, None], n
+        return score
 
 
 def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -229,15 +259,15 @@ def fit_languages(labelled: DataFrame, id_col: str, text_col: str, lang_col: str
         texts = part.column("text").to_pylist()
         out: list[tuple[str, str, int]] = []
         for lang in sorted(set(langs)):
-            codes, starts = letter_stream([t for t, k in zip(texts, langs) if k == lang])
-            whole = np.ones(len(codes), bool)
-            for i in range(ORDER - 1):
-                whole[starts[:-1] + i] = False
-            ends = np.flatnonzero(whole)
-            _, first, n = np.unique(gram_hashes(codes, ORDER)[-1][ends], return_index=True, return_counts=True)
-            grams = np.stack([codes[ends[first] - i] for i in range(ORDER - 1, -1, -1)], axis=1)
-            flat = grams.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
-            out += [(lang, flat[ORDER * i : ORDER * (i + 1)], int(c)) for i, c in enumerate(n)]
+            for _, codes, starts in letter_streams([t for t, k in zip(texts, langs) if k == lang]):
+                whole = np.ones(len(codes), bool)
+                for i in range(ORDER - 1):
+                    whole[starts[:-1] + i] = False
+                ends = np.flatnonzero(whole)
+                _, first, n = np.unique(gram_hashes(codes, ORDER)[-1][ends], return_index=True, return_counts=True)
+                grams = np.stack([codes[ends[first] - i] for i in range(ORDER - 1, -1, -1)], axis=1)
+                flat = grams.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+                out += [(lang, flat[ORDER * i : ORDER * (i + 1)], int(c)) for i, c in enumerate(n)]
         lang, gram, n = zip(*out) if out else ((), (), ())
         return [pa.array(lang, pa.string()), pa.array(gram, pa.string()), pa.array(n, pa.int64())]
 

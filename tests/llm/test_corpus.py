@@ -18,7 +18,7 @@ import corpus_pipeline
 from sediment.llm import embedding_dedup
 from sediment.llm.embedding_dedup import near_vectors
 from sediment.llm.exact_dedup import CountingQuotientFilter, exact_duplicates
-from sediment.llm.language_id import document_languages, keep_known_languages, predict_languages
+from sediment.llm.language_id import document_languages, fit_languages, keep_known_languages, predict_languages
 from sediment.llm.mixing import mix_sources
 from sediment.llm.packing import pack_documents, plan_places
 from sediment.llm.quality import rate_quality
@@ -193,6 +193,53 @@ def test_languages(docs, none, texts):
     assert predict_languages(none, docs).count() == 0
 
 
+def test_long_texts_are_judged_in_pieces(docs, texts):
+    models, _ = fit_languages(docs, "doc_id", "text", "lang")
+    some = [t or "" for _, t, *_ in texts] + ["ΟΔΥΣΣΕΥΣ der " * 9, "x" * 50, "a  b, c.  " * 9]
+    whole, letters = models.cross_entropies(some)
+    for piece in (1, 3, 20):
+        again, counted = models.cross_entropies(some, piece)
+        assert np.allclose(whole, again) and (letters == counted).all()
+
+
+def test_languages_match_a_plain_model(docs, texts):
+    """Interpolated Kneser-Ney written out for one text at a time."""
+    models, _ = fit_languages(docs, "doc_id", "text", "lang")
+    letters = lambda t: "   " + " ".join("".join(c if c.isalpha() else " " for c in t.lower()).split())
+    learned = defaultdict(Counter)
+    for _, t, lang, _ in texts:
+        s = letters(t or "") + (" " if t and not t[-1].isalpha() and any(map(str.isalpha, t)) else "")
+        learned[lang].update(s[i - 3 : i + 1] for i in range(3, len(s)))
+    every = {g for c in learned.values() for g in c}
+    kinds = len({g[-1] for g in every} | {g[0] for g in every} | {g[1] for g in every} | {g[2] for g in every})
+
+    def chances(counts):
+        levels = [counts]
+        for _ in range(3):
+            levels.insert(0, Counter(g[1:] for g in levels[0]))
+        return levels
+
+    def chance(levels, gram):
+        c = levels[len(gram) - 1]
+        once, twice = (sum(n == k for n in c.values()) for k in (1, 2))
+        cut = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
+        less = max(c[gram] - cut, 0)
+        if len(gram) == 1:
+            total = sum(c.values())
+            return less / total + max(cut * len(c) / total / (kinds + 1000), 1e-4)
+        after = [n for g, n in c.items() if g[:-1] == gram[:-1]]
+        if not after:
+            return chance(levels, gram[1:])
+        return less / sum(after) + cut * len(after) / sum(after) * chance(levels, gram[1:])
+
+    text = "the house über water"
+    s = letters(text)
+    for k, lang in enumerate(models.languages):
+        levels = chances(learned[lang])
+        want = -np.mean([np.log(chance(levels, s[i - 3 : i + 1])) for i in range(3, len(s))])
+        assert models.cross_entropies([text])[0][0, k] == pytest.approx(want, rel=1e-3)
+
+
 def test_languages_without_labels(docs, none, texts):
     for labelled in (none, docs.withColumn("lang", F.lit(None).cast("string")), docs.filter("doc_id = 63")):
         got = predict_languages(docs, labelled).collect()
@@ -257,8 +304,13 @@ def test_toxicity_and_quality_on_unseen_texts(spark):
             labels.append((i, 0 if junk else 1, int(bad)))
     docs = spark.createDataFrame([*rows, (1000, None, None, None, 0, "")], SCHEMA)
     marks = spark.createDataFrame(labels, "doc_id long, quality int, toxic int").withColumn("junk", 1 - F.col("quality"))
-    got = {g.doc_id: g.toxic_score for g in label_categories(docs, marks, ["junk", "toxic"]).collect()}
+    rated = label_categories(docs, marks, ["junk", "toxic"]).collect()
+    got = {g.doc_id: g.toxic_score for g in rated}
     assert len(got) == 601 and all((got[i] > 0.3) == (i % 5 == 0) for i in range(0, 600, 2))
+    assert all(g.is_toxic == (g.doc_id % 5 == 0) for g in rated if g.doc_id < 600)
+    assert sorted(rated) == sorted(label_categories(docs.repartition(7), marks.repartition(3), ["junk", "toxic"]).collect())
+    assert label_categories(docs.limit(0), marks, ["junk", "toxic"]).count() == 0
+    assert {(g.toxic_score, g.is_toxic) for g in label_categories(docs, marks.limit(0), ["junk", "toxic"]).collect()} == {(0.5, False)}
     kept = {g.doc_id: g.kept for g in rate_quality(docs, marks, "source", "lang").collect()}
     assert len(kept) == 601 and all(kept[i] == (i % 7 != 0) for i in range(0, 600, 2))
     assert rate_quality(docs.limit(0), marks, "source", "lang").count() == 0
