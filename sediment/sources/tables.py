@@ -47,15 +47,15 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
-def read_stream(spark: SparkSession, base: str, name: str, max_files: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one project table as a file stream with its declared schema.
 
+    A micro-batch takes all files that have arrived since the last one.  Each
+    reads and replaces the state that its rows belong to, so a backlog that was
+    taken file by file would cost its number of files times the whole state.
+
     The file source watches folders; the table path is given as a one-name
     pattern so that a table stored as a single file streams as well.
     """
     path = table_path(base, name)
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(path[:-1] + "[" + path[-1] + "]")
-    )
+    return spark.readStream.schema(SCHEMAS[name]).parquet(path[:-1] + "[" + path[-1] + "]")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sediment.plans import changes, customers, sites, subscriptions
+from sediment.sources.tables import read_table
 from sediment.streaming import jobs
 from tests.oracle import assert_same
 
@@ -150,3 +151,14 @@ def test_dimension_stream_stopped_inside_a_batch(spark, sf, tmp_path):
         got = jobs.streaming_scd2_customers(spark, str(src), out=out)
     keyless = lambda df: df.drop("surrogate_key")
     assert_same(keyless(got), rows(keyless(customers.scd2_load_customers(spark, sf, out=str(tmp_path / "b")))))
+
+
+@pytest.mark.parametrize("job, table", [
+    (jobs.streaming_fraud_flags, "site_hours"),
+])
+def test_waiting_files_are_one_micro_batch(spark, sf, tmp_path, job, table):
+    """State is read and replaced once for a backlog, not once for each of its files."""
+    for name in {table, "site_rules"}:
+        read_table(spark, sf, name).repartition(3).write.parquet(str(tmp_path / "src" / f"{name}.parquet"))
+    job(spark, str(tmp_path / "src"), out=str(tmp_path / "s"))
+    assert [f.name for f in (tmp_path / "s" / "_checkpoint" / "commits").glob("[0-9]*")] == ["0"]
