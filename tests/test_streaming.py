@@ -155,6 +155,7 @@ def test_dimension_stream_stopped_inside_a_batch(spark, sf, tmp_path):
 
 @pytest.mark.parametrize("job, table", [
     (jobs.streaming_fraud_flags, "site_hours"),
+    (jobs.streaming_change_log_collapse, "row_changes"),
     (jobs.streaming_attribute_history, "attribute_log"),
     (jobs.streaming_hourly_site_totals, "site_hours"),
     (jobs.streaming_referral_components, "subscriptions"),
