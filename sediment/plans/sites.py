@@ -217,8 +217,18 @@ def site_rules_check(spark: SparkSession, base: str) -> DataFrame:
 
 
 def site_last_day_summary(spark: SparkSession, base: str) -> DataFrame:
-    """Users, hourly rows and events of each site on its most recent day."""
-    per_user = hourly(site_hours(spark, base)).groupBy("site", F.to_date("ts_hour").alias("day"), "user_id").agg(
+    """Users, hourly rows and events of each site on its most recent day.
+
+    The last days come first, from one small row per site and task, so that
+    only the rows of those days are reduced to hours and users."""
+    counted = site_hours(spark, base).filter(F.col("num_of_events").isNotNull())
+    last = counted.groupBy("site").agg(F.max(F.to_date("ts_hour")).alias("day"))
+    # Structs keep rows without a site or an hour together.
+    of_last = join_small(
+        counted.withColumn("__day", F.struct("site", F.to_date("ts_hour").alias("day"))),
+        last.select(F.struct("site", "day").alias("__day")), "__day", "left_semi",
+    ).drop("__day")
+    per_user = hourly(of_last).groupBy("site", F.to_date("ts_hour").alias("day"), "user_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("num_of_events").alias("total"),
         F.min("num_of_events").alias("least"), F.max("num_of_events").alias("most"),
     )

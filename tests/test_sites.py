@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 
 from sediment.plans import sites
+from sediment.sources.tables import SCHEMAS
 from tests.oracle import assert_same, duck_rows
 
 CASES = [
@@ -76,3 +77,14 @@ def test_hourly_combines_copies_before_the_shuffle(spark, sf):
     plan = sites.hourly(sites.site_hours(spark, sf))._jdf.queryExecution().executedPlan().toString()
     below = plan[plan.rindex("Exchange hashpartitioning"):]
     assert "HashAggregate" in below
+
+
+def test_only_last_days_are_summed_by_hour(spark, tmp_path, monkeypatch):
+    at = lambda day, hour=0: dt.datetime(2025, 1, day, hour, 15)
+    made_up = [(u, "a", 2, at(d), at(d, 1)) for u in (1, 2) for d in range(1, 20)] + [(3, "b", 5, at(4), at(4)), (3, "b", None, at(9), at(9))]
+    spark.createDataFrame(made_up, SCHEMAS["site_hours"]).write.parquet(str(tmp_path / "site_hours.parquet"))
+    reduced, hourly = [], sites.hourly
+    monkeypatch.setattr(sites, "hourly", lambda rows: reduced.append(rows.count()) or hourly(rows))
+    want = [("a", dt.date(2025, 1, 19), 2, 2, 4, 2, 2, 2.0), ("b", dt.date(2025, 1, 4), 1, 1, 5, 5, 5, 5.0)]
+    assert_same(sites.site_last_day_summary(spark, str(tmp_path)), want)
+    assert reduced == [3]
