@@ -5,6 +5,11 @@ beginnings a text has, and the probabilities of the categories before it.
 While learning, those come from models that hadn't seen the text (out-of-fold),
 so that later models learn how far earlier ones can be trusted.  The same
 predictions give the score from which a text belongs to a category.
+
+All labelled texts are learned from.  They are dealt into groups that a task
+can hold, each group fits a chain of its own, and the chains' weights are
+averaged ("Efficient Large-Scale Distributed Training of Conditional Maximum
+Entropy Models", Mann et al., 2009).
 """
 
 from __future__ import annotations
@@ -19,11 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sediment.llm.corpus import field, map_texts, read_corpus
+from sediment.llm.bitmaps import key_bitmap
+from sediment.llm.corpus import field, map_texts, read_corpus, staged
 from sediment.llm.linear import SparseRows, fit_sparse, logit, sigmoid
 
-# Labelled texts that the chain is fitted to, at most about.
-SAMPLE_TEXTS = 8000
+# Labelled texts that one chain is fitted to, about.
+GROUP_TEXTS = 8000
 FOLDS = 3
 HASH_BITS = 20
 STEM = 5
@@ -102,36 +108,73 @@ def fit_chain(rows: list[np.ndarray], labels: np.ndarray, folds: int = FOLDS) ->
     return chain, [least_score(p, y) for p, y in zip(before.T, labels.T)]
 
 
+# Numbers of a chain beside the weights of features, which are numbered from 0:
+# a category's least score, and from EXTRA downwards the weights of its columns.
+LEAST, EXTRA = -1, -2
+
+
+def fit_group(group: pa.Table) -> pa.Table:
+    """The chain of one group of labelled texts, a row for each number."""
+    # Folds and sums follow the ids, not the order of arrival.
+    group = group.sort_by("draw")
+    rows = [np.array(r, np.int64) for r in group.column("features").to_pylist()]
+    chain, least = fit_chain(rows, np.array(group.column("marks").to_pylist()).reshape(len(rows), -1))
+    numbers = [
+        (np.r_[np.flatnonzero(m.places >= 0), LEAST, EXTRA - np.arange(len(m.extra))], np.r_[m.weights[m.places[m.places >= 0]], k, m.extra])
+        for m, k in zip(chain, least)
+    ]
+    category = np.repeat(np.arange(len(numbers)), [len(n) for n, _ in numbers])
+    return pa.table({"category": category, "number": np.concatenate([n for n, _ in numbers]), "value": np.concatenate([v for _, v in numbers])})
+
+
+def mean_chain(fitted: DataFrame, n_categories: int) -> tuple[list[Model], list[float]]:
+    """The mean of all groups' chains.  A feature that a group has not chosen
+    has no weight there.  Hashing bounds the features, so the result is small."""
+    # Sorted, so that the sums don't follow the order of arrival.
+    total = F.aggregate(F.sort_array(F.collect_list("value")), F.lit(0.0), lambda a, b: a + b)
+    sums = fitted.groupBy("category", "number").agg(total.alias("total"), F.count(F.lit(1)).alias("n")).toArrow().sort_by([("category", "ascending"), ("number", "ascending")])
+    category, number, total, n = (sums.column(c).to_numpy() for c in ("category", "number", "total", "n"))
+    chain, least = [], []
+    for k in range(n_categories if len(number) else 0):
+        own = category == k
+        at, mean = number[own], total[own] / n[own & (number == LEAST)][0]
+        places = np.full(1 << HASH_BITS, -1, np.int32)
+        places[at[at >= 0]] = np.arange((at >= 0).sum())
+        chain.append(Model(places, mean[at >= 0], mean[at <= EXTRA][::-1]))
+        least.append(float(mean[at == LEAST][0]))
+    return chain, least
+
+
 def label_categories(
-    docs: DataFrame, labels: DataFrame, categories: Sequence[str], id_col: str = "doc_id", text_col: str = "text", sample: int = SAMPLE_TEXTS
+    docs: DataFrame, labels: DataFrame, categories: Sequence[str], id_col: str = "doc_id", text_col: str = "text", group_texts: int = GROUP_TEXTS
 ) -> DataFrame:
     """``(<id>, <category>_score..., is_<category>...)`` for every row of ``docs``.
 
     ``labels`` has the id and, per category, 0 or 1 (null counts as 0); the
-    chain follows the order of ``categories`` and is fitted to about
-    ``sample`` labelled texts, chosen by a hash of their id.  Null text has no
-    words; repeated rows are scored each; other columns are ignored.  Without
-    any labelled text every score is one half and no category applies.
+    chain follows the order of ``categories`` and is fitted to all labelled
+    texts, in groups of about ``group_texts``.  Null text has no words; repeated
+    rows are scored each; other columns are ignored.  Without any labelled text
+    every score is one half and no category applies.
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
-    share = min(1.0, sample / max(1, labels.count()))
-    drawn = lambda c: F.pmod(F.xxhash64(c, F.lit("label")), F.lit(1 << 20)) < int(share * (1 << 20))
-    marks = labels.filter(drawn(F.col(id_col))).select(
-        F.col(id_col).alias("doc"), F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in categories]).alias("marks")
+    marks = labels.select(
+        F.col(id_col).cast(docs.schema[id_col].dataType).alias("doc"),
+        F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in categories]).alias("marks"),
     )
+    bitmap = docs.sparkSession.sparkContext.broadcast(key_bitmap(staged(marks.select(F.xxhash64("doc").alias("key")), "labelled-ids"), "key"))
 
     def describe(part: pa.RecordBatch) -> list[pa.Array]:
-        rows = [word_features(t) for t in part.column("text").to_pylist()]
-        return [part.column("draw"), pa.array(rows, pa.list_(pa.int64())), part.column("marks")]
-
-    schema = [T.StructField("draw", T.LongType()), T.StructField("features", T.ArrayType(T.LongType())), T.StructField("marks", T.ArrayType(T.DoubleType()))]
-    known = map_texts(texts.filter(drawn(F.col("doc"))).join(marks, "doc").select(F.xxhash64("doc", "text").alias("draw"), "text", "marks"), "text", describe, schema).toArrow()
-    # Folds and sums follow the ids, not the order of arrival.
-    known = known.sort_by("draw")
-    rows = [np.array(r, np.int64) for r in known.column("features").to_pylist()]
-    chain = docs.sparkSession.sparkContext.broadcast(
-        fit_chain(rows, np.array(known.column("marks").to_pylist()).reshape(-1, len(categories))) if rows else ([], [])
-    )
+        part = part.filter(pa.array(bitmap.value.may_hold(part.column("key").to_numpy())))
+        return [part.column("doc"), part.column("draw"), pa.array([word_features(t) for t in part.column("text").to_pylist()], pa.list_(pa.int32()))]
+
+    # Only labelled texts are described, and only their features move.
+    schema = [field(docs, id_col, "doc"), T.StructField("draw", T.LongType()), T.StructField("features", T.ArrayType(T.IntegerType()))]
+    keyed = texts.select("doc", "text", F.xxhash64("doc").alias("key"), F.xxhash64("doc", "text").alias("draw"))
+    known = map_texts(keyed, "text", describe, schema).join(marks, "doc").drop("doc")
+    groups = max(1, round(labels.count() / group_texts))
+    dealt = known.withColumn("group", F.pmod("draw", F.lit(groups))).repartition(groups, "group")
+    fitted = dealt.groupBy("group").applyInArrow(fit_group, "category long, number long, value double")
+    chain = docs.sparkSession.sparkContext.broadcast(mean_chain(fitted, len(categories)))
 
     def score(part: pa.RecordBatch) -> list[pa.Array]:
         rows = [word_features(t) for t in part.column("text").to_pylist()]

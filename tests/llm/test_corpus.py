@@ -316,6 +316,20 @@ def test_toxicity_and_quality_on_unseen_texts(spark):
     assert rate_quality(docs.limit(0), marks, "source", "lang").count() == 0
 
 
+def test_each_labelled_text_counts_in_every_category_model(spark):
+    r = random.Random(10)
+    texts = [(i, sentence(r, "en", 30) + (" blorg" if i % 4 == 0 else "")) for i in range(300)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+
+    def scores(changed=None):
+        marks = spark.createDataFrame([(i, int(i % 4 == 0) ^ int(i == changed)) for i, _ in texts], "doc_id long, rude int")
+        return {d.doc_id: (d.rude_score, d.is_rude) for d in label_categories(docs, marks, ["rude"], group_texts=60).collect()}
+
+    whole = scores()
+    assert all(whole[i][1] == (i % 4 == 0) for i in range(300))
+    assert all(scores(i)[299] != whole[299] for i in (1, 50, 123, 200))
+
+
 def test_stages_judge_rows_without_ids_one_by_one(spark, tmp_path):
     r = random.Random(9)
     words = [sentence(r, "en", 80) for _ in range(40)]
