@@ -113,12 +113,20 @@ def fit_chain(rows: list[np.ndarray], labels: np.ndarray, folds: int = FOLDS) ->
 LEAST, EXTRA = -1, -2
 
 
-def fit_group(group: pa.Table) -> pa.Table:
-    """The chain of one group of labelled texts, a row for each number."""
+FITTED = "category long, number long, value double"
+
+
+def fit_group(texts: pa.Table, marks: pa.Table) -> pa.Table:
+    """The chain of one group of texts and their marks, a row for each number."""
+    # Arrow joins no lists, so their places are joined.
+    texts, marks = (t.append_column(at, pa.array(np.arange(len(t)))) for t, at in ((texts, "text_at"), (marks, "mark_at")))
+    both = texts.select(["doc", "draw", "text_at"]).join(marks.select(["doc", "mark_at"]), "doc", join_type="inner", use_threads=False)
+    if not len(both):
+        return pa.table({"category": pa.array([], pa.int64()), "number": pa.array([], pa.int64()), "value": pa.array([], pa.float64())})
     # Folds and sums follow the ids, not the order of arrival.
-    group = group.sort_by("draw")
-    rows = [np.array(r, np.int64) for r in group.column("features").to_pylist()]
-    chain, least = fit_chain(rows, np.array(group.column("marks").to_pylist()).reshape(len(rows), -1))
+    both = both.sort_by("draw")
+    rows = [np.array(r, np.int64) for r in texts.column("features").take(both.column("text_at")).to_pylist()]
+    chain, least = fit_chain(rows, np.array(marks.column("marks").take(both.column("mark_at")).to_pylist()).reshape(len(rows), -1))
     numbers = [
         (np.r_[np.flatnonzero(m.places >= 0), LEAST, EXTRA - np.arange(len(m.extra))], np.r_[m.weights[m.places[m.places >= 0]], k, m.extra])
         for m, k in zip(chain, least)
@@ -127,6 +135,17 @@ def fit_group(group: pa.Table) -> pa.Table:
     return pa.table({"category": category, "number": np.concatenate([n for n, _ in numbers]), "value": np.concatenate([v for _, v in numbers])})
 
 
+def fit_groups(texts: DataFrame, marks: DataFrame, groups: int) -> DataFrame:
+    """The chains of ``groups`` groups of labelled texts.
+
+    Texts and marks are dealt by their id and meet within the group, so that
+    features, the bulk of the data, move once.  There are more partitions than
+    groups, so that few groups wait for another."""
+    group = F.pmod(F.xxhash64("doc"), F.lit(groups))
+    texts, marks = (df.withColumn("group", group).repartition(4 * groups, "group").groupBy("group") for df in (texts, marks))
+    return texts.cogroup(marks).applyInArrow(fit_group, FITTED)
+
+
 def mean_chain(fitted: DataFrame, n_categories: int) -> tuple[list[Model], list[float]]:
     """The mean of all groups' chains.  A feature that a group has not chosen
     has no weight there.  Hashing bounds the features, so the result is small."""
@@ -170,10 +189,7 @@ def label_categories(
     # Only labelled texts are described, and only their features move.
     schema = [field(docs, id_col, "doc"), T.StructField("draw", T.LongType()), T.StructField("features", T.ArrayType(T.IntegerType()))]
     keyed = texts.select("doc", "text", F.xxhash64("doc").alias("key"), F.xxhash64("doc", "text").alias("draw"))
-    known = map_texts(keyed, "text", describe, schema).join(marks, "doc").drop("doc")
-    groups = max(1, round(labels.count() / group_texts))
-    dealt = known.withColumn("group", F.pmod("draw", F.lit(groups))).repartition(groups, "group")
-    fitted = dealt.groupBy("group").applyInArrow(fit_group, "category long, number long, value double")
+    fitted = fit_groups(map_texts(keyed, "text", describe, schema), marks, max(1, round(labels.count() / group_texts)))
     chain = docs.sparkSession.sparkContext.broadcast(mean_chain(fitted, len(categories)))
 
     def score(part: pa.RecordBatch) -> list[pa.Array]:

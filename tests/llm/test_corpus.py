@@ -26,7 +26,7 @@ from sediment.llm.repeated_text import remove_repeated_text
 from sediment.llm.simhash_dedup import near_duplicates
 from sediment.llm.token_counts import count_tokens
 from sediment.llm.tokens import tokenizer_text
-from sediment.llm.toxicity import label_categories
+from sediment.llm.toxicity import fit_groups, label_categories
 
 SCHEMA = "doc_id long, text string, lang string, source string, fp long, row string"
 WORDS = {"en": "the of and there with house water tree under light".split(), "de": "der und schön über straße haus wasser baum licht für".split()}
@@ -330,6 +330,19 @@ def test_each_labelled_text_counts_in_every_category_model(spark):
     assert all(scores(i)[299] != whole[299] for i in (1, 50, 123, 200))
 
 
+def test_features_of_labelled_texts_move_once(spark):
+    """Texts meet their marks in the groups that models are fitted to.  Some ids
+    stand on one side only, and one text comes twice."""
+    ids = [*range(10, 90), 30, None]
+    texts = spark.createDataFrame([(i, k, [1, 2 + k % 2]) for k, i in enumerate(ids)], "doc long, draw long, features array<int>")
+    marks = spark.createDataFrame([(i, [float(i % 2)]) for i in range(100)], "doc long, marks array<double>")
+    fitted = fit_groups(texts, marks, 3)
+    plan = fitted._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
+    assert fitted.filter("number = -1").count() == 3
+    assert fit_groups(texts, marks.filter("doc > 95"), 3).count() == 0
+
+
 def test_stages_judge_rows_without_ids_one_by_one(spark, tmp_path):
     r = random.Random(9)
     words = [sentence(r, "en", 80) for _ in range(40)]
