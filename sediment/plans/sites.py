Reduce the hourly rows once in invalid_traffic_by_site

Symptom: invalid_traffic_by_site shuffled far more than it read: site_hours was reduced to hourly rows twice, once for the fraud flags and once for the table that gets the marks, and both results were then moved again by user and site.
Evidence: Over 3.6 million rows the job wrote and read 524 MB of shuffle, in two equal chains of 92, 74 and 80 MB and 31 MB for the daily report, which moved a row per user and day.
Fix: The hourly rows are reduced once and kept on disk by user and site until the marked table is written. The streaks and the join with the flags read them there. The flags are written first, so Spark picks the join by their size and broadcasts them only below the session's limit. The report tells only flagged users apart, so all other rows are summed up before they move.
Effect: at 1 GB of input CPU 953 -> 724 s, shuffle 5.67 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.98 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 538 -> 537 MB; at 6 GB of input CPU 4759 -> 2865 s, shuffle 34.43 -> 16.45 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 5.76 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1037 -> 640 s, shuffle 5.15 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.92 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 605 -> 537 MB.

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from sediment.functions.text import hour_start
 from sediment.operators.joins import join_small
@@ -95,9 +96,11 @@ def user_site_streaks(spark: SparkSession, base: str) -> DataFrame:
     return streaks(hourly(site_hours(spark, base)))
 
 
-def fraud_flags(spark: SparkSession, base: str) -> DataFrame:
+def fraud_flags(spark: SparkSession, base: str, hours: DataFrame | None = None) -> DataFrame:
+    """Users flagged for fraud per site; a job that has the hourly rows already
+    passes them as ``hours``."""
     rules = site_rules(spark, base).filter(F.col("apply_rule") == FRAUD)
-    return flag_streaks(streaks(hourly(site_hours(spark, base))), rules)
+    return flag_streaks(streaks(hourly(site_hours(spark, base)) if hours is None else hours), rules)
 
 
 def fraud_streak_flags(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -242,18 +245,26 @@ def site_last_day_summary(spark: SparkSession, base: str) -> DataFrame:
 def invalid_traffic_by_site(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Each site's daily events and the share from users flagged for fraud
     there.  The hourly rows are written with their mark (``flagged``)."""
-    flags = fraud_flags(spark, base).select("user_id", "site", F.lit(True).alias("flagged"))
-    hours = hourly(site_hours(spark, base)).join(flags, ["user_id", "site"], "left")
-    out = out or work_dir(spark, "invalid_traffic_by_site")
-    marked = write_snapshot(hours.withColumn("flagged", F.coalesce("flagged", F.lit(False))), out)
-    per_user = marked.groupBy("site", F.to_date("ts_hour").alias("day"), "user_id", "flagged").agg(
-        F.sum("num_of_events").alias("total")
-    )
+    # Kept on disk by user and site until they are written: the streaks and the
+    # join with the flags both read them without moving them again.  Sorted,
+    # they take less room there and in the written table.
+    hours = hourly(site_hours(spark, base)).repartition("user_id", "site").sortWithinPartitions("user_id", "site", "ts_hour")
+    hours = hours.persist(StorageLevel.DISK_ONLY)
+    try:
+        # Written, so that Spark knows the size of the list and picks the join by it.
+        flags = write_snapshot(fraud_flags(spark, base, hours), work_dir(spark, "fraud-flags"))
+        flags = flags.select("user_id", "site", F.lit(True).alias("flagged"))
+        marked = hours.join(flags, ["user_id", "site"], "left").withColumn("flagged", F.coalesce("flagged", F.lit(False)))
+        marked = write_snapshot(marked, out or work_dir(spark, "invalid_traffic_by_site"))
+    finally:
+        hours.unpersist()
+    # Only flagged users are told apart; all other rows of a site's day are
+    # summed up in each task before they move.
     share = F.when(F.col("total_events") != 0, F.col("flagged_events") / F.col("total_events"))
-    return per_user.groupBy("site", "day").agg(
-        F.sum("total").alias("total_events"),
-        F.sum(F.when(F.col("flagged"), F.col("total")).otherwise(0)).alias("flagged_events"),
-        F.count_if("flagged").alias("flagged_users"),
+    return marked.groupBy("site", F.to_date("ts_hour").alias("day")).agg(
+        F.sum("num_of_events").alias("total_events"),
+        F.sum(F.when(F.col("flagged"), F.col("num_of_events")).otherwise(0)).alias("flagged_events"),
+        F.countDistinct(F.when(F.col("flagged"), F.col("user_id"))).alias("flagged_users"),
     ).withColumn("flagged_share", share)
 
 

@@ -88,3 +88,28 @@ def test_only_last_days_are_summed_by_hour(spark, tmp_path, monkeypatch):
     want = [("a", dt.date(2025, 1, 19), 2, 2, 4, 2, 2, 2.0), ("b", dt.date(2025, 1, 4), 1, 1, 5, 5, 5, 5.0)]
     assert_same(sites.site_last_day_summary(spark, str(tmp_path)), want)
     assert reduced == [3]
+
+
+def test_marked_hours_are_reduced_once(spark, tmp_path, monkeypatch):
+    """Made-up hours with a repeated row, a split hour, a missing count and missing keys."""
+    at = lambda day, hour: dt.datetime(2025, 1, day, hour, 15)
+    hours = [
+        *[(u, "a", 3, at(1, h), at(2, 0)) for u in (1, 2) for h in range(3)], (1, "a", 3, at(1, 0), at(2, 0)),
+        (1, "a", 4, at(1, 0), at(2, 1)), (1, "a", 5, at(2, 9), at(3, 0)), (1, "b", 7, at(1, 5), at(2, 0)), (3, "a", 1, at(1, 5), at(2, 0)),
+        (3, "a", None, at(3, 5), at(4, 0)), (4, "a", 0, at(4, 5), at(5, 0)), *[(None, "a", 9, at(1, h), at(2, 0)) for h in range(3)],
+        *[(5, None, 9, at(1, h), at(2, 0)) for h in range(3)],
+    ]
+    spark.createDataFrame(hours, SCHEMAS["site_hours"]).write.parquet(str(tmp_path / "site_hours.parquet"))
+    rules = [("a", "fraud", 9, 3), ("a", "fraud", 5, 2), (None, "fraud", 1, 1), ("b", "other", 1, 1)]
+    spark.createDataFrame(rules, SCHEMAS["site_rules"]).write.parquet(str(tmp_path / "site_rules.parquet"))
+    reduced, hourly = [], sites.hourly
+    monkeypatch.setattr(sites, "hourly", lambda rows: reduced.append(1) or hourly(rows))
+    report = sites.invalid_traffic_by_site(spark, str(tmp_path), str(tmp_path / "marked"))
+    day = lambda n: dt.date(2025, 1, n)
+    assert_same(report, [
+        ("a", day(1), 50, 22, 2, 0.44), ("a", day(2), 5, 5, 1, 1.0), ("a", day(4), 0, 0, 0, None), ("b", day(1), 7, 0, 0, 0.0),
+        (None, day(1), 27, 0, 0, 0.0),
+    ])
+    marks = spark.read.parquet(str(tmp_path / "marked")).groupBy("user_id", "site", "flagged").count()
+    assert_same(marks, [(1, "a", True, 4), (2, "a", True, 3), (1, "b", False, 1), (3, "a", False, 1), (4, "a", False, 1), (None, "a", False, 3), (5, None, False, 3)])
+    assert len(reduced) == 1
