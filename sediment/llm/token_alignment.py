@@ -290,6 +290,10 @@ def align_tokenizers(
             counts, digests, (row, pair, links) = align_texts([t.decode("utf-8", "replace") for t in byte_texts(part, "text")], own)
             # One row has the batch's pairs, all refer to them by position.
             pairs, position, holders = np.unique(pair, return_inverse=True, return_counts=True)
+            # Equal numbers of links stand together in a document's list, which
+            # then compresses far better when it is written and shuffled.
+            order = np.argsort(row << PAIR_BITS | links, kind="stable")
+            position, links = position[order], links[order]
             n, ends = len(part), np.searchsorted(row, np.arange(len(part) + 1)).astype(np.int32)
             first = pa.array(np.r_[0, np.full(n, len(pairs))].astype(np.int32))
             yield pa.RecordBatch.from_arrays(

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sediment.llm import token_alignment
 from sediment.llm.hard_negatives import Candidates, bit_planes, mine_hard_negatives, scores, subset_sums
 from sediment.llm.token_alignment import BYTE_PIECE, align_tokenizers
 from sediment.llm.tokens import byte_letters
@@ -97,6 +98,16 @@ def test_alignment_equals_brute_force(docs, texts):
     assert align_tokenizers(docs.limit(0)).collect() == []
 
 
+def test_alignment_lists_equal_link_counts_together(docs, monkeypatch):
+    """Runs of one value keep the lists small where they are stored and moved."""
+    stored, staged = {}, token_alignment.staged
+    monkeypatch.setattr(token_alignment, "staged", lambda df, job: stored.setdefault(job, staged(df, job)))
+    align_tokenizers(docs)
+    links = [r.links for r in stored["aligned-tokens"].select("links").collect()]
+    assert len({n for own in links for n in own}) > 2
+    assert all(own == sorted(own) for own in links)
+
+
 def test_windows_hold_every_token_once_without_padding(docs, texts):
     library = tokenizer("word_bpe_49k.json")
     # A small store of tokens, so that tasks pack several times.
