@@ -52,14 +52,17 @@ class HourlyTable:
 
     def changes(self) -> DataFrame:
         """How the late rows changed each site's days."""
-        late = hourly(self.late.read().drop("part")).select(*HOUR, F.lit(True).alias("late"))
-        days = self.hours.read().join(late, HOUR, "left").groupBy("site", F.col("part").alias("day"))
+        # Every hour with late rows is a stored one, either changed or added, so
+        # counting both by site and day does without matching hour with hour.
+        late = hourly(self.late.read().drop("part")).select("site", F.to_date("ts_hour").alias("part"), F.lit(True).alias("late"))
+        days = self.hours.read().unionByName(late, allowMissingColumns=True).groupBy("site", F.col("part").alias("day"))
         whole = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+        added = F.count_if(F.col("late").isNull() & F.col("on_time").isNull())
         return days.agg(
             whole(F.sum("on_time")).alias("events_before"),
             whole(F.sum("num_of_events")).alias("events_after"),
-            F.count_if(F.col("late") & F.col("on_time").isNotNull()).alias("hours_changed"),
-            F.count_if(F.col("on_time").isNull()).alias("hours_added"),
+            (F.count("late") - added).alias("hours_changed"),
+            added.alias("hours_added"),
         ).filter("hours_changed + hours_added > 0")
 
 

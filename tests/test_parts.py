@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sediment.plans import late_hours, sites, tiers
+from sediment.sources.tables import SCHEMAS
 from tests.oracle import assert_same, duck_rows
 
 
@@ -61,3 +62,23 @@ def test_merging_late_rows_again_changes_nothing(spark, sf, tmp_path):
     assert table.merge(some) == [] and files(tmp_path) == after
     table.merge(rows.filter(late))
     assert_same(table.hours.read().select("user_id", "site", "ts_hour", "num_of_events"), duck_rows(sites.SITE_HOURS_INGEST_SQL, sf))
+
+
+def test_changes_of_late_hours_are_counted_without_a_join(spark, tmp_path):
+    """Made-up hours on time and late, with repeats, counts of 0 or none and missing keys."""
+    at = lambda day, hour: dt.datetime(2025, 1, day, hour, 15)
+    on_time = [(u, s, 2, at(1, h), at(1, 9)) for u, s in ((1, "a"), (2, "a"), (1, "b"), (None, "a"), (1, None)) for h in (3, 4)]
+    late = [
+        (1, "a", 5, at(1, 3), at(4, 0)), (1, "a", 5, at(1, 3), at(4, 0)), (1, "a", 6, at(1, 3), at(4, 1)), (2, "a", 0, at(1, 4), at(4, 0)),
+        (2, "a", None, at(1, 3), at(4, 0)), (3, "a", 7, at(1, 3), at(4, 0)), (3, "a", 7, at(2, 3), at(5, 0)), (None, "a", 1, at(1, 3), at(4, 0)),
+        (1, None, 1, at(1, 3), at(4, 0)),
+    ]
+    table = late_hours.HourlyTable(spark, str(tmp_path))
+    table.start(spark.createDataFrame(on_time, SCHEMAS["site_hours"]))
+    assert table.changes().collect() == []
+    # The second load changes an hour that the first one added, and one that it changed.
+    for load in late, [(3, "a", 1, at(1, 3), at(6, 0)), (1, "a", 1, at(1, 3), at(6, 0)), (1, "a", 1, at(1, 4), at(6, 0))]:
+        table.merge(spark.createDataFrame(load, SCHEMAS["site_hours"]))
+    changes, day = table.changes(), lambda n: dt.date(2025, 1, n)
+    assert_same(changes, [("a", day(1), 12, 34, 3, 2), ("a", day(2), 0, 7, 0, 1), (None, day(1), 4, 5, 0, 1)])
+    assert "Join" not in changes._jdf.queryExecution().optimizedPlan().toString()
